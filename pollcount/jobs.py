@@ -22,6 +22,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pollcount.plans import integrity, regional, registrations, slates, tally, timeline
 from pollcount.sources import ElectionTables, fresh_dir, replace_files, save_new_table
 from pollcount.sources.tables import read_table
+from pollcount.streaming.live import (
+    counted_ballot_ingest_stream,
+    late_ballot_quarantine_stream,
+    live_slate_tally_stream,
+    live_turnout_stream,
+    regional_results_incremental,
+    selection_dedup_stream,
+    windowed_turnout_stream,
+)
+
+__all__ = [
+    "counted_ballot_ingest_stream", "late_ballot_quarantine_stream", "live_slate_tally_stream",
+    "live_turnout_stream", "regional_results_incremental", "selection_dedup_stream",
+    "windowed_turnout_stream",
+]
 
 # Photo link given to every member of an imported slate when none is passed.
 DEFAULT_PHOTO = "sem-foto.png"
