@@ -12,8 +12,17 @@ SEPARATOR = ","
 
 
 def info_field(info: Column, n: int) -> Column:
-    """Field ``n`` (1-based); ``''`` when the text has fewer fields, NULL for NULL."""
-    return F.split_part(info, F.lit(SEPARATOR), F.lit(n))
+    """Field ``n`` (1-based); ``''`` when the text has fewer fields, NULL for NULL.
+
+    Same result as ``split_part(info, ',', n)``, computed with
+    ``substring_index``, which scans the text without building an array of
+    all fields for every row.
+    """
+    if n == 1:
+        return F.substring_index(info, SEPARATOR, 1)
+    head = F.substring_index(info, SEPARATOR, n - 1)
+    field = F.substring_index(F.substring_index(info, SEPARATOR, n), SEPARATOR, -1)
+    return F.when(F.length(head) < F.length(info), field).when(info.isNotNull(), F.lit(""))
 
 
 def field_count(info: Column) -> Column:

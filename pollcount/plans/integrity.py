@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollcount.functions.ballots import PAYLOAD_PROBLEMS, choice_class, payload_problem
 from pollcount.functions.voters import code_of, field_count, optional_field, region_of, segment_of
-from pollcount.operators.regions import LISTED, listed_codes, per_listed_region, tag_listed
+from pollcount.operators.regions import LISTED, tag_listed
 
 # Voter info classes, in the order they are tested.
 VOTER_INFO_PROBLEMS = ("null", "no_region", "ok", "fixable", "unlisted")
@@ -128,23 +128,18 @@ def double_votes(voto: DataFrame) -> DataFrame:
             .where(F.col("ballots") >= 2))
 
 
-def _roll_codes(eleitor: DataFrame) -> DataFrame:
-    return eleitor.where(F.col("infoeleitor").isNotNull()).select(
-        code_of(F.col("infoeleitor")).alias("code")).distinct()
-
-
 def cast_without_voter(voto: DataFrame, eleitor: DataFrame) -> DataFrame:
     """Cast ballots whose voter code is not on the roll (NULL info included).
 
-    The distinct codes of the ballots are checked against the roll first;
-    only the few missing codes are joined back to the ballots.
+    Ballots without info text never enter the join; a code held by many
+    ballots is split across tasks by adaptive skew-join handling.
     """
     info = F.col("infoeleitor")
-    with_code = voto.where(info.isNotNull()).withColumn("code", code_of(info))
-    missing = (with_code.select("code").distinct()
-               .join(_roll_codes(eleitor), "code", "left_anti"))
-    found = with_code.join(missing, "code", "left_semi").select("id", "infoeleitor", "datavoto")
-    return found.unionByName(voto.where(info.isNull()).select("id", "infoeleitor", "datavoto"))
+    cols = ["id", "infoeleitor", "datavoto"]
+    roll = eleitor.where(info.isNotNull()).select(code_of(info).alias("code"))
+    missing = (voto.where(info.isNotNull()).withColumn("code", code_of(info))
+               .join(roll, "code", "left_anti").select(*cols))
+    return missing.unionByName(voto.where(info.isNull()).select(*cols))
 
 
 def late_ballots(voto: DataFrame, parametro_eleicao: DataFrame) -> DataFrame:
