@@ -63,3 +63,15 @@ def normalise(rows) -> list[tuple]:
     """Rows as sorted tuples with floats rounded, for order-free comparison."""
     out = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def write_tables(spark, folder, **rows) -> str:
+    """Write small election tables (lists of tuples in schema order) as Parquet.
+
+    Tables not given are written empty, so every report can read them.
+    """
+    for name, schema in TABLES.items():
+        data = rows.get(name, [])
+        spark.createDataFrame(data, schema).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(folder, f"{name}.parquet"))
+    return str(folder)
