@@ -79,6 +79,16 @@ def approx_distinct_voters_by_region(uf: DataFrame, voto: DataFrame, rsd: float
                               F.approx_count_distinct(code_of(info), rsd).alias("voters")])
 
 
+def seconds(name: str) -> Column:
+    """Seconds since the epoch of a wall-clock timestamp column."""
+    return F.unix_timestamp(F.col(name).cast("timestamp"))
+
+
+def _clock(ts: Column) -> Column:
+    """Seconds since midnight of a timestamp."""
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def _polling_window(parametro_eleicao: DataFrame) -> DataFrame:
     return parametro_eleicao.agg(F.min("datainicioeleicao").alias("_open"),
                                  F.max("datafimeleicao").alias("_close"))
@@ -88,45 +98,64 @@ def turnout_forecast(uf: DataFrame, eleitor: DataFrame, voto: DataFrame, paramet
                      cutoff: dt.datetime | None = None, recent_hours: int = 3) -> DataFrame:
     """Forecast each listed region's final turnout from the ballots cast up to ``cutoff``.
 
-    The forecast adds to the ballots seen by the cutoff the region's pace in
-    the last ``recent_hours`` before it, carried over the rest of the polling
-    window.  The default cutoff is the middle of the polling window.  The
-    final count over the whole table is set beside the forecast so the
-    forecast can be judged against what happened (``error_pct``).
+    Only ballots cast by the cutoff are used to forecast.  The region's
+    ballots per clock hour on the last full day before the cutoff form a
+    daily profile; the profile is carried over every remaining hour up to
+    the close of the polls, scaled day by day by the national ratio of the
+    cutoff day's ballots so far to the last full day's ballots by the same
+    time of day.  Before a full day has
+    been seen, the region's pace in the last ``recent_hours`` is carried
+    over the remaining hours instead.  The default cutoff is the middle of
+    the polling window.  The final count over the whole table is set beside
+    the forecast so that it can be judged (``error_pct``).
     """
     window = _polling_window(parametro_eleicao)
-    cut = F.lit(cutoff).cast("timestamp_ntz") if cutoff is not None else (
-        F.timestamp_seconds(((F.unix_timestamp(F.col("_open").cast("timestamp"))
-                              + F.unix_timestamp(F.col("_close").cast("timestamp"))) / 2).cast("long"))
-        .cast("timestamp_ntz"))
-    bounds = F.broadcast(window.select("_open", "_close", cut.alias("_cutoff")))
+    cut = (F.lit(cutoff).cast("timestamp_ntz") if cutoff is not None else
+           F.timestamp_seconds(((seconds("_open") + seconds("_close")) / 2).cast("long")).cast("timestamp_ntz"))
+    bounds = F.broadcast(window.select("_open", "_close", cut.alias("_cutoff"))
+                         .withColumn("_last_day", F.date_sub(F.to_date("_cutoff"), 1)))
     timed = _timed_listed(uf, voto).crossJoin(bounds)
-    recent_start = F.col("_cutoff") - F.make_dt_interval(hours=F.lit(recent_hours))
     seen = F.col("datavoto") <= F.col("_cutoff")
+    recent_start = F.col("_cutoff") - F.make_dt_interval(hours=F.lit(recent_hours))
     counts = timed.groupBy("uf").agg(
         F.count_if(seen).alias("cast_at_cutoff"),
         F.count_if(seen & (F.col("datavoto") > recent_start)).alias("_recent"),
-        F.count(F.lit(1)).alias("final_cast"),
-        F.first("_cutoff").alias("_cutoff"), F.first("_close").alias("_close"))
+        F.count(F.lit(1)).alias("final_cast"))
+    day = F.to_date("datavoto")
+    profile = (timed.where(day == F.col("_last_day"))
+               .groupBy("uf", F.hour("datavoto").alias("_h")).agg(F.count(F.lit(1)).alias("_per_hour")))
+    same_part_of_day = _clock(F.col("datavoto")) <= _clock(F.col("_cutoff"))
+    days = timed.where(seen).groupBy().agg(
+        F.count_if((day == F.col("_last_day")) & same_part_of_day).alias("_yesterday"),
+        F.count_if(day == F.to_date("_cutoff")).alias("_today"))
+    decline = days.select(F.when(F.col("_yesterday") > 0,
+                                 F.least(F.col("_today") / F.col("_yesterday"), F.lit(2.0)))
+                          .otherwise(F.lit(1.0)).alias("_g"))
+    first_slot = F.date_trunc("hour", F.col("_cutoff").cast("timestamp")) + F.expr("INTERVAL 1 HOUR")
+    close = F.col("_close").cast("timestamp")
+    hours_left = F.when(first_slot <= close, F.sequence(first_slot, close, F.expr("INTERVAL 1 HOUR")))
+    slots = (bounds.select(F.explode(hours_left).alias("_slot"), "_last_day")
+             .select(F.hour("_slot").alias("_h"),
+                     F.datediff(F.to_date("_slot"), F.col("_last_day")).alias("_ahead")))
+    expected = (profile.join(F.broadcast(slots), "_h").crossJoin(decline)
+                .groupBy("uf").agg(F.sum(F.col("_per_hour") * F.pow(F.col("_g"), F.col("_ahead"))).alias("_rest")))
+    has_profile = profile.select("uf").distinct().withColumn("_profiled", F.lit(True))
+    remaining_hours = F.greatest(F.lit(0.0), (seconds("_close") - seconds("_cutoff")) / 3600.0)
     aptos = per_listed_region(uf, eleitor.where(~F.col("temimpedimento")).select("infoeleitor"),
                               region_of(F.col("infoeleitor")), [F.count(F.lit(1)).alias("aptos")])
-    remaining_hours = F.greatest(F.lit(0.0), (F.unix_timestamp(F.col("_close").cast("timestamp"))
-                                               - F.unix_timestamp(F.col("_cutoff").cast("timestamp"))) / 3600.0)
-    out = aptos.join(counts, "uf", "left").select(
-        "uf", "aptos",
-        F.coalesce("cast_at_cutoff", F.lit(0)).cast("long").alias("cast_at_cutoff"),
-        F.coalesce("_recent", F.lit(0)).alias("_recent"),
-        F.coalesce("final_cast", F.lit(0)).cast("long").alias("final_cast"),
-        remaining_hours.alias("_remaining"))
-    forecast = F.col("cast_at_cutoff") + F.coalesce(F.col("_recent") / F.lit(float(recent_hours))
-                                                    * F.col("_remaining"), F.lit(0.0))
+    out = (aptos.join(counts, "uf", "left").join(expected, "uf", "left").join(has_profile, "uf", "left")
+           .crossJoin(bounds.select("_cutoff", "_close")))
+    pace = F.coalesce(F.col("_recent"), F.lit(0)) / F.lit(float(recent_hours)) * remaining_hours
+    rest = F.when(F.col("_profiled"), F.coalesce(F.col("_rest"), F.lit(0.0))).otherwise(pace)
+    seen_n = F.coalesce(F.col("cast_at_cutoff"), F.lit(0)).cast("long")
+    final_n = F.coalesce(F.col("final_cast"), F.lit(0)).cast("long")
+    forecast = F.round(seen_n + rest).cast("long")
     return out.select(
-        "uf", "aptos", "cast_at_cutoff",
-        F.round(forecast).cast("long").alias("forecast_cast"),
+        "uf", "aptos", seen_n.alias("cast_at_cutoff"), forecast.alias("forecast_cast"),
         rate_pct(forecast, F.col("aptos")).alias("forecast_turnout"),
-        "final_cast",
-        rate_pct(F.col("final_cast"), F.col("aptos")).alias("final_turnout"),
-        rate_pct(F.abs(F.round(forecast) - F.col("final_cast")), F.col("final_cast")).alias("error_pct"))
+        final_n.alias("final_cast"),
+        rate_pct(final_n, F.col("aptos")).alias("final_turnout"),
+        rate_pct(F.abs(forecast - final_n), final_n).alias("error_pct"))
 
 
 def voting_burst_anomalies(uf: DataFrame, voto: DataFrame, threshold: float = 6.0,
