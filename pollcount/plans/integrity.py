@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollcount.functions.ballots import PAYLOAD_PROBLEMS, choice_class, payload_problem
@@ -157,28 +157,33 @@ def late_ballots(voto: DataFrame, parametro_eleicao: DataFrame) -> DataFrame:
 
 
 def voted_flag_reconciliation(uf: DataFrame, eleitor: DataFrame, voto: DataFrame) -> DataFrame:
-    """Per listed region: voters flagged as voted against voters who cast a ballot."""
+    """Per listed region: voters flagged as voted against voters who cast a ballot.
+
+    Each table is scanned once.  Flagged voters and cast ballots are
+    reduced to counts per (code, region, side) and meet in one union; a
+    window over each code tells whether the code also appears on the other
+    side.  Pre-aggregation keeps a code held by many rows to a few rows.
+    """
     info = F.col("infoeleitor")
-    flagged = (tag_listed(eleitor.where(F.col("votou") & info.isNotNull()), uf, region_of(info))
-               .select(F.col(LISTED).alias("uf"), code_of(info).alias("code")))
-    ballot_codes = voto.where(info.isNotNull()).select(code_of(info).alias("code")).distinct()
-    flagged_codes = (eleitor.where(F.col("votou") & info.isNotNull())
-                     .select(code_of(info).alias("code")).distinct())
-    cast_codes = (tag_listed(voto.where(info.isNotNull()), uf, region_of(info))
-                  .select(F.col(LISTED).alias("uf"), code_of(info).alias("code")).distinct())
-    parts = [
-        flagged.groupBy("uf").agg(F.count(F.lit(1)).alias("flagged")),
-        flagged.join(ballot_codes, "code", "left_anti").groupBy("uf")
-        .agg(F.count(F.lit(1)).alias("flagged_no_ballot")),
-        cast_codes.groupBy("uf").agg(F.count(F.lit(1)).alias("cast_codes")),
-        cast_codes.join(flagged_codes, "code", "left_anti").groupBy("uf")
-        .agg(F.count(F.lit(1)).alias("cast_not_flagged")),
-    ]
-    out = uf.select("uf")
-    for part in parts:
-        out = out.join(part, "uf", "left")
+    keyed = [code_of(info).alias("code"), region_of(info).alias("region")]
+    flagged = (eleitor.where(F.col("votou") & info.isNotNull()).select(*keyed)
+               .groupBy("code", "region").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("side", F.lit("roll")))
+    cast = (voto.where(info.isNotNull()).select(*keyed).distinct()
+            .withColumn("n", F.lit(1).cast("long")).withColumn("side", F.lit("ballot")))
+    per_code = Window.partitionBy("code")
+    both = (flagged.unionByName(cast)
+            .withColumn("_on_roll", F.max((F.col("side") == "roll").cast("int")).over(per_code) == 1)
+            .withColumn("_on_ballot", F.max((F.col("side") == "ballot").cast("int")).over(per_code) == 1))
+    roll, ballot = F.col("side") == "roll", F.col("side") == "ballot"
+    counts = (tag_listed(both, uf, F.col("region")).groupBy(F.col(LISTED).alias("uf"))
+              .agg(F.sum(F.when(roll, F.col("n"))).alias("flagged"),
+                   F.sum(F.when(roll & ~F.col("_on_ballot"), F.col("n"))).alias("flagged_no_ballot"),
+                   F.count_if(ballot).alias("cast_codes"),
+                   F.count_if(ballot & ~F.col("_on_roll")).alias("cast_not_flagged")))
     names = ["flagged", "flagged_no_ballot", "cast_codes", "cast_not_flagged"]
-    return out.select("uf", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+    return (uf.select("uf").join(counts, "uf", "left")
+            .select("uf", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]))
 
 
 def voter_flag_merge(eleitor: DataFrame, voto: DataFrame) -> DataFrame:

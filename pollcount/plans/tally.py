@@ -144,18 +144,42 @@ def constituency_winners(selections: DataFrame, votoapurado: DataFrame, chapa: D
             .select("eleicao", "idchapa", "nome", F.col("votes").alias("total")))
 
 
-def _best_remaining(counts: DataFrame) -> DataFrame:
-    """``idchapa, total`` of the best slate that won neither constituency.
+def _best(measure: str, eligible: Column) -> Column:
+    """``(idchapa, total)`` of the row with the largest ``measure`` among eligible rows."""
+    order = F.when(eligible, F.struct(F.col(measure), -F.col("idchapa")))
+    return F.max_by(F.struct("idchapa", F.col(measure).alias("total")), order)
+
+
+def _two_person_seats(counts: DataFrame) -> DataFrame:
+    """One row with ``participante``, ``assistido`` and ``dupla`` winners.
 
-    Empty when either constituency has no winner: the semi joins against an
-    empty winner then keep nothing.
+    Each is a struct ``(idchapa, total)``, NULL when there is none.  The
+    per-slate counts are read once: constituency winners are window
+    aggregates over the few slate rows, so the best remaining slate is
+    found in the same pass without joining the tally to itself.  A missing
+    constituency winner leaves ``dupla`` NULL.
     """
-    totals = _crosstab_counts(counts).select("idchapa", "total")
-    winners = _constituency_winners(counts)
-    for code in (BENEFICIARIES, ACTIVE):
-        w = F.broadcast(winners.where(F.col("eleicao") == code).select(F.col("idchapa").alias("_w")))
-        totals = totals.join(w, F.col("idchapa") != F.col("_w"), "left_semi")
-    return top_one(totals, "total")
+    e = F.col("eleicao")
+    slates = counts.groupBy("idchapa").agg(
+        F.sum(F.when(e == BENEFICIARIES, F.col("votes")).otherwise(F.lit(0))).alias("assistido"),
+        F.sum(F.when(e == ACTIVE, F.col("votes")).otherwise(F.lit(0))).alias("participante"),
+        F.sum("votes").alias("total"),
+        (F.count_if(e == BENEFICIARIES) > 0).alias("_in0"),
+        (F.count_if(e == ACTIVE) > 0).alias("_in1"))
+    every_slate = Window.partitionBy(F.lit(1))  # one row per two-person slate
+    ranked = (slates
+              .withColumn("_w0", _best("assistido", F.col("_in0")).over(every_slate)["idchapa"])
+              .withColumn("_w1", _best("participante", F.col("_in1")).over(every_slate)["idchapa"]))
+    rest = (F.col("idchapa") != F.col("_w0")) & (F.col("idchapa") != F.col("_w1"))
+    return ranked.agg(_best("participante", F.col("_in1")).alias("participante"),
+                      _best("assistido", F.col("_in0")).alias("assistido"),
+                      _best("total", rest).alias("dupla"))
+
+
+def _best_remaining(counts: DataFrame) -> DataFrame:
+    """``idchapa, total`` of the best slate that won neither constituency (or no row)."""
+    seats = _two_person_seats(counts)
+    return seats.where(F.col("dupla").isNotNull()).select("dupla.idchapa", "dupla.total")
 
 
 def best_remaining_slate(selections: DataFrame, votoapurado: DataFrame, chapa: DataFrame) -> DataFrame:
@@ -244,18 +268,18 @@ def five_seat_winners(selections: DataFrame, votoapurado: DataFrame, chapa: Data
     over every counted ballot; ``seguridade_`` (contest 2) and
     ``ouvidoria_`` (contest 1): most selections, ballot not checked.
     """
-    counts = _constituency_counts(selections, votoapurado, chapa)
-    by_constituency = (_constituency_winners(counts)
-                       .select(F.when(F.col("eleicao") == ACTIVE, F.lit("participante"))
-                               .otherwise(F.lit("assistido")).alias("seat"),
-                               "idchapa", F.col("votes").alias("total")))
-    dupla = _best_remaining(counts).select(F.lit("dupla").alias("seat"), "idchapa", "total")
+    seats = _two_person_seats(_constituency_counts(selections, votoapurado, chapa))
+    two_person = (seats.select(F.explode(F.array(*[
+        F.struct(F.lit(seat).alias("seat"), F.col(f"{seat}.idchapa").alias("idchapa"),
+                 F.col(f"{seat}.total").alias("total"))
+        for seat in ("participante", "assistido", "dupla")])).alias("s"))
+        .select("s.*").where(F.col("idchapa").isNotNull()))
     contest = (top_per_group(_contest_counts(selections, chapa)
                              .where(F.col("diretorio").isin(OMBUDSMAN, BENEFITS)), ["diretorio"], "votes")
                .select(F.when(F.col("diretorio") == BENEFITS, F.lit("seguridade"))
                        .otherwise(F.lit("ouvidoria")).alias("seat"),
                        "idchapa", F.col("votes").alias("total")))
-    rows = _winner_details(by_constituency.unionByName(dupla).unionByName(contest), chapa)
+    rows = _winner_details(two_person.unionByName(contest), chapa)
     two = [("idchapa", "idchapa"), ("nome", "chapa"), ("titular_nome", "titular_nome"),
            ("titular_cargo", "titular_cargo"), ("suplente_nome", "suplente_nome"),
            ("suplente_cargo", "suplente_cargo"), ("total", "quantidade")]
