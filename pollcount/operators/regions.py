@@ -1,9 +1,11 @@
 """Counting facts per listed region.
 
-The region table is small and fixed (one row per region code), so facts are
-matched to it with a broadcast hash join on the map side and aggregated
-with partial aggregation: each task ships at most one row per region to the
-shuffle, whatever the skew between regions.
+The region table holds one row per region code.  Facts are matched to it
+with a plain join: the planner broadcasts the region table while its size
+estimate is under ``spark.sql.autoBroadcastJoinThreshold`` (a checked size,
+with a shuffle join beyond it), so matching happens on the map side.
+Counts then use partial aggregation: each task ships at most one row per
+region to the shuffle, whatever the skew between regions.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def tag_listed(facts: DataFrame, uf: DataFrame, region: Column, how: str = "inne
     ``how="left"`` they are kept with ``_listed_uf`` NULL.
     """
     tagged = facts.withColumn("_region", region)
-    return (tagged.join(F.broadcast(listed_codes(uf)), tagged["_region"] == F.col(LISTED), how)
+    return (tagged.join(listed_codes(uf), tagged["_region"] == F.col(LISTED), how)
             .drop("_region"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pollcount.functions.ballots import PAYLOAD_PROBLEMS, choice_class, payload_problem
 from pollcount.functions.voters import code_of, field_count, optional_field, region_of, segment_of
 from pollcount.operators.regions import LISTED, tag_listed
+from pollcount.operators.scalars import attach_row
 
 # Voter info classes, in the order they are tested.
 VOTER_INFO_PROBLEMS = ("null", "no_region", "ok", "fixable", "unlisted")
@@ -46,7 +47,7 @@ def voter_info_audit(eleitor: DataFrame, uf: DataFrame) -> DataFrame:
     info = F.col("infoeleitor")
     voters = eleitor.select(info, region_of(info).alias("region"))
     trimmed = F.upper(F.regexp_replace(F.col("region"), r"^\s+|\s+$", ""))
-    fixed = F.broadcast(uf.select(F.col("uf").alias("_fixed")))
+    fixed = uf.select(F.col("uf").alias("_fixed"))
     tagged = (tag_listed(voters, uf, F.col("region"), how="left")
               .join(fixed, trimmed == F.col("_fixed"), "left"))
     cls = (F.when(info.isNull(), "null")
@@ -79,7 +80,7 @@ def orphan_selections(selections: DataFrame, votoapurado: DataFrame, chapa: Data
     ``no_ballot`` is all rows minus the rows whose ballot exists, so the
     rows with a NULL ballot id never enter a join.
     """
-    slates = F.broadcast(chapa.select(F.col("id").alias("_slate")))
+    slates = chapa.select(F.col("id").alias("_slate"))
     flags = (selections.join(slates, F.col("idchapa") == F.col("_slate"), "left")
              .agg(F.count(F.lit(1)).alias("_rows"),
                   F.count_if(F.col("id").isNull()).alias("no_id"),
@@ -87,7 +88,7 @@ def orphan_selections(selections: DataFrame, votoapurado: DataFrame, chapa: Data
     with_ballot = (selections.select("idvoto")
                    .join(votoapurado.select(F.col("id").alias("idvoto")), "idvoto", "left_semi")
                    .agg(F.count(F.lit(1)).alias("_on_ballot")))
-    counts = flags.crossJoin(with_ballot).withColumn("no_ballot", F.col("_rows") - F.col("_on_ballot"))
+    counts = attach_row(flags, with_ballot).withColumn("no_ballot", F.col("_rows") - F.col("_on_ballot"))
     return class_counts(counts, SELECTION_PROBLEMS, "problem", "selections")
 
 
@@ -110,7 +111,7 @@ def selections_dedup(selections: DataFrame) -> DataFrame:
 
 def overvoted_ballots(selections: DataFrame, votoapurado: DataFrame, chapa: DataFrame) -> DataFrame:
     """Counted ballots selecting more than one slate in the same contest."""
-    slates = F.broadcast(chapa.select(F.col("id").alias("idchapa"), "diretorio"))
+    slates = chapa.select(F.col("id").alias("idchapa"), "diretorio")
     picked = (selections.join(slates, "idchapa").select("idvoto", "diretorio", "idchapa")
               .join(votoapurado.select(F.col("id").alias("idvoto")), "idvoto", "left_semi"))
     distinct_slates = picked.distinct()
@@ -144,13 +145,13 @@ def cast_without_voter(voto: DataFrame, eleitor: DataFrame) -> DataFrame:
 
 def late_ballots(voto: DataFrame, parametro_eleicao: DataFrame) -> DataFrame:
     """Cast ballots timed outside every polling window, marked early or late."""
-    windows = F.broadcast(parametro_eleicao.select("datainicioeleicao", "datafimeleicao"))
+    windows = parametro_eleicao.select("datainicioeleicao", "datafimeleicao")
     timed = voto.where(F.col("datavoto").isNotNull()).select("id", "datavoto")
     inside = ((F.col("datavoto") >= F.col("datainicioeleicao"))
               & (F.col("datavoto") <= F.col("datafimeleicao")))
     outside = timed.join(windows, inside, "left_anti")
-    first_open = F.broadcast(parametro_eleicao.agg(F.min("datainicioeleicao").alias("_open")))
-    return (outside.crossJoin(first_open)
+    first_open = parametro_eleicao.agg(F.min("datainicioeleicao").alias("_open"))
+    return (attach_row(outside, first_open)
             .select("id", "datavoto",
                     F.when(F.col("datavoto") < F.col("_open"), F.lit("early"))
                     .otherwise(F.lit("late")).alias("status")))

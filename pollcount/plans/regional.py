@@ -3,8 +3,8 @@
 A voter's or ballot's region is the second comma field of its
 ``infoeleitor`` text, compared exactly with the codes of the region table.
 Each fact table is scanned once per report: rows are matched to the small
-region table with a broadcast hash join and counted with partial
-aggregation, so the shuffle carries at most one row per region per task.
+region table on the map side (see ``pollcount.operators.regions``) and
+counted with partial aggregation, so the shuffle carries at most one row per region per task.
 National figures are then computed from the few regional rows.
 """
 
@@ -15,11 +15,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollcount.functions.ballots import choice_class
+from pollcount.functions.ballots import CHOICE_CLASSES, choice_class
 from pollcount.functions.numbers import rate_pct, share_pct, strict_pct
 from pollcount.functions.text import display_time
 from pollcount.functions.voters import region_of
-from pollcount.operators.regions import LISTED, per_listed_region, tag_listed
+from pollcount.operators.regions import LISTED, listed_codes, per_listed_region, tag_listed
+from pollcount.operators.scalars import attach_row
 
 # Output columns of the regional results report, in order.
 REGIONAL_RESULTS_COLUMNS = [
@@ -70,16 +71,32 @@ def electorate_totals(eleitor: DataFrame) -> DataFrame:
                        F.count_if(F.col("votou")).alias("total_votos"))
 
 
-def _electorate_groups(uf: DataFrame, eleitor: DataFrame) -> DataFrame:
-    """``_listed_uf, aptos, voted`` from one scan of the roll.
+_REGION_COUNTS = ["_listed", "aptos", "voted", "cast", *CHOICE_CLASSES]
 
-    Voters of unlisted regions fall in the NULL group, which feeds the
-    national totals but no regional row.
+
+def _region_count_rows(uf: DataFrame, eleitor: DataFrame, voto: DataFrame,
+                       votoapurado: DataFrame) -> DataFrame:
+    """``_listed_uf`` and one 0/1 indicator per count, from every source.
+
+    The region table contributes one ``_listed`` row per code, so a listed
+    region without facts still appears; voters of unlisted regions keep
+    ``_listed_uf`` NULL, as they count in the national totals only.
     """
-    relevant = eleitor.where(_unbarred() | F.col("votou")).select("infoeleitor", "temimpedimento", "votou")
-    return (tag_listed(relevant, uf, region_of(F.col("infoeleitor")), how="left")
-            .groupBy(LISTED)
-            .agg(F.count_if(_unbarred()).alias("aptos"), F.count_if(F.col("votou")).alias("voted")))
+    def flag(cond: Column) -> Column:
+        return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+    def rows(df: DataFrame, **given: Column) -> DataFrame:
+        return df.select(F.col(LISTED), *[given.get(n, F.lit(0)).alias(n) for n in _REGION_COUNTS])
+
+    info = F.col("infoeleitor")
+    roll = tag_listed(eleitor.where(_unbarred() | F.col("votou")).select("infoeleitor", "temimpedimento", "votou"),
+                      uf, region_of(info), how="left")
+    ballots = votoapurado.select("infoeleitor", choice_class(F.col("voto")).alias("choice"))
+    return (rows(listed_codes(uf), _listed=F.lit(1))
+            .unionByName(rows(roll, aptos=flag(_unbarred()), voted=flag(F.col("votou"))))
+            .unionByName(rows(tag_listed(voto.select("infoeleitor"), uf, region_of(info)), cast=F.lit(1)))
+            .unionByName(rows(tag_listed(ballots, uf, region_of(info)),
+                              **{name: flag(F.col("choice") == name) for name in CHOICE_CLASSES})))
 
 
 def _share_columns() -> list[Column]:
@@ -100,7 +117,7 @@ def national_vote_shares(uf: DataFrame, eleitor: DataFrame, votoapurado: DataFra
     choices = choices_by_region(uf, votoapurado).agg(
         F.sum("chapa1").alias("tc1"), F.sum("chapa2").alias("tc2"),
         F.sum("branco").alias("tbranco"), F.sum("nulo").alias("tnulo"))
-    both = choices.crossJoin(electorate_totals(eleitor))
+    both = attach_row(choices, electorate_totals(eleitor))
     both = both.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in both.columns])
     both = both.withColumn("total_validos", F.col("tc1") + F.col("tc2"))
     return both.select("tc1", "tc2", "tbranco", "tnulo", "total_validos", "total_aptos",
@@ -130,18 +147,16 @@ def regional_results(uf: DataFrame, eleitor: DataFrame, voto: DataFrame, votoapu
     choice counts, with national totals, vote shares, the polling period and
     the report time (``as_of``, default now) repeated on every row.
 
-    Each fact table is scanned once.  The roll's counts per listed region
-    are full-outer-joined to the region table so that the voters of
-    unlisted regions stay in one extra row (region NULL); national totals
-    are window sums over these few rows, and the extra row is dropped last.
+    Each fact table is scanned once and all of them feed one aggregation
+    by region, so the report needs a single shuffle of partial counts.
+    Voters of unlisted regions stay in one extra row (region NULL);
+    national totals are window sums over these few rows, and the extra row
+    is dropped last.
     """
-    frame = (uf.select(F.col("uf").alias("estado"))
-             .join(_electorate_groups(uf, eleitor), F.col("estado") == F.col(LISTED), "full")
-             .drop(LISTED)
-             .join(cast_by_region(uf, voto).withColumnRenamed("uf", "estado"), "estado", "left")
-             .join(choices_by_region(uf, votoapurado).withColumnRenamed("uf", "estado"), "estado", "left"))
-    counts = ["aptos", "voted", "cast", "chapa1", "chapa2", "branco", "nulo"]
-    frame = frame.select("estado", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+    counts = (_region_count_rows(uf, eleitor, voto, votoapurado)
+              .groupBy(LISTED).agg(*[F.sum(n).cast("long").alias(n) for n in _REGION_COUNTS]))
+    frame = counts.select(F.when(F.col("_listed") > 0, F.col(LISTED)).alias("estado"),
+                          *[c for c in _REGION_COUNTS if c != "_listed"])
     w = _everything()
     frame = (frame
              .withColumn("total_aptos", F.sum("aptos").over(w))
@@ -153,6 +168,7 @@ def regional_results(uf: DataFrame, eleitor: DataFrame, voto: DataFrame, votoapu
              .withColumn("total_validos", F.col("tc1") + F.col("tc2"))
              .where(F.col("estado").isNotNull()))
     report_time = F.lit(as_of) if as_of is not None else F.current_timestamp()
+    # The report has a row per region and settings row; both are dimension tables.
     rows = (frame.crossJoin(election_period(parametro_eleicao).drop("id"))
             .withColumn("dataatual", display_time(report_time))
             .withColumn("percentage", share_pct(F.col("cast"), F.col("aptos"))))

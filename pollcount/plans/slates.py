@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pollcount.operators.scalars import attach_row
+
 GROUP = ["codigo", "nome_da_chapa"]
 STAGED = ["codigo", "nome_da_chapa", "ordem", "nome_do_candidato", "cargo"]
 
@@ -157,7 +159,7 @@ def slate_table_load(chapa: DataFrame, conferir: DataFrame) -> DataFrame:
     added = prepared.join(chapa, match, "left_anti")
     top_id = chapa.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
     order = Window.partitionBy(F.lit(1)).orderBy(F.asc_nulls_first("p_diretorio"), F.asc_nulls_first("p_nome"))
-    new_rows = (added.crossJoin(top_id)
+    new_rows = (attach_row(added, top_id)
                 .select((F.col("_top") + F.row_number().over(order)).cast("long").alias("id"),
                         F.col("p_nome").alias("nome"), F.col("p_diretorio").alias("diretorio"),
                         F.col("p_numero").alias("numero"), F.col("p_participantes").alias("participantes")))

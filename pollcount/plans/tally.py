@@ -4,12 +4,16 @@ A vote is a selection row (``votoapuradoporchapa``) with a non-NULL id;
 repeated rows count each time.  Placeholder slates - ballot numbers 0
 (blank) and 99 (void), and a NULL number - never win.
 
-The slate table is small and fixed, so selections are matched to it with a
-broadcast hash join on the map side.  Tallies that depend on the counted
-ballot (its constituency ``eleicao`` or its region) join selections to
-``votoapurado`` on the ballot id: the one shuffle join of two fact tables,
-done once per report after the slate filter has dropped the selections of
-other contests.  Everything after that runs on per-slate counts.
+The slate table holds one row per slate.  Joins to it carry no hint: the
+planner broadcasts it while its size estimate stays under
+``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution does the
+same from the measured size of a derived side), and falls back to a
+shuffle join beyond that, so no table is broadcast unchecked.
+
+Tallies that depend on the counted ballot (its constituency ``eleicao`` or
+its region) join selections to ``votoapurado`` on the ballot id: the one
+shuffle join of two fact tables, done once per report after the slate
+filter has dropped the selections of other contests.  Everything after that runs on per-slate counts.
 
 Ties go to the lowest slate id.
 """
@@ -26,6 +30,7 @@ from pollcount.functions.numbers import rate_pct
 from pollcount.functions.voters import region_of
 from pollcount.operators.ranking import competition_rank, top_one, top_per_group
 from pollcount.operators.regions import tag_listed
+from pollcount.operators.scalars import attach_row
 
 # Ballot numbers of the blank and void placeholder slates.
 PLACEHOLDER_NUMBERS = (0, 99)
@@ -43,7 +48,7 @@ def real_slates(chapa: DataFrame) -> DataFrame:
 
 
 def _slate_ids(chapa: DataFrame) -> DataFrame:
-    return F.broadcast(chapa.select(F.col("id").alias("idchapa"), "diretorio"))
+    return chapa.select(F.col("id").alias("idchapa"), "diretorio")
 
 
 def _on_ballots(selections: DataFrame, votoapurado: DataFrame, *ballot_cols: str) -> DataFrame:
@@ -81,7 +86,7 @@ def _constituency_counts(selections: DataFrame, votoapurado: DataFrame, chapa: D
 
 
 def _with_names(df: DataFrame, chapa: DataFrame) -> DataFrame:
-    names = F.broadcast(chapa.select(F.col("id").alias("idchapa"), "nome"))
+    names = chapa.select(F.col("id").alias("idchapa"), "nome")
     return df.join(names, "idchapa")
 
 
@@ -209,7 +214,7 @@ def _seat_counts(selections: DataFrame, votoapurado: DataFrame, chapa: DataFrame
 
 
 def _winner_details(winners: DataFrame, chapa: DataFrame) -> DataFrame:
-    holders = F.broadcast(slate_holders(chapa).select(
+    holders = (slate_holders(chapa).select(
         F.col("id").alias("idchapa"), "nome", "titular_nome", "titular_cargo",
         "suplente_nome", "suplente_cargo"))
     return winners.join(holders, "idchapa")
@@ -382,7 +387,7 @@ def contest_participation(selections: DataFrame, votoapurado: DataFrame, chapa:
     on_ballot = per_contest.select("idvoto", "diretorio").join(ballot_ids, "idvoto", "left_semi")
     with_ballots = (on_ballot.distinct()
                     .groupBy("diretorio").agg(F.count(F.lit(1)).alias("ballots_with")))
-    slates = F.broadcast(chapa.select(F.col("id").alias("idchapa"), "diretorio", "numero"))
+    slates = chapa.select(F.col("id").alias("idchapa"), "diretorio", "numero")
     placeholders = (selections.groupBy("idchapa").agg(F.count("id").alias("n"))
                     .join(slates, "idchapa")
                     .groupBy("diretorio")
@@ -391,8 +396,8 @@ def contest_participation(selections: DataFrame, votoapurado: DataFrame, chapa:
     contests = chapa.select("diretorio").distinct()
     n_ballots = votoapurado.agg(F.count(F.lit(1)).alias("_ballots"))
     out = (contests.join(with_ballots, "diretorio", "left")
-           .join(placeholders, "diretorio", "left")
-           .crossJoin(n_ballots))
+           .join(placeholders, "diretorio", "left"))
+    out = attach_row(out, n_ballots)
     with_b = F.coalesce("ballots_with", F.lit(0)).cast("long")
     return out.select("diretorio", with_b.alias("ballots_with"),
                       (F.col("_ballots") - with_b).alias("ballots_without"),

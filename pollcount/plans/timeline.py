@@ -18,6 +18,7 @@ from pollcount.functions.numbers import rate_pct, share_pct
 from pollcount.functions.voters import code_of, region_of
 from pollcount.operators.ranking import competition_rank
 from pollcount.operators.regions import LISTED, per_listed_region, tag_listed
+from pollcount.operators.scalars import attach_row
 
 
 def _hour(ts: Column) -> Column:
@@ -42,8 +43,8 @@ def cumulative_turnout(voto: DataFrame, eleitor: DataFrame) -> DataFrame:
               .groupBy(_hour(F.col("datavoto")).alias("hour")).agg(F.count(F.lit(1)).alias("cast")))
     eligible = eleitor.agg(F.count_if(~F.col("temimpedimento")).alias("_aptos"))
     running = Window.partitionBy(F.lit(1)).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    return (hourly.withColumn("cumulative", F.sum("cast").over(running).cast("long"))
-            .crossJoin(eligible)
+    running_totals = hourly.withColumn("cumulative", F.sum("cast").over(running).cast("long"))
+    return (attach_row(running_totals, eligible)
             .select("hour", "cast", "cumulative",
                     share_pct(F.col("cumulative"), F.col("_aptos")).alias("share")))
 
@@ -112,9 +113,9 @@ def turnout_forecast(uf: DataFrame, eleitor: DataFrame, voto: DataFrame, paramet
     window = _polling_window(parametro_eleicao)
     cut = (F.lit(cutoff).cast("timestamp_ntz") if cutoff is not None else
            F.timestamp_seconds(((seconds("_open") + seconds("_close")) / 2).cast("long")).cast("timestamp_ntz"))
-    bounds = F.broadcast(window.select("_open", "_close", cut.alias("_cutoff"))
-                         .withColumn("_last_day", F.date_sub(F.to_date("_cutoff"), 1)))
-    timed = _timed_listed(uf, voto).crossJoin(bounds)
+    bounds = (window.select("_open", "_close", cut.alias("_cutoff"))
+              .withColumn("_last_day", F.date_sub(F.to_date("_cutoff"), 1)))
+    timed = attach_row(_timed_listed(uf, voto), bounds)
     seen = F.col("datavoto") <= F.col("_cutoff")
     recent_start = F.col("_cutoff") - F.make_dt_interval(hours=F.lit(recent_hours))
     counts = timed.groupBy("uf").agg(
@@ -137,14 +138,14 @@ def turnout_forecast(uf: DataFrame, eleitor: DataFrame, voto: DataFrame, paramet
     slots = (bounds.select(F.explode(hours_left).alias("_slot"), "_last_day")
              .select(F.hour("_slot").alias("_h"),
                      F.datediff(F.to_date("_slot"), F.col("_last_day")).alias("_ahead")))
-    expected = (profile.join(F.broadcast(slots), "_h").crossJoin(decline)
+    expected = (attach_row(profile.join(slots, "_h"), decline)
                 .groupBy("uf").agg(F.sum(F.col("_per_hour") * F.pow(F.col("_g"), F.col("_ahead"))).alias("_rest")))
     has_profile = profile.select("uf").distinct().withColumn("_profiled", F.lit(True))
     remaining_hours = F.greatest(F.lit(0.0), (seconds("_close") - seconds("_cutoff")) / 3600.0)
     aptos = per_listed_region(uf, eleitor.where(~F.col("temimpedimento")).select("infoeleitor"),
                               region_of(F.col("infoeleitor")), [F.count(F.lit(1)).alias("aptos")])
-    out = (aptos.join(counts, "uf", "left").join(expected, "uf", "left").join(has_profile, "uf", "left")
-           .crossJoin(bounds.select("_cutoff", "_close")))
+    out = attach_row(aptos.join(counts, "uf", "left").join(expected, "uf", "left")
+                     .join(has_profile, "uf", "left"), bounds.select("_cutoff", "_close"))
     pace = F.coalesce(F.col("_recent"), F.lit(0)) / F.lit(float(recent_hours)) * remaining_hours
     rest = F.when(F.col("_profiled"), F.coalesce(F.col("_rest"), F.lit(0.0))).otherwise(pace)
     seen_n = F.coalesce(F.col("cast_at_cutoff"), F.lit(0)).cast("long")
@@ -173,8 +174,7 @@ def voting_burst_anomalies(uf: DataFrame, voto: DataFrame, threshold: float = 6.
                   .agg(F.count(F.lit(1)).alias("cast")))
     per_minute = per_minute.withColumn("_hour_of_day", F.hour("minute"))
     days = per_minute.agg(F.countDistinct(F.to_date("minute")).alias("_days"))
-    profile = (per_minute.groupBy("uf", "_hour_of_day").agg(F.sum("cast").alias("_hour_total"))
-               .crossJoin(days)
+    profile = (attach_row(per_minute.groupBy("uf", "_hour_of_day").agg(F.sum("cast").alias("_hour_total")), days)
                .select("uf", "_hour_of_day", (F.col("_hour_total") / (F.col("_days") * 60.0)).alias("expected")))
     scored = (per_minute.join(profile, ["uf", "_hour_of_day"])
               .withColumn("z_score", (F.col("cast") - F.col("expected")) / F.sqrt("expected")))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pollcount.functions.ballots import choice_class
 from pollcount.functions.voters import region_of
 from pollcount.operators.regions import LISTED, tag_listed
+from pollcount.operators.scalars import attach_row
 from pollcount.sources import fresh_dir, read_stream, read_table
 from pollcount.streaming.sinks import BatchFolders, run_until_caught_up
 
@@ -85,7 +86,7 @@ def live_slate_tally_stream(spark: SparkSession, data_dir: str, out_dir: str | N
               .groupBy("idchapa").agg(F.count(F.lit(1)).alias("votes")))
     changes = BatchFolders(f"{out_dir}/changes", _SLATE_VOTES)
     run_until_caught_up(_start(counts, out_dir, "live-slate-tally", changes.write, mode="update"))
-    slates = F.broadcast(read_table(spark, data_dir, "chapa").select(F.col("id").alias("idchapa"), "diretorio"))
+    slates = read_table(spark, data_dir, "chapa").select(F.col("id").alias("idchapa"), "diretorio")
     return changes.latest(spark, ["idchapa"]).join(slates, "idchapa", "left").select("idchapa", "diretorio", "votes")
 
 
@@ -123,7 +124,7 @@ def windowed_turnout_stream(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def _windows(parametro_eleicao: DataFrame) -> DataFrame:
-    return F.broadcast(parametro_eleicao.select("datainicioeleicao", "datafimeleicao"))
+    return parametro_eleicao.select("datainicioeleicao", "datafimeleicao")
 
 
 def classify_cast_ballots(batch: DataFrame, parametro_eleicao: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -137,11 +138,11 @@ def classify_cast_ballots(batch: DataFrame, parametro_eleicao: DataFrame) -> tup
               & (F.col("datavoto") <= F.col("datafimeleicao")))
     accepted = batch.join(_windows(parametro_eleicao), inside, "left_semi")
     outside = batch.join(_windows(parametro_eleicao), inside, "left_anti")
-    first_open = F.broadcast(parametro_eleicao.agg(F.min("datainicioeleicao").alias("_open")))
+    first_open = parametro_eleicao.agg(F.min("datainicioeleicao").alias("_open"))
     reason = (F.when(F.col("datavoto").isNull(), F.lit("no_time"))
               .when(F.col("datavoto") < F.col("_open"), F.lit("early"))
               .otherwise(F.lit("late")))
-    quarantined = outside.crossJoin(first_open).select("id", "infoeleitor", "datavoto", reason.alias("reason"))
+    quarantined = attach_row(outside, first_open).select("id", "infoeleitor", "datavoto", reason.alias("reason"))
     return accepted, quarantined
 
 
