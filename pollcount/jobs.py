@@ -20,7 +20,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from pollcount.plans import integrity, regional, registrations, slates, tally, timeline
-from pollcount.sources import ElectionTables, fresh_dir, replace_files, save_new_table
+from pollcount.sources import ElectionTables, fresh_dir, write_new_files, save_new_table
 from pollcount.sources.tables import read_table
 from pollcount.streaming.live import (
     counted_ballot_ingest_stream,
@@ -219,9 +219,9 @@ def repeated_selection_rows(spark, data_dir):
 
 
 def selections_dedup(spark, data_dir, target: str | None = None):
-    """Write the deduplicated selections to ``target`` (replacing it) and read them back."""
+    """Write the deduplicated selections to ``target`` (a new folder) and read them back."""
     target = target or fresh_dir(spark, "selections-dedup")
-    replace_files(integrity.selections_dedup(_t(spark, data_dir).votoapuradoporchapa), target)
+    write_new_files(integrity.selections_dedup(_t(spark, data_dir).votoapuradoporchapa), target)
     return spark.read.parquet(target)
 
 
@@ -250,10 +250,10 @@ def voted_flag_reconciliation(spark, data_dir):
 
 
 def voter_flag_merge(spark, data_dir, target: str | None = None):
-    """Write the merged voter roll to ``target`` (replacing it) and read it back."""
+    """Write the merged voter roll to ``target`` (a new folder) and read it back."""
     t = _t(spark, data_dir)
     target = target or fresh_dir(spark, "voter-roll")
-    replace_files(integrity.voter_flag_merge(t.eleitor, t.voto), target)
+    write_new_files(integrity.voter_flag_merge(t.eleitor, t.voto), target)
     return spark.read.schema(t.eleitor.schema).parquet(target)
 
 
@@ -354,8 +354,8 @@ def staged_rows_validation(spark, data_dir, target: str | None = None):
     accepted folder under ``target``; return the quarantine."""
     conferir = _t(spark, data_dir).conferir
     target = target or fresh_dir(spark, "staged-rows")
-    replace_files(slates.staged_rows_validation(conferir), f"{target}/quarantine")
-    replace_files(slates.staged_rows_accepted(conferir), f"{target}/accepted")
+    write_new_files(slates.staged_rows_validation(conferir), f"{target}/quarantine")
+    write_new_files(slates.staged_rows_accepted(conferir), f"{target}/accepted")
     return spark.read.parquet(f"{target}/quarantine")
 
 
@@ -363,7 +363,7 @@ def slate_table_load(spark, data_dir, target: str | None = None):
     """Write the slate table merged with the staged slates to ``target`` and read it back."""
     t = _t(spark, data_dir)
     target = target or fresh_dir(spark, "slate-table")
-    replace_files(slates.slate_table_load(t.chapa, t.conferir), target)
+    write_new_files(slates.slate_table_load(t.chapa, t.conferir), target)
     return spark.read.schema(t.chapa.schema).parquet(target)
 
 
@@ -415,7 +415,7 @@ def main(argv: list[str]) -> None:
     spark = SparkSession.builder.appName(f"pollcount {name}").getOrCreate()
     df: DataFrame = job(spark, data_dir)
     if len(argv) > 2:
-        df.write.mode("overwrite").parquet(argv[2])
+        df.write.mode("errorifexists").parquet(argv[2])
     else:
         df.show(50, truncate=False)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pollcount.functions.voters import region_of
-from pollcount.sources.sinks import replace_files
+from pollcount.sources.sinks import write_new_files
 
 
 def export_voter_roll(eleitor: DataFrame, target: str) -> DataFrame:
@@ -16,14 +16,14 @@ def export_voter_roll(eleitor: DataFrame, target: str) -> DataFrame:
     Rows are written unchanged under ``region=<text>``; voters without info
     text or without a second field go to the NULL region folder.  The
     roll is not repartitioned by region first, so a region holding most
-    voters is written by every task in parallel instead of by one.  A rerun
-    replaces the earlier export.  The counts are read back from what was
-    written.
+    voters is written by every task in parallel instead of by one.
+    ``target`` must be a new folder.  The counts are read back from what
+    was written.
     """
     region = region_of(F.col("infoeleitor"))
     rows = eleitor.withColumn("region", F.when(region != "", region))
-    replace_files(rows, target, partition_by=["region"])
+    write_new_files(rows, target, partition_by=["region"])
     written = (eleitor.sparkSession.read
-               .schema(eleitor.schema.add(T.StructField("region", T.StringType())))
+               .schema(T.StructType(eleitor.schema.fields + [T.StructField("region", T.StringType())]))
                .parquet(target))
     return written.groupBy("region").agg(F.count(F.lit(1)).alias("voters"))

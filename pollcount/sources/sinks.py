@@ -43,9 +43,9 @@ def save_new_table(df: DataFrame, name: str) -> None:
     df.write.mode("errorifexists").saveAsTable(name)
 
 
-def replace_files(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing an earlier output there."""
-    writer = df.write.mode("overwrite")
+def write_new_files(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet at ``path``; fail without writing if ``path`` exists."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -1,39 +1,58 @@
 """Exactly-once folder sinks for ``foreachBatch`` streams.
 
 Structured Streaming replays a micro-batch after a failure until its commit
-is logged.  Writing each batch to its own ``batch_id=<n>`` folder with
-overwrite makes a replay replace what the failed attempt wrote, so every
-batch lands exactly once.  Readers see the union of the batch folders.
+is logged.  Each attempt at a batch writes its rows to a new folder
+``batch_id=<n>/attempt=<token>`` and then appends one row to the commit
+log (``_commits``).  Readers keep, per batch, the first committed attempt,
+so an attempt cut short by a failure and a replayed batch are both
+harmless, and no output is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+_COMMITS = T.StructType([T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
 
 
 class BatchFolders:
-    """A table stored as one folder per micro-batch under ``path``."""
+    """A table stored as one folder per micro-batch attempt under ``path``."""
 
     def __init__(self, path: str, schema: T.StructType):
         self.path = path.rstrip("/")
         self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch; a replay of the same batch replaces it."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        """Write one batch into a new attempt folder, then log the attempt as committed."""
+        attempt = f"a{uuid.uuid4().hex}"
+        rows = df.select(*self.schema.fieldNames())
+        rows.write.mode("errorifexists").parquet(f"{self.path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+        spark = df.sparkSession
+        (spark.createDataFrame([(batch_id, attempt)], _COMMITS)
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/_commits"))
+
+    def _committed(self, spark: SparkSession) -> DataFrame:
+        """``batch_id, attempt``: the first committed attempt of each batch."""
+        log = spark.read.schema(_COMMITS).parquet(f"{self.path}/_commits")
+        return log.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Every stored row with its ``batch_id``; only batches below ``before`` if given."""
-        schema = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())])
+        """Every committed row with its ``batch_id``; only batches below ``before`` if given."""
+        schema = T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType()),
+                                                    T.StructField(ATTEMPT, T.StringType())])
         try:
-            df = spark.read.schema(schema).parquet(self.path)
+            stored = spark.read.schema(schema).parquet(self.path)
+            df = (stored.join(self._committed(spark), [BATCH, ATTEMPT], "left_semi")
+                  .select(*self.schema.fieldNames(), BATCH))
         except AnalysisException:
-            df = spark.createDataFrame([], schema)
+            df = spark.createDataFrame([], T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())]))
         if before is not None:
             df = df.where(F.col(BATCH) < before)
         return df

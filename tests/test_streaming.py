@@ -143,3 +143,20 @@ def test_windowed_turnout_stream_never_overcounts(spark, tmp_path):
     for r in rows:
         assert r.cast <= exact[(r.uf, r.window_start)]
     assert sum(r.cast for r in rows) >= 0.5 * sum(exact.values()) / 2
+
+
+def test_batch_folders_keep_one_committed_attempt_per_batch(spark, tmp_path):
+    """A replayed batch and an attempt that never reached its commit are not read twice."""
+    from pyspark.sql import types as T
+    from pollcount.streaming.sinks import BatchFolders
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    sink = BatchFolders(str(tmp_path / "t"), schema)
+    assert sink.read(spark).count() == 0
+    first = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    sink.write(first, 0)
+    sink.write(first, 0)  # the same batch replayed after a failure
+    # An attempt cut short before its commit: rows on disk, no commit row.
+    spark.createDataFrame([("a", 99)], schema).write.parquet(str(tmp_path / "t" / "batch_id=1" / "attempt=a0"))
+    sink.write(spark.createDataFrame([("a", 5)], schema), 1)
+    assert normalise(sink.read(spark).collect()) == [("a", 1, 0), ("a", 5, 1), ("b", 2, 0)]
+    assert normalise(sink.latest(spark, ["k"]).collect()) == [("a", 5), ("b", 2)]
