@@ -114,8 +114,9 @@ def overvoted_ballots(selections: DataFrame, votoapurado: DataFrame, chapa: Data
     slates = chapa.select(F.col("id").alias("idchapa"), "diretorio")
     picked = (selections.join(slates, "idchapa").select("idvoto", "diretorio", "idchapa")
               .join(votoapurado.select(F.col("id").alias("idvoto")), "idvoto", "left_semi"))
-    distinct_slates = picked.distinct()
-    return (distinct_slates.groupBy("idvoto", "diretorio").agg(F.count(F.lit(1)).alias("slates"))
+    # One shuffle on (ballot, contest).  The set of slates is merged map-side and
+    # never holds more than the slates of one contest.
+    return (picked.groupBy("idvoto", "diretorio").agg(F.size(F.collect_set("idchapa")).cast("long").alias("slates"))
             .where(F.col("slates") > 1))
 
 
