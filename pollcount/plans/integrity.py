@@ -133,12 +133,14 @@ def double_votes(voto: DataFrame) -> DataFrame:
 def cast_without_voter(voto: DataFrame, eleitor: DataFrame) -> DataFrame:
     """Cast ballots whose voter code is not on the roll (NULL info included).
 
-    Ballots without info text never enter the join; a code held by many
-    ballots is split across tasks by adaptive skew-join handling.
+    Ballots without info text never enter the join.  Roll codes are made
+    distinct first (merged map-side), so a code shared by many voters is one
+    row on the roll side; a code held by many ballots is split across tasks
+    by adaptive skew-join handling.
     """
     info = F.col("infoeleitor")
     cols = ["id", "infoeleitor", "datavoto"]
-    roll = eleitor.where(info.isNotNull()).select(code_of(info).alias("code"))
+    roll = eleitor.where(info.isNotNull()).select(code_of(info).alias("code")).distinct()
     missing = (voto.where(info.isNotNull()).withColumn("code", code_of(info))
                .join(roll, "code", "left_anti").select(*cols))
     return missing.unionByName(voto.where(info.isNull()).select(*cols))
