@@ -163,20 +163,22 @@ def late_ballots(voto: DataFrame, parametro_eleicao: DataFrame) -> DataFrame:
 def voted_flag_reconciliation(uf: DataFrame, eleitor: DataFrame, voto: DataFrame) -> DataFrame:
     """Per listed region: voters flagged as voted against voters who cast a ballot.
 
-    Each table is scanned once.  Flagged voters and cast ballots are
-    reduced to counts per (code, region, side) and meet in one union; a
-    window over each code tells whether the code also appears on the other
-    side.  Pre-aggregation keeps a code held by many rows to a few rows.
+    Each table is scanned once.  Flagged voters and cast ballots meet in
+    one union and are reduced to counts per (code, region, side) in one
+    aggregation; a window over each code tells whether the code also
+    appears on the other side.  Pre-aggregation keeps a code held by many
+    rows to a few rows.
     """
     info = F.col("infoeleitor")
     keyed = [code_of(info).alias("code"), region_of(info).alias("region")]
-    flagged = (eleitor.where(F.col("votou") & info.isNotNull()).select(*keyed)
-               .groupBy("code", "region").agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("side", F.lit("roll")))
-    cast = (voto.where(info.isNotNull()).select(*keyed).distinct()
-            .withColumn("n", F.lit(1).cast("long")).withColumn("side", F.lit("ballot")))
+    flagged = eleitor.where(F.col("votou") & info.isNotNull()).select(*keyed, F.lit("roll").alias("side"))
+    cast = voto.where(info.isNotNull()).select(*keyed, F.lit("ballot").alias("side"))
+    # Flagged voters count per row; ballots once per (code, region).
+    per_key = (flagged.unionByName(cast).groupBy("code", "region", "side")
+               .agg(F.count(F.lit(1)).alias("_rows"))
+               .withColumn("n", F.when(F.col("side") == "roll", F.col("_rows")).otherwise(F.lit(1).cast("long"))))
     per_code = Window.partitionBy("code")
-    both = (flagged.unionByName(cast)
+    both = (per_key
             .withColumn("_on_roll", F.max((F.col("side") == "roll").cast("int")).over(per_code) == 1)
             .withColumn("_on_ballot", F.max((F.col("side") == "ballot").cast("int")).over(per_code) == 1))
     roll, ballot = F.col("side") == "roll", F.col("side") == "ballot"
