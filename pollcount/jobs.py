@@ -1,8 +1,9 @@
 """Entry points: one function per report, taking ``(spark, data_dir)``.
 
 Each function reads the election tables under ``data_dir`` (one Parquet
-file or folder per table) and returns the report as a DataFrame; nothing
-runs until an action is called.  Jobs that write (table loads, exports,
+file or folder per table, or ``catalog:<database>`` for the tables saved
+by ``pollcount.sources.layout.save_bucketed_tables``) and returns the
+report as a DataFrame; nothing runs until an action is called.  Jobs that write (table loads, exports,
 streams) write under a new folder of the shared working folder
 (``spark.checkpoint.dir``) unless a target is given, and return what they
 wrote, read back.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pollcount.plans import integrity, regional, registrations, slates, tally, timeline
 from pollcount.sources import ElectionTables, fresh_dir, write_new_files, save_new_table
-from pollcount.sources.tables import read_table
+from pollcount.sources.layout import CatalogTables
 from pollcount.streaming.live import (
     counted_ballot_ingest_stream,
     late_ballot_quarantine_stream,
@@ -42,7 +43,13 @@ __all__ = [
 DEFAULT_PHOTO = "sem-foto.png"
 
 
-def _t(spark: SparkSession, data_dir: str) -> ElectionTables:
+# Prefix of a ``data_dir`` naming a catalog database instead of a folder.
+CATALOG_PREFIX = "catalog:"
+
+
+def _t(spark: SparkSession, data_dir: str) -> ElectionTables | CatalogTables:
+    if data_dir.startswith(CATALOG_PREFIX):
+        return CatalogTables(spark, data_dir[len(CATALOG_PREFIX):])
     return ElectionTables(spark, data_dir)
 
 
@@ -341,7 +348,7 @@ def slate_import(spark, data_dir, photo: str = DEFAULT_PHOTO, database: str | No
         database = "pollcount_" + location.rsplit("-", 1)[-1]
         spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
     name = f"{database}.conferir_tratada"
-    save_new_table(slates.slate_import(read_table(spark, data_dir, "conferir"), photo), name)
+    save_new_table(slates.slate_import(_t(spark, data_dir).conferir, photo), name)
     return spark.table(name)
 
 
