@@ -112,6 +112,11 @@ def counting_gap_by_region(spark, data_dir):
     return regional.counting_gap_by_region(t.uf, t.voto, t.votoapurado)
 
 
+def turnout_by_segment_and_region(spark, data_dir):
+    t = _t(spark, data_dir)
+    return regional.turnout_by_segment_and_region(t.uf, t.eleitor, t.voto)
+
+
 # Tallies and winners
 
 def tally_by_constituency(spark, data_dir):
@@ -197,6 +202,11 @@ def sample_audit_tally(spark, data_dir, fraction: float = 0.05, seed: int = 2026
     return tally.sample_audit_tally(t.votoapuradoporchapa, t.votoapurado, t.chapa, fraction, seed)
 
 
+def regional_constituency_shares(spark, data_dir):
+    t = _t(spark, data_dir)
+    return tally.regional_constituency_shares(t.uf, t.votoapuradoporchapa, t.votoapurado, t.chapa)
+
+
 # Audits of the roll, the ballots and the selections
 
 def voter_info_audit(spark, data_dir):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pollcount.functions.ballots import CHOICE_CLASSES, choice_class
 from pollcount.functions.numbers import rate_pct, share_pct, strict_pct
 from pollcount.functions.text import display_time
-from pollcount.functions.voters import region_of
+from pollcount.functions.voters import region_of, segment_of
 from pollcount.operators.regions import LISTED, listed_codes, per_listed_region, tag_listed
 from pollcount.operators.scalars import attach_row
 
@@ -217,3 +217,29 @@ def counting_gap_by_region(uf: DataFrame, voto: DataFrame, votoapurado: DataFram
                                 [F.count(F.lit(1)).alias("counted")])
     both = cast_by_region(uf, voto).join(counted, "uf")
     return both.withColumn("gap", F.col("cast") - F.col("counted"))
+
+
+def turnout_by_segment_and_region(uf: DataFrame, eleitor: DataFrame, voto: DataFrame) -> DataFrame:
+    """Per listed region and voter segment: voters, unbarred voters, voters
+    flagged as voted, cast ballots, and cast ballots as a share of the
+    unbarred voters (0 when there are none).
+
+    The segment is the third field of the info text (NULL when absent).
+    Roll and ballots feed one union and one aggregation, so each table is
+    scanned once and the shuffle carries partial counts per (region,
+    segment) only; a pair appears when it has voters or ballots.
+    """
+    info = F.col("infoeleitor")
+
+    def flag(cond: Column) -> Column:
+        return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+    roll = eleitor.select("infoeleitor", F.lit(1).alias("voter"), flag(_unbarred()).alias("eligible"),
+                          flag(F.col("votou")).alias("voted"), F.lit(0).alias("cast"))
+    ballots = voto.select("infoeleitor", F.lit(0).alias("voter"), F.lit(0).alias("eligible"),
+                          F.lit(0).alias("voted"), F.lit(1).alias("cast"))
+    tagged = tag_listed(roll.unionByName(ballots), uf, region_of(info))
+    counts = (tagged.groupBy(F.col(LISTED).alias("uf"), segment_of(info).alias("segment"))
+              .agg(F.sum("voter").cast("long").alias("voters"), F.sum("eligible").cast("long").alias("eligible"),
+                   F.sum("voted").cast("long").alias("voted"), F.sum("cast").cast("long").alias("cast")))
+    return counts.withColumn("turnout", rate_pct(F.col("cast"), F.col("eligible")))

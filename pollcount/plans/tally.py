@@ -29,7 +29,7 @@ from pollcount.functions.members import ALTERNATE, HOLDER, array_length, element
 from pollcount.functions.numbers import rate_pct
 from pollcount.functions.voters import region_of
 from pollcount.operators.ranking import competition_rank, top_one, top_per_group
-from pollcount.operators.regions import tag_listed
+from pollcount.operators.regions import LISTED, tag_listed
 from pollcount.operators.scalars import attach_row
 
 # Ballot numbers of the blank and void placeholder slates.
@@ -433,3 +433,25 @@ def sample_audit_tally(selections: DataFrame, votoapurado: DataFrame, chapa: Dat
         (F.col("votes") / F.sum("votes").over(w) * F.lit(100.0)).alias("reported_share"),
         "sample_votes",
         rate_pct(F.col("sample_votes"), F.sum("sample_votes").over(w)).alias("est_share"))
+
+
+def regional_constituency_shares(uf: DataFrame, selections: DataFrame, votoapurado: DataFrame,
+                                 chapa: DataFrame) -> DataFrame:
+    """Votes of each real two-person slate per listed region and ballot
+    constituency, with its share of that region and constituency's votes
+    for real two-person slates.
+
+    Shows where each constituency's winner drew its votes.  Selections meet
+    ballots in the one fact-to-fact join; the shares are a window over the
+    per-slate counts of each (region, constituency), a few rows each.
+    """
+    contest = real_slates(chapa).where(F.col("diretorio") == TWO_PERSON)
+    picked = selections.join(_slate_ids(contest), "idchapa").select("id", "idchapa", "idvoto")
+    ballots = votoapurado.select(F.col("id").alias("idvoto"), "eleicao",
+                                 region_of(F.col("infoeleitor")).alias("region"))
+    votes = tag_listed(picked.join(ballots, "idvoto"), uf, F.col("region"))
+    counts = (votes.groupBy(F.col(LISTED).alias("uf"), "eleicao", "idchapa")
+              .agg(F.count("id").alias("votes")).where(F.col("votes") > 0))
+    total = F.sum("votes").over(Window.partitionBy("uf", "eleicao"))
+    return counts.select("uf", "eleicao", "idchapa", "votes",
+                         (F.col("votes") / total * F.lit(100.0)).alias("share"))
