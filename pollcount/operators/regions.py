@@ -11,6 +11,7 @@ region to the shuffle, whatever the skew between regions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,22 @@ def per_listed_region(uf: DataFrame, facts: DataFrame, region: Column,
     names = [c for c in counts.columns if c != LISTED]
     out = uf.select(F.col("uf").alias(key)).join(counts, F.col(key) == F.col(LISTED), "left")
     return out.select(key, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
+
+
+def counts_per_listed_region(uf: DataFrame, sources: Sequence[tuple[str, DataFrame, Column]],
+                             key: str = "uf") -> DataFrame:
+    """One row per region of ``uf`` with a row count per source; 0 where none.
+
+    Each source is ``(name, facts, region)``: the column ``name`` counts the
+    rows of ``facts`` whose ``region`` is the listed code.  The region codes
+    and every source feed one union and one aggregation, so all counts cost
+    a single shuffle of partial counts and no join after it.
+    """
+    names = [name for name, _, _ in sources]
+    parts = [listed_codes(uf).select(F.col(LISTED), *[F.lit(0).alias(n) for n in names])]
+    for name, facts, region in sources:
+        parts.append(tag_listed(facts, uf, region)
+                     .select(F.col(LISTED), *[F.lit(1 if n == name else 0).alias(n) for n in names]))
+    rows = reduce(DataFrame.unionByName, parts)
+    return (rows.groupBy(LISTED).agg(*[F.sum(n).cast("long").alias(n) for n in names])
+            .select(F.col(LISTED).alias(key), *names))

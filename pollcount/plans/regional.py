@@ -19,7 +19,9 @@ from pollcount.functions.ballots import CHOICE_CLASSES, choice_class
 from pollcount.functions.numbers import rate_pct, share_pct, strict_pct
 from pollcount.functions.text import display_time
 from pollcount.functions.voters import region_of, segment_of
-from pollcount.operators.regions import LISTED, listed_codes, per_listed_region, tag_listed
+from pollcount.operators.regions import (
+    LISTED, counts_per_listed_region, listed_codes, per_listed_region, tag_listed,
+)
 from pollcount.operators.scalars import attach_row
 
 # Output columns of the regional results report, in order.
@@ -45,17 +47,22 @@ def _everything() -> Window:
     return Window.partitionBy(F.lit(1))
 
 
+def _eligible(eleitor: DataFrame) -> tuple[str, DataFrame, Column]:
+    return "aptos", eleitor.where(_unbarred()).select("infoeleitor"), region_of(F.col("infoeleitor"))
+
+
+def _cast(voto: DataFrame) -> tuple[str, DataFrame, Column]:
+    return "cast", voto.select("infoeleitor"), region_of(F.col("infoeleitor"))
+
+
 def eligible_by_region(uf: DataFrame, eleitor: DataFrame) -> DataFrame:
     """Unbarred voters per listed region (``uf, aptos``), 0 for a region without any."""
-    voters = eleitor.where(_unbarred()).select("infoeleitor")
-    return per_listed_region(uf, voters, region_of(F.col("infoeleitor")),
-                             [F.count(F.lit(1)).alias("aptos")])
+    return counts_per_listed_region(uf, [_eligible(eleitor)])
 
 
 def cast_by_region(uf: DataFrame, voto: DataFrame) -> DataFrame:
     """Cast ballots per listed region (``uf, cast``); repeat ballots count each time."""
-    return per_listed_region(uf, voto.select("infoeleitor"), region_of(F.col("infoeleitor")),
-                             [F.count(F.lit(1)).alias("cast")])
+    return counts_per_listed_region(uf, [_cast(voto)])
 
 
 def choices_by_region(uf: DataFrame, votoapurado: DataFrame) -> DataFrame:
@@ -126,7 +133,7 @@ def national_vote_shares(uf: DataFrame, eleitor: DataFrame, votoapurado: DataFra
 
 def regional_turnout(uf: DataFrame, eleitor: DataFrame, voto: DataFrame) -> DataFrame:
     """Cast ballots as a percentage of each listed region's unbarred voters."""
-    joined = eligible_by_region(uf, eleitor).join(cast_by_region(uf, voto), "uf")
+    joined = counts_per_listed_region(uf, [_eligible(eleitor), _cast(voto)])
     return joined.select("uf", "aptos", "cast",
                          share_pct(F.col("cast"), F.col("aptos")).alias("percentage"))
 
@@ -213,9 +220,8 @@ def blank_void_rates_by_region(uf: DataFrame, votoapurado: DataFrame) -> DataFra
 
 def counting_gap_by_region(uf: DataFrame, voto: DataFrame, votoapurado: DataFrame) -> DataFrame:
     """Per listed region: cast ballots, counted ballots and the gap between them."""
-    counted = per_listed_region(uf, votoapurado.select("infoeleitor"), region_of(F.col("infoeleitor")),
-                                [F.count(F.lit(1)).alias("counted")])
-    both = cast_by_region(uf, voto).join(counted, "uf")
+    counted = ("counted", votoapurado.select("infoeleitor"), region_of(F.col("infoeleitor")))
+    both = counts_per_listed_region(uf, [_cast(voto), counted])
     return both.withColumn("gap", F.col("cast") - F.col("counted"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pollcount.functions.numbers import rate_pct, share_pct
 from pollcount.functions.voters import code_of, region_of
 from pollcount.operators.ranking import competition_rank
-from pollcount.operators.regions import LISTED, per_listed_region, tag_listed
+from pollcount.operators.regions import LISTED, counts_per_listed_region, per_listed_region, tag_listed
 from pollcount.operators.scalars import attach_row
 
 
@@ -142,8 +142,8 @@ def turnout_forecast(uf: DataFrame, eleitor: DataFrame, voto: DataFrame, paramet
                 .groupBy("uf").agg(F.sum(F.col("_per_hour") * F.pow(F.col("_g"), F.col("_ahead"))).alias("_rest")))
     has_profile = profile.select("uf").distinct().withColumn("_profiled", F.lit(True))
     remaining_hours = F.greatest(F.lit(0.0), (seconds("_close") - seconds("_cutoff")) / 3600.0)
-    aptos = per_listed_region(uf, eleitor.where(~F.col("temimpedimento")).select("infoeleitor"),
-                              region_of(F.col("infoeleitor")), [F.count(F.lit(1)).alias("aptos")])
+    aptos = counts_per_listed_region(uf, [("aptos", eleitor.where(~F.col("temimpedimento")).select("infoeleitor"),
+                                           region_of(F.col("infoeleitor")))])
     out = attach_row(aptos.join(counts, "uf", "left").join(expected, "uf", "left")
                      .join(has_profile, "uf", "left"), bounds.select("_cutoff", "_close"))
     pace = F.coalesce(F.col("_recent"), F.lit(0)) / F.lit(float(recent_hours)) * remaining_hours

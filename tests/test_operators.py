@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import normalise
 from pollcount.operators.components import connected_components
 from pollcount.operators.ranking import top_one, top_per_group
-from pollcount.operators.regions import per_listed_region
+from pollcount.operators.regions import counts_per_listed_region, per_listed_region
 from pollcount.operators.scalars import attach_row
 from pollcount.sources.sinks import write_new_files
 
@@ -68,3 +68,12 @@ def test_write_new_files_refuses_an_existing_folder(spark, tmp_path):
     with pytest.raises(Exception):
         write_new_files(spark.range(5), target)
     assert spark.read.parquet(target).count() == 3
+
+
+def test_counts_per_listed_region_counts_each_source_separately(spark):
+    uf = spark.createDataFrame([("AA",), ("BB",), ("CC",)], "uf string")
+    left = spark.createDataFrame([("AA",)] * 300 + [("BB",), ("ZZ",), (None,)], "r string")
+    right = spark.createDataFrame([("BB",), ("BB",), ("aa",)], "r string")
+    out = counts_per_listed_region(uf, [("a", left, F.col("r")), ("b", right, F.col("r"))])
+    assert out.columns == ["uf", "a", "b"]
+    assert normalise(out.collect()) == [("AA", 300, 0), ("BB", 1, 2), ("CC", 0, 0)]
