@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollcount.llm import contamination, packing, quality
+from pollcount.llm import contamination, licenses, packing, quality, secrets
 from pollcount.llm.storage import stored
 
 
@@ -45,3 +45,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    found = licenses.scan_licenses(table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.transform("places", lambda p: p["word"])
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform("places", lambda p: p["label"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of credentials in every document, by way of a new ledger."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    ledger = stored(secrets.scan_unseen(docs), "secret-ledger")
+    base = [r.kind for r in secrets.BASE_RULES]
+    of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return secrets.findings(docs, ledger).select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
+        F.sha2(joined(of(*base)), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
