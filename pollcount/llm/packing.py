@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollcount.llm.storage import stored
-from pollcount.llm.tokens import TokenIds
+from pollcount.llm.tokens import TokenIds, token_ids
 
 #: Sources with a queue of their own, the largest first; all smaller ones share one more queue.
 OWN_QUEUES = 1023
@@ -99,7 +99,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, window: int = 64 *
     rest = len(names)
 
     def tokenise(batches):
-        ids = TokenIds(tokenizer)
+        ids = token_ids(tokenizer)
         part, given = TaskContext.get().partitionId(), np.zeros(rest + 1, np.int64)
         for batch in batches:
             queues = np.array([names.get(s, rest) for s in batch.column("source").to_pylist()], np.int32)
