@@ -1,12 +1,10 @@
-"""Connected components over a row-to-key graph.
-
-Rows are linked when they share a key (for example a normalised name or a
-photo link).  Instead of emitting every pair of rows that share a key -
-quadratic in a popular key - the graph is kept bipartite: rows point to
-keys.  Each round a key takes the smallest label of its rows and a row the
-smallest label of its keys; both steps are aggregations, so a key held by
-a third of all rows is combined on the map side like any other.  Rounds
-stop when no label changes; the lineage is cut every round.
+"""Connected components of a graph given as pairs of node ids.
+
+Every round turns the edges towards smaller ids twice: first each node hands its
+larger neighbours to its smallest one, then its smaller neighbours.  Paths shrink
+by a constant factor, so the rounds grow with the logarithm of the longest path.
+Both steps are aggregations and joins of edges; no node's neighbours are ever
+gathered in one place, however many there are.
 """
 
 from __future__ import annotations
@@ -17,29 +15,49 @@ from pyspark.sql import functions as F
 from pollcount.operators.lineage import cut_lineage
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node of a bipartite row-key graph with its component.
+def _to_smallest(edges: DataFrame) -> DataFrame:
+    """Replace node - neighbour by neighbour - smallest neighbour of the node (itself included)."""
+    smallest = edges.groupBy("node").agg(F.min("other").alias("smallest")).select("node", F.least("node", "smallest").alias("smallest"))
+    joined = edges.join(smallest, "node")
+    return joined.select(F.col("other").alias("node"), F.col("smallest").alias("other")).union(joined.select("node", F.col("smallest").alias("other")))
+
+
+def _directed(edges: DataFrame) -> DataFrame:
+    """Each edge once, from the larger to the smaller id."""
+    return edges.where("node != other").select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+
+
+def components_of_pairs(pairs: DataFrame) -> DataFrame:
+    """``node, component`` for every id in the two columns of ``pairs``.
 
-    ``edges`` has columns ``node`` (bigint row id) and ``key`` (any type,
-    non-NULL).  Returns ``node, component`` where ``component`` is the
-    smallest node id of the node's component; every node of ``edges``
-    appears once.  Nodes without keys must be added by the caller.
+    ``component`` is the smallest id that can be reached.  Pairs with a null are
+    ignored; a pair of equal ids only adds its node.
     """
-    edges = cut_lineage(edges.select("node", "key").distinct())
-    labels = cut_lineage(edges.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "node")
-                     .groupBy("key").agg(F.min("label").alias("key_label")))
-        proposed = (edges.join(key_label, "key")
-                    .groupBy("node").agg(F.min("key_label").alias("proposed")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("proposed", "label")).alias("new_label"),
-                           (F.coalesce("proposed", "label") < F.col("label")).alias("changed")))
-        updated = cut_lineage(updated)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("node", F.col("new_label").alias("label"))
-        if changed == 0:
+    first, second = pairs.columns[:2]
+    pairs = pairs.select(F.col(first).cast("long").alias("node"), F.col(second).cast("long").alias("other")).dropna()
+    alone = pairs.where("node = other").select("node")
+    edges, state = cut_lineage(_directed(pairs)), None
+    while True:
+        both = edges.union(edges.select("other", "node"))
+        smallest = both.groupBy("node").agg(F.min("other").alias("smallest")).select("node", F.least("node", "smallest").alias("smallest"))
+        larger = both.where("other > node").join(smallest, "node").select(F.col("other").alias("node"), F.col("smallest").alias("other"))
+        edges = cut_lineage(_directed(_to_smallest(_directed(larger))))
+        new = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if new == state:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        state = new
+    ends = edges.select("node", F.col("other").alias("component"))
+    roots = edges.select(F.col("other").alias("node")).union(alone)
+    return ends.union(roots.distinct().join(ends, "node", "left_anti").withColumn("component", F.col("node")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each node of a row-to-key graph with its component.
+
+    ``edges`` has columns ``node`` (bigint row id) and ``key`` (any type, non-NULL);
+    rows are linked when they share a key.  Each is tied to the smallest row of its
+    key, so a popular key gives as many pairs as rows.  Returns ``node, component``
+    for every node of ``edges``; nodes without keys must be added by the caller.
+    """
+    smallest = edges.groupBy("key").agg(F.min("node").alias("smallest"))
+    return components_of_pairs(edges.join(smallest, "key").select("node", "smallest"))
