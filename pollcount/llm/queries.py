@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollcount.llm import contamination, licenses, packing, quality, secrets
+from pollcount.llm import contamination, language_model, licenses, lines, near_duplicates, packing, pages, quality, secrets, toxicity
 from pollcount.llm.storage import stored
 
 
@@ -67,3 +67,34 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.findings(docs, ledger).select(
         "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base],
         F.sha2(joined(of(*base)), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document and the one that stays of each."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned without the labels of the held-out quarter."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    models = toxicity.learn_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, models, drop=("text",)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "difference")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    found = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return pages.extract_text(found, pages.train_on(found), drop=("html",)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that an earlier document, or the same one, has already."""
+    return lines.dedup_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned without the held-out seventh."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(table(spark, data_dir, "documents").select("doc_id", "text"), held_out)
