@@ -3,10 +3,13 @@
 One model is counted on texts labelled toxic, one on ordinary ones.  Each gives the
 probability of a word letter by letter from the letters before it.  Letters that a
 class has not seen after a context fall back on shorter contexts, whose counts both
-classes share, so a rare or unseen form of an insult still counts by its stem.  A text's
-log-likelihoods under the two models, divided by its number of words, are compared, and
-the difference becomes a probability by a logistic curve fitted on labelled texts that
-the models have not seen.
+classes share, so a rare or unseen form of an insult still counts by its stem.
+
+Even toxic texts consist of ordinary words mostly.  So a toxic text is taken to draw a
+small share of its words from the toxic model and the others from the ordinary one, and
+its log-likelihood is compared with that under the ordinary model alone, both divided by
+the number of words.  A logistic curve, fitted on labelled texts that the models have not
+seen, turns the difference into a probability.
 """
 
 from __future__ import annotations
@@ -23,10 +26,13 @@ from pollcount.llm.sieve import may_be_in
 from pollcount.llm.words import LOWER, NON_ALNUM, Block, blocks, words
 
 #: Letters (bytes) that a probability depends on at most, and the share of a count that goes to shorter contexts.
-CONTEXT, DISCOUNT = 4, 0.75
+CONTEXT, DISCOUNT = 7, 0.75
+
+#: Share of words that a toxic text draws from the toxic model.
+TOXIC_SHARE = 0.005
 
 #: Labelled texts of each class that the models and the curve are fitted on, picked by hash.
-SAMPLE = 20_000
+SAMPLE = 10_000
 
 _BEGIN, _END = 1, 2  # bytes around each word; they are no word's own
 
@@ -85,7 +91,8 @@ class SpellingModels:
             if len(w.hashes) and len(self.keys):
                 _, one, of = np.unique(w.hashes, return_index=True, return_inverse=True)
                 keys, first = _spelled(block, w.starts[one], w.ends[one])
-                total = np.concatenate(([0.0], np.cumsum(np.add.reduceat(self._letters(keys), first)[of])))
+                gains = np.log1p(TOXIC_SHARE * np.expm1(np.minimum(np.add.reduceat(self._letters(keys), first), 100)))
+                total = np.concatenate(([0.0], np.cumsum(gains[of])))
                 n = np.diff(w.bounds)
                 mean = (total[w.bounds[1:]] - total[w.bounds[:-1]]) / np.maximum(n, 1)
             parts.append(mean)
@@ -101,7 +108,12 @@ class SpellingModels:
         return np.where(seen, known, np.where(in_context, unseen, 0.0))
 
     def score(self, differences: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * differences + self.offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * _spread(differences) + self.offset, -30, 30)))
+
+
+def _spread(differences: np.ndarray) -> np.ndarray:
+    """On a logarithmic scale, as differences are small and all of one sign where they matter."""
+    return np.log(0.01 + np.maximum(differences, 0))
 
 
 def _shared(keys: np.ndarray, base: float = 1 / 256) -> np.ndarray:
@@ -141,8 +153,8 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     weights = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        gradient = rows.T @ (p - y) + 0.05 * weights
-        curvature = (rows * (p * (1 - p))[:, None]).T @ rows + 0.05 * np.eye(2)
+        gradient = rows.T @ (p - y) + 0.02 * weights
+        curvature = (rows * (p * (1 - p))[:, None]).T @ rows + 0.02 * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         weights -= step * min(1.0, 2.0 / max(1e-9, float(np.abs(step).max())))
     return float(weights[0]) / scale, float(weights[1])
@@ -180,7 +192,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     fitted = score_toxicity(texts.where("fits"), models, ("text",)).select("difference", "toxic").toPandas()
     picked.unpersist()
     if fitted.toxic.nunique() == 2:
-        models.slope, models.offset = _fit_curve(fitted.difference.to_numpy(), fitted.toxic.to_numpy().astype(float))
+        models.slope, models.offset = _fit_curve(_spread(fitted.difference.to_numpy()), fitted.toxic.to_numpy().astype(float))
     return models
 
 
