@@ -17,3 +17,10 @@ def may_be_in(column: str, keys: DataFrame) -> Column:
     every = keys.sparkSession.range(BITS >> 6).join(longs, "id", "left").select("id", F.coalesce("bits", F.lit(0)).alias("bits"))
     bits = every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "bits"))), lambda x: x["bits"])).scalar()
     return F.getbit(F.get(bits, F.shiftright(place, 6).cast("int")), place.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+
+def without(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose value in the only column of ``keys`` is not among them; most rows stay where they are."""
+    column = keys.columns[0]
+    maybe = may_be_in(column, keys)
+    return df.where(~maybe).unionByName(df.where(maybe).join(keys, column, "left_anti"))
