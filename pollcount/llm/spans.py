@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NO_SPANS = F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")
+_SPANS = "array<struct<start:bigint,end:bigint,value:string>>"
 
 
 def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
@@ -14,6 +14,7 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
     ``value`` is the text of ``group``.  The pattern must not match the empty string.
     Splitting by the pattern gives the stretches between the matches, and so their places.
     """
+    none = F.array().cast(_SPANS)
     found = F.arrays_zip(
         F.split(text, F.lit(pattern), -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
@@ -25,6 +26,6 @@ def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
         span = F.array(F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value")))
         return F.struct(end.alias("at"), F.concat(so_far["spans"], span).alias("spans"))
 
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), NO_SPANS.alias("spans"))
+    begin = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
     matches = F.filter(found, lambda x: x["match"].isNotNull())  # the last stretch has no match after it
-    return F.when(text.rlike(pattern), F.aggregate(matches, begin, add)["spans"]).otherwise(NO_SPANS)
+    return F.when(text.rlike(pattern), F.aggregate(matches, begin, add)["spans"]).otherwise(none)
