@@ -87,12 +87,13 @@ def match_templates(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMP
     table = (table.withColumn("words", F.array_intersect(order, "words")).withColumn("needed", needed)
              .withColumn("prefix", F.slice("words", F.lit(1), F.size("words") - F.col("needed") + 1)))
     least = table.agg(F.min("needed")).first()[0]
+    prefixes = table.agg(F.array_distinct(F.flatten(F.collect_list("prefix")))).first()[0]
 
     common = F.col("common")
     lines = (docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line"))
              .select("doc_id", "text_hash", F.array_intersect(order, F.split(plain(F.col("line")), " ")).alias("common"))
              .where(F.size(common) >= least))
-    return (lines.select("*", F.posexplode(common).alias("at", "word"))
+    return (lines.select("*", F.posexplode(common).alias("at", "word")).where(F.col("word").isin(prefixes))
             .join(table.select("*", F.explode("prefix").alias("word")), "word")
             .where((F.size(common) - F.col("at") >= F.col("needed"))
                    & (F.col("word") == F.try_element_at(F.array_intersect("prefix", common), F.lit(1))))  # each pair once

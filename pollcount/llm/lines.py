@@ -81,11 +81,12 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, near_words: int = 10) ->
     halves = unique.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half")
     partners = stored(halves.join(shared, "half", "left_semi").select("line").distinct(), "lines-sharing-a-half")
-    sifted = _lines(docs, near_words).where(may_be_in("line", partners))
-    firsts = unique.join(partners, "line", "left_semi").select("line", "first")
+    firsts = stored(unique.join(partners, "line", "left_semi").select("line", "first"), "first-lines")
+    holders = docs.withColumn("text_hash", F.xxhash64("text")).where(may_be_in("text_hash", firsts.select("first.text_hash"))).drop("text_hash")
     whole, variants = _variants(F.col("words"))
     candidates = stored(
-        sifted.join(firsts, "line").where(F.struct("doc_id", "text_hash", "line_no").eqNullSafe(F.col("first")))
+        _lines(holders, near_words).where(may_be_in("line", firsts)).join(firsts, "line")
+        .where(F.struct("doc_id", "text_hash", "line_no").eqNullSafe(F.col("first")))
         .dropDuplicates(["line"]).select("line", "first", "words", whole.alias("_whole")), "near-line-candidates")
 
     keys = candidates.select("line", "first", F.explode(variants).alias("key"))
@@ -108,12 +109,15 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, near_words: int = 10) -> Da
     Rows that agree in doc_id and text count as one document and keep the same lines.
     Null texts stay null; a text may end up empty.
     """
-    dropped = (repeated_lines(docs.select("doc_id", "text"), min_words, near_words).distinct()
-               .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_list("line_no").alias("_dropped")))
+    dropped = stored(repeated_lines(docs.select("doc_id", "text"), min_words, near_words).distinct()
+                     .groupBy(F.col("doc_id").alias("_id"), "text_hash").agg(F.collect_list("line_no").alias("_dropped")), "dropped-lines")
+    hashed = docs.drop("_id", "_hash", "_dropped", "n_dropped", "text_hash").withColumn("text_hash", F.xxhash64("text"))
+    touched = may_be_in("text_hash", dropped)  # the others need no join
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_dropped")
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return (docs.drop("_id", "_hash", "_text_hash", "_dropped", "n_dropped").withColumn("_text_hash", F.xxhash64("text"))
-            .join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
-            .withColumn("text", text).withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
-            .drop("_id", "_hash", "_text_hash", "_dropped"))
+    joined = (hashed.where(touched)
+              .join(dropped.withColumnRenamed("text_hash", "_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+              .withColumn("text", text).withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")))
+    return (hashed.where(~touched).withColumn("n_dropped", F.lit(0).cast("long"))
+            .unionByName(joined.drop("_id", "_hash", "_dropped")).drop("text_hash"))

@@ -3,8 +3,9 @@
 A document is the set of its five-word shingles.  In each of several random trees a
 node picks a few minwise functions, and documents go on to the child that their minwise
 shingle names; similar documents stay together with high probability, others part.
-Documents in small nodes are compared exhaustively on their full sets, larger nodes
-branch again.  Independent trees repeat this until a link is missed with negligible
+Documents in small nodes are compared exhaustively, larger nodes branch again.  Comparing
+starts with the minwise shingles: documents without a possible partner in another group
+leave before full sets are fetched, and the others' sets decide.  Independent trees repeat this until a link is missed with negligible
 probability.
 
 Groups of copies never part, so work is spared where it can find nothing new: equal
@@ -15,7 +16,7 @@ joins a big group of copies in one step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -39,6 +40,9 @@ FIRST_TREES, TREES = 2, 10
 #: Shingles of one block of documents that are compared exhaustively.
 BLOCK_SHINGLES = 400_000
 
+#: Standard deviations by which a similar pair's share of equal minwise shingles may fall short.
+MARGIN = 4.5
+
 #: Members of a large node that take part in all its blocks, on average.
 SHARED = 6
 
@@ -82,12 +86,12 @@ def sketch(docs: DataFrame) -> DataFrame:
                 if len(filled):
                     for j, factor in enumerate(_FACTORS):
                         minwise[filled, j] = np.minimum.reduceat((hashes * factor) >> np.uint64(32), bounds[filled])
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * MINWISE, pa.int32()), pa.array(minwise.view(np.int32).ravel()))
+                rows = pa.array([row.tobytes() for row in minwise], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first, len(n)), pa.array(n.astype(np.int64)), _sums(mix(hashes), bounds),
-                     _sums(mix(~hashes), bounds), lists], ["doc_id", "n_shingles", "a", "b", "minwise"])
+                     _sums(mix(~hashes), bounds), rows], ["doc_id", "n_shingles", "a", "b", "minwise"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, a long, b long, minwise array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, a long, b long, minwise binary")
 
 
 def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -100,11 +104,11 @@ def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
                     [batch.column("id").slice(block.first, len(block)), pa.array([hashes[i:j].tobytes() for i, j in zip(bounds, bounds[1:])], pa.binary())], ["id", "shingles"])
 
     picked = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where(may_be_in("id", ids)).join(ids, "id", "left_semi")
-    return picked.dropDuplicates(["id"]).mapInArrow(run, "id long, shingles binary")
+    return picked.dropDuplicates(["id", "text"]).mapInArrow(run, "id long, shingles binary")
 
 
 def _child(node: Column, position: Column) -> Column:
-    return F.xxhash64(node, position, F.get("minwise", position.cast("int")))
+    return F.xxhash64(node, position, F.substring("minwise", (position * 4 + 1).cast("int"), F.lit(4)))
 
 
 def _branch(members: DataFrame, percent: int) -> DataFrame:
@@ -145,28 +149,53 @@ def links(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent:
                 queue.extend(reached)
 
 
-def _compare(members: DataFrame, percent: int) -> DataFrame:
-    """Links (id, other) within each block; ``members`` has block, id, component and shingles."""
+def _by_block(members: DataFrame, column: str, schema: str, compare: Callable[[np.ndarray, np.ndarray, list], Sequence]) -> DataFrame:
+    """What ``compare`` makes of the ids, components and values of ``column`` of each block, as rows of ``schema``."""
+    names, types = zip(*(x.split() for x in schema.split(", ")))
+
     def run(batches):
         held, block = [], None
 
         def found():
             if len(held) > 1:
-                ids, groups, sets = zip(*held)
-                pairs = list(links(np.array(ids), np.array(groups), [np.frombuffer(s, np.uint64) for s in sets], percent))
-                if pairs:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)], ["id", "other"])
+                ids, groups, values = zip(*held)
+                rows = compare(np.array(ids), np.array(groups), values)
+                if len(rows):
+                    columns = [np.full(len(rows), block)] * (names[0] == "block") + list(np.array(rows).T)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
         for batch in batches:
-            for key, *row in zip(*(batch.column(c).to_pylist() for c in ("block", "id", "component", "shingles"))):
+            for key, *row in zip(*(batch.column(c).to_pylist() for c in ("block", "id", "component", column))):
                 if key != block:
                     yield from found()
                     held, block = [], key
                 held.append(row)
         yield from found()
 
-    rows = members.select("block", "id", "component", "shingles").repartition("block").sortWithinPartitions("block")
-    return rows.mapInArrow(run, "id long, other long")
+    return members.select("block", "id", "component", column).repartition("block").sortWithinPartitions("block").mapInArrow(run, schema)
+
+
+def _promising(members: DataFrame, percent: int) -> DataFrame:
+    """Members (block, id, component) with a member of another group whose minwise shingles are alike enough."""
+    share = percent / 100
+    least = MINWISE * share - MARGIN * (MINWISE * share * (1 - share)) ** 0.5
+
+    def compare(ids, groups, minwise):
+        minwise = np.frombuffer(b"".join(minwise), np.int32).reshape(len(ids), MINWISE)
+        hopeful = np.zeros(len(ids), bool)
+        for i in range(len(ids)):
+            alike = ((minwise[i + 1:] == minwise[i]).sum(axis=1) >= least) & (groups[i + 1:] != groups[i])
+            hopeful[i + 1:] |= alike
+            hopeful[i] |= alike.any()
+        return np.stack([ids, groups], axis=1)[hopeful]
+
+    return _by_block(members, "minwise", "block long, id long, component long", compare)
+
+
+def _compare(members: DataFrame, percent: int) -> DataFrame:
+    """Links (id, other) within each block; ``members`` has block, id, component and shingles."""
+    return _by_block(members, "shingles", "id long, other long",
+                     lambda ids, groups, sets: list(links(ids, groups, [np.frombuffer(s, np.uint64) for s in sets], percent)))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -183,11 +212,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     met = _roots(sets, range(TREES)).groupBy("node").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("node")
     roots = stored(_roots(sets, range(TREES)).join(met, "node", "left_semi"), "root-nodes")
-    full = stored(_sets(docs, roots.select("id").distinct()), "full-sets")
 
     first = _roots(sets, range(FIRST_TREES)).select("node").distinct()
     waiting = [roots.join(first, "node", "left_semi"), roots.join(first, "node", "left_anti")]
     found: list[DataFrame] = []
+    full: DataFrame | None = None
     component = None
     large = None
     depth = 0
@@ -204,8 +233,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             own = F.pmod(F.xxhash64("id", F.lit(depth)), F.col("blocks"))
             in_all = F.pmod(F.xxhash64("id", "node"), F.col("n")) < SHARED
             dealt = members.withColumn("part", F.explode(F.when(in_all, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))))
-            dealt = dealt.select(F.xxhash64("node", "part").alias("block"), "id", "component")
-            found.append(stored(_compare(dealt.join(full, "id"), percent), "links"))
+            dealt = dealt.select(F.xxhash64("node", "part").alias("block"), "id", "component").join(sets.select("id", "minwise"), "id")
+            hopeful = stored(_promising(dealt, percent), "promising-members")
+            new = hopeful.select("id").distinct()
+            new = stored(_sets(docs, new if full is None else new.join(full.select("id"), "id", "left_anti")), "full-sets")
+            full = new if full is None else full.union(new)
+            found.append(stored(_compare(hopeful.join(full, "id"), percent), "links"))
             component = stored(components_of_pairs(reduce(DataFrame.union, found)).withColumnRenamed("node", "id"), "components")
         large = members.where("blocks > 1").select("node", "id", "n_shingles") if (sizes.blocks or 0) > 1 else None
         depth += 1

@@ -183,7 +183,9 @@ def labelled_by_markup(html: str) -> tuple[list[np.ndarray], np.ndarray] | None:
 
 def train_on(pages: DataFrame, sample: int = SAMPLE) -> BlockLabels:
     """A model from up to ``sample`` pages (html) whose markup names the article."""
-    rows = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html").orderBy(F.xxhash64("html")).limit(sample).collect()
+    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]")).select("html", F.xxhash64("html").alias("order"))
+    last = marked.select("order").distinct().orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+    rows = marked.where(F.col("order") <= F.lit(last)).dropDuplicates(["order"]).orderBy("order").collect()
     return BlockLabels().train([x for r in rows if (x := labelled_by_markup(r.html))])
 
 
