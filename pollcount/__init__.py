@@ -9,7 +9,7 @@ package is organised as:
                   JSON member lists, guarded percentages, name keys)
 * ``operators`` - reusable DataFrame operators (top slate per group, counts
                   per listed region, connected components, lineage cuts)
-* ``plans``     - the reports themselves, one function per report
+* ``plans``     - the results themselves, one function per report
 * ``streaming`` - Structured Streaming jobs for ballots arriving live
 * ``jobs``      - one entry point per report taking ``(spark, data_dir)``
 """

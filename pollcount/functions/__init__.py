@@ -1 +1 @@
-"""Column expressions shared by the reports."""
+"""Column expressions shared by the results."""

@@ -1,12 +1,10 @@
-"""Text normalisation and display formats."""
+"""Text normalisation, display formats and wall-clock times."""
+
+import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Display format of report times: day/month/year and 24-hour clock.
-DISPLAY_TIME = "dd/MM/yyyy HH:mm:ss"
-
-
 def name_key(name: Column) -> Column:
     """Name compared without case or spacing: trimmed, inner runs of white
     space made one space, upper-cased.  Accents are kept."""
@@ -15,5 +13,28 @@ def name_key(name: Column) -> Column:
 
 
 def display_time(ts: Column) -> Column:
-    """A timestamp as ``dd/MM/yyyy HH:mm:ss`` text, wall clock as stored."""
-    return F.date_format(ts, DISPLAY_TIME)
+    """A timestamp as ``dd/MM/yyyy HH:mm:ss`` text, wall clock as stored.
+
+    The text form is rearranged, as Spark's own formatting would move times
+    without a zone through the session's zone.
+    """
+    text = ts.cast("timestamp_ntz").cast("string")
+    part = lambda start, length: F.substring(text, start, length)
+    return F.concat(part(9, 2), F.lit("/"), part(6, 2), F.lit("/"), part(1, 4), F.lit(" "), part(12, 8))
+
+
+def wall_clock(moment: dt.datetime | None) -> Column:
+    """A moment given by the caller, or now, as wall-clock time without a zone."""
+    if moment is None:
+        return F.current_timestamp().cast("timestamp_ntz")
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def clock_hour(ts: Column) -> Column:
+    """The start of the clock hour of a time without zone."""
+    return clock_minute(ts) - F.make_dt_interval(mins=F.minute(ts))
+
+
+def clock_minute(ts: Column) -> Column:
+    """The start of the clock minute of a time without zone."""
+    return ts - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), ts))

@@ -1,6 +1,6 @@
 """Attaching one-row summaries to every row of a frame.
 
-Reports often set a national total, a polling window or a ballot count
+Results often set a national total, a polling window or a ballot count
 beside each row.  Such a summary is a global aggregate with exactly one
 row, so it is attached as a scalar subquery: Spark computes it once and
 hands the value to every task, with no join between the frames.  Spark

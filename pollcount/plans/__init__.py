@@ -1,4 +1,4 @@
-"""The election reports, one function per report, from DataFrames to a DataFrame."""
+"""The election results, one function per report, from DataFrames to a DataFrame."""
 
 from pathlib import Path
 

@@ -1,6 +1,6 @@
 """Data-quality audits of the voter roll, the ballots and the selections.
 
-These reports find the dirt an election table can carry - missing or
+These results find the dirt an election table can carry - missing or
 malformed voter info, unknown payloads, orphan and repeated selections,
 double votes, ballots cast outside the polling window - and the merges that
 repair it.  Joins that keep rows with a NULL key handle those rows apart,

@@ -1,17 +1,16 @@
 """Fuzzy matching of staged candidate names to registered candidates.
 
-Names are compared through a match key that forgives missing accents,
-case, spacing and word order: accents are stripped, letters upper-cased,
-and the words sorted.  Two keys are paired when deleting at most one letter
-from each makes them equal; that covers a typo of one letter inserted,
-dropped or changed, and two neighbouring letters swapped.
-
-Pairs are found without comparing every staged name with every registered
-name.  Each distinct key emits itself and every variant with one letter
-deleted; two keys pair exactly when they share such a variant, so an
-equi-join on variants finds every pair.  Keys are deduplicated
-before the join, so a name repeated a million times still emits one set
-of variants.
+Names are compared as bags of words without accents, case or spacing, so word
+order doesn't matter.  Two names pair when their words are the same but for one
+word, from either side of which at most one letter is deleted to make both equal;
+that covers one letter inserted, dropped or changed, and two neighbouring letters
+swapped, at the start of a word as elsewhere.
+
+Pairs are found without comparing every staged name with every registered one.
+Each distinct name gives a number for its words and one for every way to delete a
+letter; names pair only if they share such a number, so an equi-join finds every
+pair.  The numbers are sums of word hashes, so a long name costs as many numbers as
+it has letters and no copies of its text.  The words of each pair are compared last.
 """
 
 from __future__ import annotations
@@ -26,17 +25,29 @@ UNACCENTED = "AAAAAEEEEIIIIOOOOOUUUUCNaaaaaeeeeiiiiooooouuuucn"
 
 def match_key(name: Column) -> Column:
     """Unaccented, upper-cased words of ``name`` in sorted order, one space apart."""
-    plain = F.upper(F.translate(name, ACCENTED, UNACCENTED))
+    plain = F.upper(F.translate(F.regexp_replace(name, r"\p{M}+", ""), ACCENTED, UNACCENTED))
     words = F.filter(F.split(F.trim(F.regexp_replace(plain, r"\s+", " ")), " "), lambda w: w != "")
     return F.array_join(F.array_sort(words), " ")
 
 
-def deletion_variants(key: Column) -> Column:
-    """``key`` itself and every string made by deleting one character of it."""
-    n = F.length(key)
-    dropped = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                          lambda i: F.concat(F.substring(key, 1, i - 1), F.substring(key, i + 1, 1 << 20)))
-    return F.array_distinct(F.concat(F.array(key), dropped))
+def _number(word: Column) -> Column:
+    """A word's share of a name's number; small enough for a thousand words to be added."""
+    return F.shiftrightunsigned(F.xxhash64(word), 12)
+
+
+def deletion_numbers(words: Column) -> Column:
+    """The number of a name's words, and that after deleting each single letter."""
+    total = F.aggregate(words, F.lit(0).cast("long"), lambda n, w: n + _number(w))
+    without = lambda w, i: F.concat(F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, F.length(w)))
+    one_less = F.flatten(F.transform(words, lambda w: F.transform(
+        F.sequence(F.lit(1), F.length(w)), lambda i: _number(without(w, i)) - _number(w))))
+    return F.array_distinct(F.concat(F.array(total), F.transform(one_less, lambda change: total + change)))
+
+
+def _unmatched(words: Column, others: Column) -> Column:
+    """Words that occur more often in ``words`` than in ``others``."""
+    count = lambda all_words, w: F.size(F.filter(all_words, lambda x: x == w))
+    return F.filter(F.array_distinct(words), lambda w: count(words, w) > count(others, w))
 
 
 def _keys(df: DataFrame, name_col: str, side: str) -> DataFrame:
@@ -48,21 +59,23 @@ def _keys(df: DataFrame, name_col: str, side: str) -> DataFrame:
 def fuzzy_candidate_match(conferir: DataFrame, inscrito: DataFrame) -> DataFrame:
     """Pair each distinct staged candidate name with the closest registered name.
 
-    One row per distinct staged name whose match key pairs with some
-    registered key: the registered name (the smallest raw spelling of the
-    closest key, by edit distance then key), the edit distance between the
-    keys (0 when they are equal), and how many registered rows carry that
-    key.
+    One row per distinct staged name that pairs with some registered name: the
+    registered name (the smallest raw spelling of the closest match, by edit
+    distance then key), the edit distance between the words that differ (0 when
+    none does), and how many registered rows carry that name.
     """
     staged = _keys(conferir, "nome_do_candidato", "staged").distinct()
     registered = _keys(inscrito, "nome", "registered")
     reg_keys = registered.groupBy("registered_key").agg(
         F.min("registered_name").alias("registered_name"), F.count(F.lit(1)).alias("registered_rows"))
-    staged_keys = staged.select("staged_key").distinct()
-    s_var = staged_keys.select("staged_key", F.explode(deletion_variants(F.col("staged_key"))).alias("v"))
-    r_var = reg_keys.select("registered_key", F.explode(deletion_variants(F.col("registered_key"))).alias("v"))
-    pairs = (s_var.join(r_var, "v").select("staged_key", "registered_key").distinct()
-             .withColumn("distance", F.levenshtein("staged_key", "registered_key")))
+    numbers = lambda keys, key: keys.select(key, F.explode(deletion_numbers(F.split(key, " "))).alias("v"))
+    pairs = numbers(staged.select("staged_key").distinct(), "staged_key").join(numbers(reg_keys, "registered_key"), "v")
+    mine, theirs = F.split("staged_key", " "), F.split("registered_key", " ")
+    pairs = (pairs.select("staged_key", "registered_key").distinct()
+             .withColumn("_mine", _unmatched(mine, theirs)).withColumn("_theirs", _unmatched(theirs, mine))
+             .where((F.size("_mine") <= 1) & (F.size("_theirs") <= 1))
+             .withColumn("distance", F.levenshtein(F.array_join("_mine", ""), F.array_join("_theirs", "")))
+             .where(F.col("distance") <= 2))
     best = (pairs.groupBy("staged_key")
             .agg(F.min_by("registered_key", F.struct("distance", "registered_key")).alias("registered_key"),
                  F.min("distance").alias("distance")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pollcount.functions.ballots import CHOICE_CLASSES, choice_class
 from pollcount.functions.numbers import rate_pct, share_pct, strict_pct
-from pollcount.functions.text import display_time
+from pollcount.functions.text import display_time, wall_clock
 from pollcount.functions.voters import region_of, segment_of
 from pollcount.operators.regions import (
     LISTED, counts_per_listed_region, listed_codes, per_listed_region, tag_listed,
@@ -174,10 +174,9 @@ def regional_results(uf: DataFrame, eleitor: DataFrame, voto: DataFrame, votoapu
              .withColumn("tnulo", F.sum("nulo").over(w))
              .withColumn("total_validos", F.col("tc1") + F.col("tc2"))
              .where(F.col("estado").isNotNull()))
-    report_time = F.lit(as_of) if as_of is not None else F.current_timestamp()
     # The report has a row per region and settings row; both are dimension tables.
     rows = (frame.crossJoin(election_period(parametro_eleicao).drop("id"))
-            .withColumn("dataatual", display_time(report_time))
+            .withColumn("dataatual", display_time(wall_clock(as_of)))
             .withColumn("percentage", share_pct(F.col("cast"), F.col("aptos"))))
     rows = rows.select(*rows.columns, *_share_columns())
     return rows.select(*REGIONAL_RESULTS_COLUMNS).orderBy("estado")

@@ -2,7 +2,7 @@
 
 ``inscricao`` holds slate registrations (with a JSON ``regional``) and
 ``inscrito`` the candidates of each registration (with a JSON list of
-document links: photo, identity document, CV).  These reports list the
+document links: photo, identity document, CV).  These results list the
 candidates, find gaps and orphans, and spot the same person entered more
 than once.  Names are compared through ``name_key`` (trimmed, single
 spaced, upper-cased; accents kept).

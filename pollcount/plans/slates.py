@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pollcount.operators.ranking import number_rows
 from pollcount.operators.scalars import attach_row
 
 GROUP = ["codigo", "nome_da_chapa"]
@@ -45,9 +46,9 @@ def _distinct_members(conferir: DataFrame) -> DataFrame:
 
 
 def _numbered(slates: DataFrame) -> DataFrame:
-    """Number slates 1..n within each contest, ordered by slate name."""
-    w = Window.partitionBy("codigo").orderBy(F.asc_nulls_first("nome_da_chapa"))
-    return slates.withColumn("numero", F.row_number().over(w).cast("long"))
+    """Number slates 1..n within each contest, ordered by slate name; only their keys are sorted."""
+    numbers = number_rows(slates.select(*GROUP), ["codigo"], ["nome_da_chapa"], "numero")
+    return _null_safe_join(slates, numbers, GROUP)
 
 
 def slate_import(conferir: DataFrame, photo: str) -> DataFrame:
@@ -99,19 +100,17 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.regexp_replace(c, r"\s", "") == "")
 
 
-def staged_rows_validation(conferir: DataFrame) -> DataFrame:
-    """Staged rows with at least one problem, each with its sorted problem names.
+def _judged(conferir: DataFrame) -> DataFrame:
+    """Each distinct staged row with its number of copies and its problems.
 
     ``repeated``: another row has the same five values; ``position_clash``:
     another row of the same slate and position names a different candidate.
-    Group statistics are aggregated first and joined back to the rows.
+    Copies are counted first, so a row repeated many times is judged once.
     """
-    copies = conferir.groupBy(*STAGED).agg(F.count(F.lit(1)).alias("_copies"))
-    clashes = (conferir.where(F.col("ordem").isNotNull())
-               .groupBy(*GROUP, "ordem")
-               .agg(F.count_distinct(F.struct("nome_do_candidato")).alias("_names")))
-    rows = _null_safe_join(conferir.select(*STAGED), copies, STAGED)
-    rows = _null_safe_join(rows, clashes, GROUP + ["ordem"])
+    distinct = conferir.groupBy(*STAGED).agg(F.count(F.lit(1)).alias("_copies"))
+    place = Window.partitionBy(*GROUP, "ordem")
+    other_name = F.struct("nome_do_candidato")
+    rows = distinct.withColumn("_clash", F.col("ordem").isNotNull() & (F.min(other_name).over(place) != F.max(other_name).over(place)))
     checks = [
         (F.col("codigo").isNull(), "no_contest"),
         (_blank(F.col("nome_da_chapa")), "no_slate"),
@@ -119,25 +118,32 @@ def staged_rows_validation(conferir: DataFrame) -> DataFrame:
         (_blank(F.col("nome_do_candidato")), "no_candidate"),
         (F.col("cargo").isNull(), "no_role"),
         (F.col("_copies") > 1, "repeated"),
-        (F.coalesce(F.col("_names"), F.lit(0)) > 1, "position_clash"),
+        (F.col("_clash"), "position_clash"),
     ]
     problems = F.array_sort(F.filter(F.array(*[F.when(c, F.lit(name)) for c, name in checks]),
                                      lambda p: p.isNotNull()))
-    return (rows.select(*STAGED, problems.alias("problems"))
-            .where(F.size("problems") > 0))
+    return rows.select(*STAGED, "_copies", problems.alias("problems"))
+
+
+def _each_copy(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies", "_copy")
+
+
+def staged_rows_validation(conferir: DataFrame) -> DataFrame:
+    """Staged rows with at least one problem, each with its sorted problem names."""
+    return _each_copy(_judged(conferir).where(F.size("problems") > 0))
 
 
 def staged_rows_accepted(conferir: DataFrame) -> DataFrame:
     """Staged rows without any problem, unchanged."""
-    flagged = staged_rows_validation(conferir).select(*STAGED).distinct()
-    cond = [conferir[c].eqNullSafe(flagged[c]) for c in STAGED]
-    return conferir.join(flagged, cond, "left_anti")
+    return _each_copy(_judged(conferir).where(F.size("problems") == 0)).select(*STAGED)
 
 
 def slate_table_load(chapa: DataFrame, conferir: DataFrame) -> DataFrame:
     """The slate table after merging the slates prepared from staged rows.
 
-    A prepared slate whose (contest, name) matches a slate exactly updates
+    A prepared slate whose (contest, name) matches a slate exactly, NULLs
+    included, updates
     its number and member list; the others are added with new ids above the
     largest existing id, numbered by contest and name so reruns give the
     same ids.  Member lists hold ``{nome, cargo}`` per staged row in
@@ -149,18 +155,18 @@ def slate_table_load(chapa: DataFrame, conferir: DataFrame) -> DataFrame:
     prepared = prepared.select(F.col("codigo").alias("p_diretorio"), F.col("nome_da_chapa").alias("p_nome"),
                                F.col("numero").cast("int").alias("p_numero"),
                                F.col("participantes").alias("p_participantes"))
-    match = (F.col("diretorio") == F.col("p_diretorio")) & (F.col("nome") == F.col("p_nome"))
-    updated = (chapa.join(prepared, match, "left")
+    match = F.col("diretorio").eqNullSafe(F.col("p_diretorio")) & F.col("nome").eqNullSafe(F.col("p_nome"))
+    staged = F.col("_staged").isNotNull()
+    updated = (chapa.join(prepared.withColumn("_staged", F.lit(True)), match, "left")
                .select("id", "nome", "diretorio",
-                       F.when(F.col("p_nome").isNotNull(), F.col("p_numero")).otherwise(F.col("numero"))
-                       .alias("numero"),
-                       F.when(F.col("p_nome").isNotNull(), F.col("p_participantes"))
-                       .otherwise(F.col("participantes")).alias("participantes")))
+                       F.when(staged, F.col("p_numero")).otherwise(F.col("numero")).alias("numero"),
+                       F.when(staged, F.col("p_participantes")).otherwise(F.col("participantes")).alias("participantes")))
     added = prepared.join(chapa, match, "left_anti")
     top_id = chapa.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    order = Window.partitionBy(F.lit(1)).orderBy(F.asc_nulls_first("p_diretorio"), F.asc_nulls_first("p_nome"))
-    new_rows = (attach_row(added, top_id)
-                .select((F.col("_top") + F.row_number().over(order)).cast("long").alias("id"),
+    keys = ["p_diretorio", "p_nome"]
+    places = number_rows(added.select(*keys), [], keys, "_place")
+    new_rows = (attach_row(_null_safe_join(added, places, keys), top_id)
+                .select((F.col("_top") + F.col("_place")).cast("long").alias("id"),
                         F.col("p_nome").alias("nome"), F.col("p_diretorio").alias("diretorio"),
                         F.col("p_numero").alias("numero"), F.col("p_participantes").alias("participantes")))
     return updated.unionByName(new_rows)

@@ -371,12 +371,10 @@ def regional_winner_map(uf: DataFrame, selections: DataFrame, votoapurado: DataF
     listed = tag_listed(votes, uf, F.col("region"))
     counts = (listed.groupBy(F.col("_listed_uf").alias("uf"), "diretorio", "idchapa")
               .agg(F.count("id").alias("votes")).where(F.col("votes") > 0))
-    winners = top_per_group(counts, ["uf", "diretorio"], "votes")
-    totals = counts.groupBy("uf", "diretorio").agg(F.sum("votes").alias("_all"))
-    return (winners.join(totals, ["uf", "diretorio"])
-            .select("uf", "diretorio", "idchapa", "votes",
-                    (F.col("votes").cast("double") / F.col("_all").cast("double") * F.lit(100.0))
-                    .alias("share")))
+    winner = F.max_by(F.struct("idchapa", "votes"), F.struct("votes", -F.col("idchapa"))).alias("_top")
+    return (counts.groupBy("uf", "diretorio").agg(winner, F.sum("votes").alias("_all"))
+            .select("uf", "diretorio", "_top.idchapa", "_top.votes",
+                    (F.col("_top.votes").cast("double") / F.col("_all").cast("double") * F.lit(100.0)).alias("share")))
 
 
 def contest_participation(selections: DataFrame, votoapurado: DataFrame, chapa: DataFrame) -> DataFrame:
@@ -395,8 +393,10 @@ def contest_participation(selections: DataFrame, votoapurado: DataFrame, chapa:
                          F.sum(F.when(F.col("numero") == 99, F.col("n")).otherwise(F.lit(0))).alias("void")))
     contests = chapa.select("diretorio").distinct()
     n_ballots = votoapurado.agg(F.count(F.lit(1)).alias("_ballots"))
-    out = (contests.join(with_ballots, "diretorio", "left")
-           .join(placeholders, "diretorio", "left"))
+    out = contests
+    for counted in (with_ballots, placeholders):  # a NULL contest is a contest too
+        counted = counted.withColumnRenamed("diretorio", "_contest")
+        out = out.join(counted, F.col("diretorio").eqNullSafe(F.col("_contest")), "left").drop("_contest")
     out = attach_row(out, n_ballots)
     with_b = F.coalesce("ballots_with", F.lit(0)).cast("long")
     return out.select("diretorio", with_b.alias("ballots_with"),

@@ -3,7 +3,7 @@
 Cast ballots are counted per listed region and clock hour (or minute) of
 ``datavoto``, wall clock as stored.  The number of distinct hours and
 minutes grows with the length of the election, not with the number of
-ballots, so the per-period frames these reports rank and compare are small;
+ballots, so the per-period frames these results rank and compare are small;
 every scan of ``voto`` ends in a partial aggregation.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollcount.functions.numbers import rate_pct, share_pct
+from pollcount.functions.text import clock_hour, clock_minute, wall_clock
 from pollcount.functions.voters import code_of, region_of
 from pollcount.operators.ranking import competition_rank
 from pollcount.operators.regions import LISTED, counts_per_listed_region, per_listed_region, tag_listed
@@ -22,7 +23,7 @@ from pollcount.operators.scalars import attach_row
 
 
 def _hour(ts: Column) -> Column:
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return clock_hour(ts)
 
 
 def _timed_listed(uf: DataFrame, voto: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def turnout_forecast(uf: DataFrame, eleitor: DataFrame, voto: DataFrame, paramet
     the forecast so that it can be judged (``error_pct``).
     """
     window = _polling_window(parametro_eleicao)
-    cut = (F.lit(cutoff).cast("timestamp_ntz") if cutoff is not None else
+    cut = (wall_clock(cutoff) if cutoff is not None else
            F.timestamp_seconds(((seconds("_open") + seconds("_close")) / 2).cast("long")).cast("timestamp_ntz"))
     bounds = (window.select("_open", "_close", cut.alias("_cutoff"))
               .withColumn("_last_day", F.date_sub(F.to_date("_cutoff"), 1)))
@@ -129,8 +130,7 @@ def turnout_forecast(uf: DataFrame, eleitor: DataFrame, voto: DataFrame, paramet
     days = timed.where(seen).groupBy().agg(
         F.count_if((day == F.col("_last_day")) & same_part_of_day).alias("_yesterday"),
         F.count_if(day == F.to_date("_cutoff")).alias("_today"))
-    decline = days.select(F.when(F.col("_yesterday") > 0,
-                                 F.least(F.col("_today") / F.col("_yesterday"), F.lit(2.0)))
+    decline = days.select(F.when(F.col("_yesterday") > 0, F.col("_today") / F.col("_yesterday"))
                           .otherwise(F.lit(1.0)).alias("_g"))
     first_slot = F.date_trunc("hour", F.col("_cutoff").cast("timestamp")) + F.expr("INTERVAL 1 HOUR")
     close = F.col("_close").cast("timestamp")
@@ -159,24 +159,26 @@ def turnout_forecast(uf: DataFrame, eleitor: DataFrame, voto: DataFrame, paramet
         rate_pct(F.abs(forecast - final_n), final_n).alias("error_pct"))
 
 
-def voting_burst_anomalies(uf: DataFrame, voto: DataFrame, threshold: float = 6.0,
-                           min_cast: int = 10) -> DataFrame:
-    """Regions and minutes whose casting rate departs sharply from the daily profile.
+def voting_burst_anomalies(uf: DataFrame, voto: DataFrame, threshold: float = 8.0) -> DataFrame:
+    """Regions and minutes whose casting rate departs sharply from the usual one.
 
-    The profile is each region's mean ballots per minute at the same clock
-    hour over the election's days.  A minute is flagged when its count
-    exceeds the profile by more than ``threshold`` Poisson standard
-    deviations and it holds at least ``min_cast`` ballots - a sign of bulk
-    or scripted voting.
+    The usual rate of a minute is the median of the region's minutes in the
+    same clock hour of the same day, minutes without ballots included; a busy
+    first day is thus compared with itself.  The spread comes from the data:
+    the median distance from that rate over the region's hour, and at least
+    what counts of that size vary by chance.  A minute is flagged when it is
+    more than ``threshold`` such spreads above the usual rate, however few or
+    many ballots the region has.
     """
-    per_minute = (_timed_listed(uf, voto)
-                  .groupBy("uf", F.date_trunc("minute", F.col("datavoto")).cast("timestamp_ntz").alias("minute"))
-                  .agg(F.count(F.lit(1)).alias("cast")))
-    per_minute = per_minute.withColumn("_hour_of_day", F.hour("minute"))
-    days = per_minute.agg(F.countDistinct(F.to_date("minute")).alias("_days"))
-    profile = (attach_row(per_minute.groupBy("uf", "_hour_of_day").agg(F.sum("cast").alias("_hour_total")), days)
-               .select("uf", "_hour_of_day", (F.col("_hour_total") / (F.col("_days") * 60.0)).alias("expected")))
-    scored = (per_minute.join(profile, ["uf", "_hour_of_day"])
-              .withColumn("z_score", (F.col("cast") - F.col("expected")) / F.sqrt("expected")))
-    return (scored.where((F.col("z_score") > threshold) & (F.col("cast") >= min_cast))
-            .select("uf", "minute", "cast", "expected", "z_score"))
+    minute = clock_minute(F.col("datavoto")).alias("minute")
+    per_minute = _timed_listed(uf, voto).groupBy("uf", minute).agg(F.count(F.lit(1)).alias("cast"))
+    hours = (per_minute.groupBy("uf", clock_hour(F.col("minute")).alias("_hour"))
+             .agg(F.collect_list(F.struct("minute", "cast")).alias("_minutes")))  # 60 at most
+    counts = F.array_sort(F.concat(F.transform("_minutes", lambda m: m["cast"]), F.array_repeat(F.lit(0).cast("long"), 60 - F.size("_minutes"))))
+    middle = lambda values: (F.get(values, F.lit(29)) + F.get(values, F.lit(30))) / 2.0
+    usual = hours.withColumn("expected", middle(counts)).withColumn(
+        "_spread", F.greatest(1.4826 * middle(F.array_sort(F.transform(counts, lambda c: F.abs(c - F.col("expected"))))),
+                              F.sqrt(F.col("expected") + 1)))
+    scored = (usual.select("uf", F.explode("_minutes").alias("m"), "expected", "_spread")
+              .select("uf", "m.minute", "m.cast", "expected", ((F.col("m.cast") - F.col("expected")) / F.col("_spread")).alias("z_score")))
+    return scored.where(F.col("z_score") > threshold)

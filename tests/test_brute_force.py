@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against brute-force Python versions
+"""Results without reference SQL, checked against brute-force Python versions
 or against the error bounds their estimates promise."""
 
 from __future__ import annotations

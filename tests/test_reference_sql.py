@@ -1,6 +1,6 @@
 """Each deterministic report equals its reference SQL run by DuckDB.
 
-The reports run on Spark over the test tables at two scales and over the
+The results run on Spark over the test tables at two scales and over the
 odd tables (nulls, repeated rows and keys); the SQL runs on DuckDB over the
 same Parquet files.
 """
