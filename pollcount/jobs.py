@@ -20,7 +20,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollcount.plans import integrity, regional, registrations, slates, tally, timeline
+from pollcount.plans import counting, integrity, regional, registrations, slates, tally, timeline
 from pollcount.sources import ElectionTables, fresh_dir, write_new_files, save_new_table
 from pollcount.sources.layout import CatalogTables
 from pollcount.streaming.live import (
@@ -346,6 +346,17 @@ def fuzzy_candidate_match(spark, data_dir):
 
 # Staged slates
 
+def _save_prepared(spark, prepared: DataFrame, database: str | None) -> DataFrame:
+    """Save prepared slates as the new table ``conferir_tratada``; without a database, in one made for this run."""
+    if database is None:
+        location = fresh_dir(spark, "slate-import")
+        database = "pollcount_" + location.rsplit("-", 1)[-1]
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    name = f"{database}.conferir_tratada"
+    save_new_table(prepared, name)
+    return spark.table(name)
+
+
 def slate_import(spark, data_dir, photo: str = DEFAULT_PHOTO, database: str | None = None):
     """Save the prepared slates as the new table ``conferir_tratada`` and read it back.
 
@@ -353,13 +364,31 @@ def slate_import(spark, data_dir, photo: str = DEFAULT_PHOTO, database: str | No
     Without a database, a new one is created for this run in the shared
     working folder.
     """
-    if database is None:
-        location = fresh_dir(spark, "slate-import")
-        database = "pollcount_" + location.rsplit("-", 1)[-1]
-        spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
-    name = f"{database}.conferir_tratada"
-    save_new_table(slates.slate_import(_t(spark, data_dir).conferir, photo), name)
-    return spark.table(name)
+    return _save_prepared(spark, slates.slate_import(_t(spark, data_dir).conferir, photo), database)
+
+
+def slate_import_ordered(spark, data_dir, photo: str = DEFAULT_PHOTO, database: str | None = None):
+    """As ``slate_import``, with the slates numbered as in the earlier slate table."""
+    t = _t(spark, data_dir)
+    return _save_prepared(spark, slates.slate_import_ordered(t.conferir, t.chapa_anterior, photo), database)
+
+
+def slate_import_diff(spark, data_dir):
+    t = _t(spark, data_dir)
+    return slates.slate_import_diff(t.conferir, t.chapa_anterior)
+
+
+def counting_progress(spark, data_dir):
+    t = _t(spark, data_dir)
+    return counting.counting_progress(t.uf, t.voto, t.apuracao)
+
+
+def recount_comparison(spark, data_dir, target: str | None = None):
+    """Write every differing pair of ballot and slate to ``target`` (a new folder) and return the counts."""
+    t = _t(spark, data_dir)
+    compared = counting.compared_pairs(t.votoapuradoporchapa, t.recontagem, t.votoapurado, t.chapa)
+    write_new_files(counting.differing_pairs(compared), target or fresh_dir(spark, "recount-differences"))
+    return counting.recount_comparison(compared)
 
 
 def staged_slate_checks(spark, data_dir):

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pollcount.functions.members import members_array
 from pollcount.operators.ranking import number_rows
 from pollcount.operators.scalars import attach_row
 
@@ -51,6 +52,18 @@ def _numbered(slates: DataFrame) -> DataFrame:
     return _null_safe_join(slates, numbers, GROUP)
 
 
+def _with_photo(conferir: DataFrame, photo: str) -> DataFrame:
+    """One row per exact (contest, slate name) with its members as a JSON array."""
+    member = F.struct(F.col("ordem").alias("index"), F.col("nome_do_candidato").alias("nome"),
+                      F.col("cargo"), F.lit(photo).alias("foto"))
+    return _distinct_members(conferir).groupBy(*GROUP).agg(_member_array(member).alias("participantes"))
+
+
+def _prepared(numbered: DataFrame) -> DataFrame:
+    return numbered.select(F.col("codigo").alias("diretorio"), "nome_da_chapa", "participantes",
+                           F.col("numero").alias("ordem"), "numero")
+
+
 def slate_import(conferir: DataFrame, photo: str) -> DataFrame:
     """Prepared slates: one row per exact (contest, slate name).
 
@@ -60,12 +73,56 @@ def slate_import(conferir: DataFrame, photo: str) -> DataFrame:
     null.  ``ordem`` and ``numero`` number the slates 1..n within each
     contest, by slate name.
     """
-    member = F.struct(F.col("ordem").alias("index"), F.col("nome_do_candidato").alias("nome"),
-                      F.col("cargo"), F.lit(photo).alias("foto"))
-    slates = _distinct_members(conferir).groupBy(*GROUP).agg(_member_array(member).alias("participantes"))
-    numbered = _numbered(slates)
-    return numbered.select(F.col("codigo").alias("diretorio"), "nome_da_chapa", "participantes",
-                           F.col("numero").alias("ordem"), "numero")
+    return _prepared(_numbered(_with_photo(conferir, photo)))
+
+
+def slate_import_ordered(conferir: DataFrame, order: DataFrame, photo: str) -> DataFrame:
+    """Prepared slates as in ``slate_import``, numbered so that they match the ballot.
+
+    ``order`` has ``diretorio``, ``nome`` and ``numero``.  Slates to which it
+    gives a number come first, by the lowest one given, then the others; ties
+    go by slate name, NULL last.  Names match exactly, NULLs included, and
+    slates that are not staged are ignored.
+    """
+    given = (order.where(F.col("numero").isNotNull()).groupBy(F.col("diretorio").alias("codigo"), F.col("nome").alias("nome_da_chapa"))
+             .agg(F.min("numero").alias("_given")))
+    keys = _null_safe_join(conferir.select(*GROUP).distinct(), given, GROUP)
+    keys = keys.select(*GROUP, F.col("_given").isNull().alias("_late"), "_given", F.col("nome_da_chapa").isNull().alias("_unnamed"))
+    numbers = number_rows(keys, ["codigo"], ["_late", "_given", "_unnamed", "nome_da_chapa"], "numero").select(*GROUP, "numero")
+    return _prepared(_null_safe_join(_with_photo(conferir, photo), numbers, GROUP))
+
+
+def slate_import_diff(conferir: DataFrame, current: DataFrame) -> DataFrame:
+    """Members that loading the staged slates would add, drop or move.
+
+    ``current`` is the slate table.  A staged slate and the slates with the same
+    contest and name are compared member by member, by exact name; a name given
+    more than once counts at its first place.  A position is one more than the
+    other names placed before it.  ``new_slate`` tells that the slate table has
+    no slate of that name.
+    """
+    old_slates = current.select(F.col("diretorio").alias("codigo"), F.col("nome").alias("nome_da_chapa"), "participantes")
+    staged = (conferir.where(F.col("nome_do_candidato").isNotNull())
+              .groupBy(*GROUP, F.col("nome_do_candidato").alias("nome")).agg(F.min("ordem").alias("_place")))
+    listed = (old_slates.select(*GROUP, F.posexplode(members_array(F.col("participantes"))).alias("_at", "_member"))
+              .where(F.col("_member.nome").isNotNull())
+              .groupBy(*GROUP, F.col("_member.nome").alias("nome")).agg(F.min("_at").alias("_place")))
+
+    def position(members: DataFrame, name: str) -> DataFrame:
+        before = F.rank().over(Window.partitionBy(*GROUP).orderBy(F.asc_nulls_last("_place"))).cast("int")
+        return members.select(*GROUP, "nome", before.alias(name))
+
+    both = (position(listed, "old_position").unionByName(position(staged, "new_position"), allowMissingColumns=True)
+            .groupBy(*GROUP, "nome").agg(F.max("old_position").alias("old_position"), F.max("new_position").alias("new_position")))
+    slates = (conferir.select(*GROUP, F.lit(1).alias("_staged"), F.lit(0).alias("_listed"))
+              .union(old_slates.select(*GROUP, F.lit(0), F.lit(1)))
+              .groupBy(*GROUP).agg(F.max("_staged").alias("_staged"), F.max("_listed").alias("_listed")))
+    change = (F.when(F.col("old_position").isNull(), "added").when(F.col("new_position").isNull(), "dropped")
+              .when(F.col("old_position") != F.col("new_position"), "moved"))
+    return (_null_safe_join(both, slates, GROUP).withColumn("change", change)
+            .where((F.col("_staged") == 1) & F.col("change").isNotNull())
+            .select(F.col("codigo").alias("diretorio"), "nome_da_chapa", "nome", "change", "old_position", "new_position",
+                    (F.col("_listed") == 0).alias("new_slate")))
 
 
 def staged_slate_checks(conferir: DataFrame) -> DataFrame:

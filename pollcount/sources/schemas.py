@@ -77,6 +77,18 @@ CONFERIR = T.StructType([
     T.StructField("cargo", T.StringType()),
 ])
 
+APURACAO = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("idcedula", T.LongType()),
+    T.StructField("dataapuracao", T.TimestampNTZType()),
+])
+
+RECONTAGEM = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("idchapa", T.LongType()),
+    T.StructField("idvoto", T.LongType()),
+])
+
 # Table name -> declared schema, for every input table of the election.
 TABLES = {
     "uf": UF,
@@ -89,4 +101,7 @@ TABLES = {
     "inscricao": INSCRICAO,
     "inscrito": INSCRITO,
     "conferir": CONFERIR,
+    "apuracao": APURACAO,
+    "recontagem": RECONTAGEM,
+    "chapa_anterior": CHAPA,
 }

@@ -15,11 +15,14 @@ with the RocksDB state store provider.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pollcount.functions.ballots import choice_class
+from pollcount.functions.text import wall_clock
 from pollcount.functions.voters import region_of
 from pollcount.operators.regions import LISTED, tag_listed
 from pollcount.operators.scalars import attach_row
@@ -90,37 +93,43 @@ def live_slate_tally_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     return changes.latest(spark, ["idchapa"]).join(slates, "idchapa", "left").select("idchapa", "diretorio", "votes")
 
 
+_WINDOW_TURNOUT = T.StructType([
+    T.StructField("uf", T.StringType()),
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("cast", T.LongType()),
+])
+
+
 def windowed_turnout_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            lateness: str = "1 hour", window: str = "15 minutes",
+                            lateness: str = "1 hour", window: str = "15 minutes", stray_days: int = 1,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Cast ballots per listed region in event-time windows of casting time.
 
-    A window is closed and written once the watermark (the latest casting
-    time seen minus ``lateness``) passes its end; ballots arriving later
-    than that are dropped.  Windows still open when the stream stops are
-    written by a later run.  Columns: ``uf, window_start, window_end, cast``.
+    Every batch writes the windows it changed, so the last windows of the
+    election are there without a later ballot to close them.  A window is
+    closed, and its state forgotten, once the latest casting time seen minus
+    ``lateness`` passes its end; ballots arriving later than that are dropped.
+    Times more than ``stray_days`` outside the polling window are clock faults:
+    they are left out, so that none of them closes windows for the others.
+    Columns: ``uf, window_start, window_end, cast``.
     """
     out_dir = out_dir or fresh_dir(spark, "windowed-turnout")
     uf = read_table(spark, data_dir, "uf")
-    ballots = (read_stream(spark, data_dir, "voto", max_files_per_trigger)
-               .where(F.col("datavoto").isNotNull())
-               .withColumn("event_time", F.col("datavoto").cast("timestamp"))
-               .withWatermark("event_time", lateness))
+    polls = read_table(spark, data_dir, "parametro_eleicao").agg(F.min("datainicioeleicao").alias("a"), F.max("datafimeleicao").alias("b")).first()
+    margin = dt.timedelta(days=stray_days)
+    ballots = read_stream(spark, data_dir, "voto", max_files_per_trigger).where(F.col("datavoto").isNotNull())
+    if polls.a is not None and polls.b is not None:
+        ballots = ballots.where(F.col("datavoto").between(wall_clock(polls.a - margin), wall_clock(polls.b + margin)))
+    ballots = ballots.withColumn("event_time", F.col("datavoto").cast("timestamp")).withWatermark("event_time", lateness)
     tagged = tag_listed(ballots, uf, region_of(F.col("infoeleitor")))
     counts = (tagged.groupBy(F.col(LISTED).alias("uf"), F.window("event_time", window).alias("w"))
               .agg(F.count(F.lit(1)).alias("cast"))
               .select("uf", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                       F.col("w.end").cast("timestamp_ntz").alias("window_end"), "cast"))
-    target = f"{out_dir}/windows"
-    query = (counts.writeStream.outputMode("append").format("parquet")
-             .option("checkpointLocation", f"{out_dir}/_checkpoints/windowed-turnout")
-             .trigger(availableNow=True).start(target))
-    run_until_caught_up(query)
-    schema = T.StructType([T.StructField("uf", T.StringType()),
-                           T.StructField("window_start", T.TimestampNTZType()),
-                           T.StructField("window_end", T.TimestampNTZType()),
-                           T.StructField("cast", T.LongType())])
-    return spark.read.schema(schema).parquet(target)
+    changes = BatchFolders(f"{out_dir}/windows", _WINDOW_TURNOUT)
+    run_until_caught_up(_start(counts, out_dir, "windowed-turnout", changes.write, mode="update"))
+    return changes.latest(spark, ["uf", "window_start", "window_end"])
 
 
 def _windows(parametro_eleicao: DataFrame) -> DataFrame:

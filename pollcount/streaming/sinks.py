@@ -10,6 +10,7 @@ harmless, and no output is ever deleted or overwritten.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from pyspark.errors import AnalysisException
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
-_COMMITS = T.StructType([T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())])
+_COMMITS = T.StructType([T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType()),
+                         T.StructField("committed_at", T.DoubleType())])
 
 
 class BatchFolders:
@@ -35,13 +37,13 @@ class BatchFolders:
         rows = df.select(*self.schema.fieldNames())
         rows.write.mode("errorifexists").parquet(f"{self.path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
         spark = df.sparkSession
-        (spark.createDataFrame([(batch_id, attempt)], _COMMITS)
+        (spark.createDataFrame([(batch_id, attempt, time.time())], _COMMITS)
          .coalesce(1).write.mode("append").parquet(f"{self.path}/_commits"))
 
     def _committed(self, spark: SparkSession) -> DataFrame:
         """``batch_id, attempt``: the first committed attempt of each batch."""
         log = spark.read.schema(_COMMITS).parquet(f"{self.path}/_commits")
-        return log.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+        return log.groupBy(BATCH).agg(F.min_by(ATTEMPT, F.struct("committed_at", ATTEMPT)).alias(ATTEMPT))
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Every committed row with its ``batch_id``; only batches below ``before`` if given."""
@@ -51,7 +53,10 @@ class BatchFolders:
             stored = spark.read.schema(schema).parquet(self.path)
             df = (stored.join(self._committed(spark), [BATCH, ATTEMPT], "left_semi")
                   .select(*self.schema.fieldNames(), BATCH))
-        except AnalysisException:
+        except AnalysisException as missing:
+            # Nothing is there before the first batch; later on, lost counts must not pass for zero.
+            if before or missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             df = spark.createDataFrame([], T.StructType(self.schema.fields + [T.StructField(BATCH, T.LongType())]))
         if before is not None:
             df = df.where(F.col(BATCH) < before)
