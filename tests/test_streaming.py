@@ -8,6 +8,7 @@ files, the second run (same checkpoint) the rest.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -16,7 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, normalise
+from conftest import data_dir, normalise, write_tables
 from pollcount import jobs
 
 PARTS = 4
@@ -127,22 +128,32 @@ def test_regional_results_incremental_equals_full_counts(spark, tmp_path):
     assert normalise(got.collect()) == normalise(expected.collect())
 
 
-def test_windowed_turnout_stream_never_overcounts(spark, tmp_path):
+def test_windowed_turnout_stream_has_every_timely_ballot(spark, tmp_path):
+    """With a lateness bound above any delay, all windows are there and exact, the last ones included."""
     got = run_twice(tmp_path,
-                    lambda d, o: jobs.windowed_turnout_stream(spark, d, o, max_files_per_trigger=1),
+                    lambda d, o: jobs.windowed_turnout_stream(spark, d, o, lateness="30 days", max_files_per_trigger=1),
                     ["voto"])
     full = data_dir("sf0.01")
+    uf = spark.read.parquet(f"{full}/uf.parquet").select("uf")
     exact = {(r.uf, r.ws): r.n for r in spark.read.parquet(f"{full}/voto.parquet")
              .where("datavoto is not null")
              .groupBy(F.split_part("infoeleitor", F.lit(","), F.lit(2)).alias("uf"),
                       F.window(F.col("datavoto").cast("timestamp"), "15 minutes").start
                       .cast("timestamp_ntz").alias("ws"))
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = got.collect()
-    assert rows
-    for r in rows:
-        assert r.cast <= exact[(r.uf, r.window_start)]
-    assert sum(r.cast for r in rows) >= 0.5 * sum(exact.values()) / 2
+             .agg(F.count(F.lit(1)).alias("n")).join(uf, "uf").collect()}
+    assert {(r.uf, r.window_start): r.cast for r in got.collect()} == exact
+
+
+def test_stray_clock_costs_only_its_own_ballot(spark, tmp_path):
+    day = dt.datetime(2026, 10, 5, 8)
+    polls = [(1, "x", day, day + dt.timedelta(days=2))]
+    votes = [[(1, "1,QA,ATIVO", day + dt.timedelta(days=900)), (2, "2,QA,ATIVO", day)], [(3, "3,QA,ATIVO", day), (4, "4,QA,ATIVO", day + dt.timedelta(hours=9))]]
+    folder = write_tables(spark, tmp_path / "in", uf=[("QA", "Q")], parametro_eleicao=polls, voto=votes[0])
+    run = lambda: jobs.windowed_turnout_stream(spark, folder, str(tmp_path / "out"))
+    run()
+    later = spark.createDataFrame(votes[1], spark.read.parquet(f"{folder}/voto.parquet").schema)
+    later.coalesce(1).write.mode("append").parquet(f"{folder}/voto.parquet")
+    assert sorted(r.cast for r in run().collect()) == [1, 2]
 
 
 def test_batch_folders_keep_one_committed_attempt_per_batch(spark, tmp_path):
