@@ -23,5 +23,7 @@ def add_columns(df: DataFrame, schema: str, compute: Callable[[pa.RecordBatch],
         for batch in batches:
             arrays = [batch.column(f.name) for f in kept] + list(compute(batch))
             yield pa.RecordBatch.from_arrays(arrays, [f.name for f in kept] + new.names)
+            del arrays, batch
+            pa.default_memory_pool().release_unused()  # workers live on and share an executor's memory
 
     return df.mapInArrow(run, T.StructType(kept + new.fields))

@@ -71,13 +71,20 @@ def tokens_of(block: Block) -> Tokens:
 
 
 def _features(before: list[np.ndarray], rows: int, pairs: bool) -> list[np.ndarray]:
-    """Rows of a weight table: single words, and pairs of neighbours or with a gap."""
+    """Rows of a weight table: the last words one by one, and pairs of neighbours or with a gap."""
     one, two, three = before
-    fold = lambda x, salt: (mix(x + np.uint64(salt)) % np.uint64(rows)).astype(np.int64)
-    out = [fold(one, 1), fold(two, 2), fold(three, 3)]
+    fold = lambda x, salt: (mix(x + np.uint64(salt)) % np.uint64(rows)).astype(np.int16)
+    out = [fold(one, 1), fold(two, 2)]
     return out + [fold(one * np.uint64(3) + two, 4), fold(one * np.uint64(5) + three, 5)] if pairs else out
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct small integers in order, and the place of each value among them."""
+    used = np.zeros(int(values.max()) + 1, bool)
+    used[values] = True
+    return np.flatnonzero(used), (np.cumsum(used) - 1)[values]
+
+
 @dataclass
 class Softmax:
     """Weights (feature row, outcome) with a fixed offset per outcome, and how far they have moved."""
@@ -86,23 +93,38 @@ class Softmax:
     offset: np.ndarray
     moved: np.ndarray = field(default=None)
 
-    def log_chances(self, features: list[np.ndarray], part: slice = slice(None)) -> np.ndarray:
-        scores = self.offset[part] + sum(self.weights[f, part] for f in features)
+    def _scores(self, features: list[np.ndarray], part: slice) -> np.ndarray:
+        scores = self.weights[features[0], part]
+        for f in features[1:]:
+            scores += self.weights[f, part]
+        scores += self.offset[part]
         scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        return scores
+
+    def log_chances(self, features: list[np.ndarray], outcome: np.ndarray, part: slice = slice(None)) -> np.ndarray:
+        """Of each row's outcome."""
+        scores = self._scores(features, part)
+        own = scores[np.arange(len(outcome)), outcome]
+        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
     def learn(self, features: list[np.ndarray], outcome: np.ndarray, part: slice = slice(None)) -> None:
         """One step along the gradient, smaller where weights have moved far already."""
-        error = np.exp(self.log_chances(features, part))
+        error = self._scores(features, part)
+        np.exp(error, out=error)
+        error /= error.sum(axis=1, keepdims=True)
         error[np.arange(len(outcome)), outcome] -= 1
         if self.moved is None:
             self.moved = np.full(self.weights.shape, 1.0, np.float32)
+        width = error.shape[1]
+        places = np.arange(width)
         for f in features:
-            order = np.argsort(f, kind="stable")
-            rows, first = np.unique(f[order], return_index=True)
-            gradient = np.add.reduceat(error[order], first, axis=0)
-            self.moved[rows, part] += gradient ** 2
-            self.weights[rows, part] -= RATE * gradient / np.sqrt(self.moved[rows, part])
+            rows, of = _numbered(f)
+            # One sum per feature row and outcome, over all tokens with the feature.
+            gradient = np.bincount((of[:, None] * width + places).ravel(), error.ravel(), len(rows) * width).reshape(-1, width).astype(np.float32)
+            moved = self.moved[rows, part] + gradient ** 2
+            self.moved[rows, part] = moved
+            gradient /= np.sqrt(moved, out=moved)
+            self.weights[rows, part] -= np.float32(RATE) * gradient
 
 
 class Vocabulary:
@@ -165,11 +187,11 @@ class Model:
         before, out = tokens.before(), np.zeros(len(tokens.hashes))
         for i in range(0, len(out), BATCH):
             context, classes, outcome = [b[i:i + BATCH] for b in before], tokens.classes[i:i + BATCH], outcomes[i:i + BATCH]
-            chance = self.classes.log_chances(_features(context, CLASS_ROWS, True))[np.arange(len(classes)), classes]
+            chance = self.classes.log_chances(_features(context, CLASS_ROWS, True), classes)
             features = _features(context, WORD_ROWS, False)
             for own, part in self._by_class(classes):
                 if part.stop - part.start > 1:
-                    chance[own] += self.words.log_chances([f[own] for f in features], part)[np.arange(len(own)), outcome[own]]
+                    chance[own] += self.words.log_chances([f[own] for f in features], outcome[own], part)
             out[i:i + BATCH] = chance / np.log(10)
         return out
 

@@ -65,6 +65,12 @@ def _one_edit(a: Column, b: Column) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= 1) & (same(a, b) + same(F.reverse(a), F.reverse(b)) >= longer - 1)
 
 
+def _on_several_lines(keys: DataFrame, key: str) -> DataFrame:
+    """Keys that different lines share, each once."""
+    lines = keys.groupBy(key).agg(F.min("line").alias("a"), F.max("line").alias("b"))
+    return stored(lines.where("a != b").select(key), f"shared-{key}")
+
+
 def repeated_lines(docs: DataFrame, min_words: int = 5, near_words: int = 10) -> DataFrame:
     """Lines to drop: doc_id, text_hash, line_no of every line with an earlier equal or near-equal one.
 
@@ -79,8 +85,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, near_words: int = 10) ->
         F.min(F.struct("doc_id", "text_hash", "line_no")).alias("first"), F.count("*").alias("copies"), F.any_value("halves").alias("halves")), "unique-lines")
 
     halves = unique.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("half")
-    partners = stored(halves.join(shared, "half", "left_semi").select("line").distinct(), "lines-sharing-a-half")
+    shared = _on_several_lines(halves, "half")
+    partners = stored(halves.where(may_be_in("half", shared)).join(shared, "half", "left_semi").select("line").distinct(), "lines-sharing-a-half")
     firsts = stored(unique.join(partners, "line", "left_semi").select("line", "first"), "first-lines")
     holders = docs.withColumn("text_hash", F.xxhash64("text")).where(may_be_in("text_hash", firsts.select("first.text_hash"))).drop("text_hash")
     whole, variants = _variants(F.col("words"))
@@ -89,10 +95,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, near_words: int = 10) ->
         .where(F.struct("doc_id", "text_hash", "line_no").eqNullSafe(F.col("first")))
         .dropDuplicates(["line"]).select("line", "first", "words", whole.alias("_whole")), "near-line-candidates")
 
-    keys = candidates.select("line", "first", F.explode(variants).alias("key"))
-    met = keys.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b").select("key")
-    earliest = keys.join(met, "key", "left_semi").groupBy("key").agg(F.min(F.struct("first", "line")).alias("earliest"))
-    pairs = (keys.join(earliest, "key").select("line", F.col("earliest.line").alias("other")).where("line != other").distinct())
+    keys = candidates.select("line", F.explode(variants).alias("key"))
+    met = _on_several_lines(keys, "key")
+    live = stored(keys.where(may_be_in("key", met)).join(met, "key", "left_semi"), "near-line-keys")
+    earliest = live.join(firsts, "line").groupBy("key").agg(F.min(F.struct("first", "line")).alias("earliest"))
+    pairs = live.join(earliest, "key").select("line", F.col("earliest.line").alias("other")).where("line != other").distinct()
     words = candidates.select("line", "words")
     near = (pairs.join(words, "line").join(words.select(F.col("line").alias("other"), F.col("words").alias("other_words")), "other")
             .where(_one_edit(F.col("words"), F.col("other_words"))).select("line").distinct().withColumn("near", F.lit(True)))

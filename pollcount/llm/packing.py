@@ -114,6 +114,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, window: int = 64 *
                     pa.array(own), pa.array(starts), pa.array(n.astype(np.int64)),
                     pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer((bounds * data.itemsize).astype(np.int32)), pa.py_buffer(data)]),
                 ], ["doc_id", "part", "queue", "start_in_part", "doc_tokens", "ids"])
+            pa.default_memory_pool().release_unused()
 
     tokenised = stored(
         docs.select(F.col("doc_id").cast("long"), "text", "source")
@@ -135,7 +136,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, window: int = 64 *
 
     def cut(batches):
         mixture = Mixture(totals[used], weights[used], window, length)
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):  # ids take twice the room from here on
             out = [[] for _ in range(7)]
             for doc, queue, start, n, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "queue", "start", "doc_tokens", "ids"))):
                 ids = np.append(np.frombuffer(ids, width), width(0)).astype("<u4")

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from pollcount.llm.words import SAME, SPACE, Block, blocks, words
 
 #: A worker forgets its stretches beyond this many, to bound its memory.
-KNOWN = 3_000_000
+KNOWN = 1_500_000
 
 #: Stretches that are tokenised as one text.
 TOGETHER = 1000

@@ -1,6 +1,6 @@
 """Words of whole Arrow text columns as numpy arrays, without a Python string per word.
 
-A column is cut into blocks of whole texts of about a megabyte, so memory stays
+A column is cut into blocks of whole texts of about half a megabyte, so memory stays
 bounded by that or by the longest text.  Each word gets a 64-bit hash of its
 (optionally lower-cased) bytes and its place in the block's bytes.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 #: Bytes that part words: white space, or everything in ASCII but letters and digits.
 SPACE = np.zeros(256, bool)
