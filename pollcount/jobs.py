@@ -21,7 +21,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from pollcount.plans import counting, integrity, regional, registrations, slates, tally, timeline
-from pollcount.sources import ElectionTables, fresh_dir, write_new_files, save_new_table
+from pollcount.sources import ElectionTables, fresh_dir, save_new_table, save_version, write_new_files
 from pollcount.sources.layout import CatalogTables
 from pollcount.streaming.live import (
     counted_ballot_ingest_stream,
@@ -236,10 +236,9 @@ def repeated_selection_rows(spark, data_dir):
 
 
 def selections_dedup(spark, data_dir, target: str | None = None):
-    """Write the deduplicated selections to ``target`` (a new folder) and read them back."""
-    target = target or fresh_dir(spark, "selections-dedup")
-    write_new_files(integrity.selections_dedup(_t(spark, data_dir).votoapuradoporchapa), target)
-    return spark.read.parquet(target)
+    """Write the deduplicated selections as the new version of the table at ``target`` and read them back."""
+    rows = integrity.selections_dedup(_t(spark, data_dir).votoapuradoporchapa)
+    return save_version(rows, target or fresh_dir(spark, "selections-dedup"))
 
 
 def overvoted_ballots(spark, data_dir):
@@ -267,11 +266,9 @@ def voted_flag_reconciliation(spark, data_dir):
 
 
 def voter_flag_merge(spark, data_dir, target: str | None = None):
-    """Write the merged voter roll to ``target`` (a new folder) and read it back."""
+    """Write the merged voter roll as the new version of the table at ``target`` and read it back."""
     t = _t(spark, data_dir)
-    target = target or fresh_dir(spark, "voter-roll")
-    write_new_files(integrity.voter_flag_merge(t.eleitor, t.voto), target)
-    return spark.read.schema(t.eleitor.schema).parquet(target)
+    return save_version(integrity.voter_flag_merge(t.eleitor, t.voto), target or fresh_dir(spark, "voter-roll"))
 
 
 def segment_turnout(spark, data_dir):

@@ -86,3 +86,16 @@ def test_bursts_do_not_depend_on_the_size_of_the_election(spark, tmp_path, times
     votes = [(i, "1,QA,ATIVO", t) for i, t in enumerate(steady)] + [(-i, "1,QB,ATIVO", t) for i, t in enumerate(burst, 1)]
     rows = jobs.voting_burst_anomalies(spark, write_tables(spark, tmp_path, uf=[("QA", "Q"), ("QB", "Q")], voto=votes)).collect()
     assert [(r.uf, r.minute, r["cast"]) for r in rows] == [("QB", day + dt.timedelta(minutes=5), 11)]
+
+
+def test_a_rerun_replaces_the_earlier_version(spark, tmp_path):
+    target = str(tmp_path / "table")
+    one = write_tables(spark, tmp_path / "a", votoapuradoporchapa=[(1, 1, 7), (1, 1, 7)], eleitor=[(1, "1,QA,ATIVO", False, None)])
+    two = write_tables(spark, tmp_path / "b", votoapuradoporchapa=[(2, 1, 7)], eleitor=[(1, "1,QB,ATIVO", False, None), (2, None, False, None)])
+    jobs.selections_dedup(spark, one, target=target)
+    assert [r.id for r in jobs.selections_dedup(spark, two, target=target).collect()] == [2]
+    exported = str(tmp_path / "regions")
+    jobs.voter_roll_partitioned_export(spark, one, target=exported)
+    assert {tuple(r) for r in jobs.voter_roll_partitioned_export(spark, two, target=exported).collect()} == {("QB", 1), (None, 1)}
+    with pytest.raises(FileExistsError):  # a folder with other files stays as it is
+        jobs.selections_dedup(spark, two, target=one)
