@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pollcount.operators.lineage import cut_lineage
 
 
+#: Edges that one task reads.
+TASK_EDGES = 1_000_000
+
+
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Replace node - neighbour by neighbour - smallest neighbour of the node (itself included)."""
     smallest = edges.groupBy("node").agg(F.min("other").alias("smallest")).select("node", F.least("node", "smallest").alias("smallest"))
@@ -36,12 +40,16 @@ def components_of_pairs(pairs: DataFrame) -> DataFrame:
     first, second = pairs.columns[:2]
     pairs = pairs.select(F.col(first).cast("long").alias("node"), F.col(second).cast("long").alias("other")).dropna()
     alone = pairs.where("node = other").select("node")
-    edges, state = cut_lineage(_directed(pairs)), None
+    edges = cut_lineage(_directed(pairs))
+    state = (edges.count(),)
     while True:
+        tasks = -(-max(1, state[0]) // TASK_EDGES)  # few edges need few tasks, and leave few shuffle files
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select("other", "node"))
         smallest = both.groupBy("node").agg(F.min("other").alias("smallest")).select("node", F.least("node", "smallest").alias("smallest"))
         larger = both.where("other > node").join(smallest, "node").select(F.col("other").alias("node"), F.col("smallest").alias("other"))
-        edges = cut_lineage(_directed(_to_smallest(_directed(larger))))
+        towards = _directed(larger.coalesce(tasks)).coalesce(tasks)
+        edges = cut_lineage(_directed(_to_smallest(towards).coalesce(tasks)).coalesce(tasks))
         new = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if new == state:
             break
