@@ -5,8 +5,10 @@ node picks a few minwise functions, and documents go on to the child that their
 shingle names; similar documents stay together with high probability, others part.
 Documents in small nodes are compared exhaustively, larger nodes branch again.  Comparing
 starts with the minwise shingles: documents without a possible partner in another group
-leave before full sets are fetched, and the others' sets decide.  Independent trees repeat this until a link is missed with negligible
-probability.
+leave before full sets are fetched, and the others' sets decide.
+
+Minwise functions may fail to part a large node.  So nodes branch ``LEVELS`` times at most;
+one that is still large then has all its members compared, two blocks to a task.
 
 Groups of copies never part, so work is spared where it can find nothing new: equal
 sets are one node member, and a node whose members all belong to one group already is
@@ -37,9 +39,18 @@ MINWISE = 32
 #: Trees that start first, to join most groups cheaply, and all trees.
 FIRST_TREES, TREES = 2, 10
 
+#: Times that a node branches at most.
+LEVELS = 2
+
 #: Shingles of one block of documents that are compared exhaustively.
 BLOCK_SHINGLES = 400_000
 
+#: Shingles that a document counts for at least, as sketches take time too.
+LEAST_SHINGLES = 128
+
+#: Size of the blocks that are compared in pairs, in blocks of the other kind; larger ones are copied less often.
+PAIRED = 4
+
 #: Standard deviations by which a similar pair's share of equal minwise shingles may fall short.
 MARGIN = 4.5
 
@@ -116,11 +127,33 @@ def _branch(members: DataFrame, percent: int) -> DataFrame:
     pick = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(MINWISE))
     again = F.pmod(F.xxhash64("node", F.lit("again")), F.lit(10_000)) < int(1e6 / percent - 1e4)
     children = F.array_compact(F.array(_child(F.col("node"), pick("first")), F.when(again, _child(F.col("node"), pick("second")))))
-    return members.select(F.explode(F.array_distinct(children)).alias("node"), "id", "n_shingles")
+    return members.select(F.explode(F.array_distinct(children)).alias("node"), "id", "n_shingles", (F.col("level") + 1).alias("level"))
 
 
 def _roots(sets: DataFrame, trees: range) -> DataFrame:
-    return sets.select(F.explode(F.array(*[_child(F.lit(-1 - t), F.lit(t % MINWISE)) for t in trees])).alias("node"), "id", "n_shingles")
+    return sets.select(F.explode(F.array(*[_child(F.lit(-1 - t), F.lit(t % MINWISE)) for t in trees])).alias("node"), "id", "n_shingles", F.lit(0).alias("level"))
+
+
+def _mixed(known: DataFrame) -> DataFrame:
+    """Nodes with members of several components: n, blocks, the heaviest component (main), and blocks of it and of the others for pairs."""
+    weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES)))
+    in_blocks = lambda weight, size: F.ceil(weight / size)
+    return (known.groupBy("node", "component").agg(F.count("*").alias("n"), weight.alias("weight"))
+            .groupBy("node").agg(F.count("*").alias("components"), F.sum("n").alias("n"), F.sum("weight").alias("weight"),
+                                 F.max(F.struct("weight", "component")).alias("most"))
+            .where("components > 1")
+            .select("node", "n", in_blocks(F.col("weight"), BLOCK_SHINGLES).alias("blocks"), F.col("most.component").alias("main"),
+                    in_blocks(F.col("most.weight"), PAIRED * BLOCK_SHINGLES).alias("main_blocks"),
+                    in_blocks(F.col("weight") - F.col("most.weight"), PAIRED * BLOCK_SHINGLES).alias("other_blocks")))
+
+
+def _in_pairs() -> Column:
+    """Tasks of a member of a large node: any two members meet in one, unless both are of the main component."""
+    main, others, every = F.col("component") == F.col("main"), F.col("other_blocks"), F.col("other_blocks") + F.col("main_blocks")
+    place = F.xxhash64("id", "node")
+    own = F.when(main, others + F.pmod(place, F.col("main_blocks"))).otherwise(F.pmod(place, others))
+    partners = F.filter(F.sequence(F.lit(0), F.when(main, others).otherwise(every) - 1), lambda b: b != own)
+    return F.transform(partners, lambda b: F.least(b, own) * every + F.greatest(b, own))
 
 
 def links(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -222,17 +255,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     depth = 0
     while waiting or large is not None:
         starts = ([waiting.pop(0)] if waiting else []) + ([_branch(large.join(sets.select("id", "minwise"), "id"), percent)] if large is not None else [])
-        nodes = reduce(DataFrame.union, [s.select("node", "id", "n_shingles") for s in starts])
+        nodes = reduce(DataFrame.union, [s.select("node", "id", "n_shingles", "level") for s in starts])
         known = nodes.join(component, "id", "left") if component is not None else nodes.withColumn("component", F.lit(None).cast("long"))
         known = stored(known.withColumn("component", F.coalesce("component", "id")), "nodes")
-        mixed = (known.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("n_shingles").alias("weight"))
-                 .where("low != high").select("node", "n", F.ceil(F.col("weight") / BLOCK_SHINGLES).alias("blocks")))
-        members = stored(known.join(mixed, "node"), "mixed-nodes")
-        sizes = members.agg(F.count("*").alias("n"), F.max("blocks").alias("blocks")).first()
+        members = stored(known.join(_mixed(known), "node"), "mixed-nodes")
+        branches = (F.col("blocks") > 1) & (F.col("level") < LEVELS)
+        sizes = members.agg(F.count("*").alias("n"), F.count_if(branches).alias("branching")).first()
         if sizes.n:
             own = F.pmod(F.xxhash64("id", F.lit(depth)), F.col("blocks"))
             in_all = F.pmod(F.xxhash64("id", "node"), F.col("n")) < SHARED
-            dealt = members.withColumn("part", F.explode(F.when(in_all, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))))
+            some = F.when(in_all, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+            dealt = members.withColumn("part", F.explode(F.when(branches | (F.col("blocks") == 1), some).otherwise(_in_pairs())))
             dealt = dealt.select(F.xxhash64("node", "part").alias("block"), "id", "component").join(sets.select("id", "minwise"), "id")
             hopeful = stored(_promising(dealt, percent), "promising-members")
             new = hopeful.select("id").distinct()
@@ -240,7 +273,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             full = new if full is None else full.union(new)
             found.append(stored(_compare(hopeful.join(full, "id"), percent), "links"))
             component = stored(components_of_pairs(reduce(DataFrame.union, found)).withColumnRenamed("node", "id"), "components")
-        large = members.where("blocks > 1").select("node", "id", "n_shingles") if (sizes.blocks or 0) > 1 else None
+        large = members.where(branches).select("node", "id", "n_shingles", "level") if sizes.branching else None
         depth += 1
 
     by_set = sets.select("a", "b", "id")

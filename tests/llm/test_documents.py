@@ -46,6 +46,18 @@ def test_near_duplicate_groups(spark, monkeypatch, block):
     assert [r.kept for r in rows] == [i == g for i, g in enumerate(groups)]
 
 
+def test_near_duplicates_that_sketches_do_not_part(spark, monkeypatch):
+    """Pages of one template: many have equal sketches, yet only some pages are similar enough."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1_000)
+    monkeypatch.setattr(near_duplicates, "_FACTORS", near_duplicates._FACTORS[:1].repeat(near_duplicates.MINWISE))
+    rng = random.Random(11)
+    template = made_up.text(rng, 160, 999)
+    texts = [template + " " + made_up.text(rng, 36, 999) for _ in range(120)]
+    texts += [made_up.edited(rng, t, 1) for t in texts[:40]]
+    _, groups = groups_by_brute_force(texts)
+    assert [r.component_id for r in sorted(near_duplicates.near_duplicates(made_up.documents(spark, texts)).collect())] == groups
+
+
 def test_near_duplicates_of_odd_tables(spark):
     none = made_up.documents(spark, ["x"]).limit(0)
     assert near_duplicates.near_duplicates(none).collect() == []
