@@ -7,8 +7,10 @@ Documents in small nodes are compared exhaustively, larger nodes branch again.
 starts with the minwise shingles: documents without a possible partner in another group
 leave before full sets are fetched, and the others' sets decide.
 
-Minwise functions may fail to part a large node.  So nodes branch ``LEVELS`` times at most;
-one that is still large then has all its members compared, two blocks to a task.
+Each level parts some similar documents too, and minwise functions may fail to part a large
+node at all.  So nodes branch ``LEVELS`` times at most; one that is still large then has
+all its members compared, two blocks to a task.  That bounds the chance that a tree misses
+a link, whatever the size of the node, and there are as many trees as ``MISSED`` asks for.
 
 Groups of copies never part, so work is spared where it can find nothing new: equal
 sets are one node member, and a node whose members all belong to one group already is
@@ -20,6 +22,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import count
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +40,11 @@ SHINGLE = 5
 #: Minwise functions kept per document.
 MINWISE = 32
 
-#: Trees that start first, to join most groups cheaply, and all trees.
-FIRST_TREES, TREES = 2, 10
+#: Trees that start first, to join most groups cheaply.
+FIRST_TREES = 2
 
-#: Times that a node branches at most.
-LEVELS = 2
+#: Times that a node branches at most, and the chance at which a link at the threshold may be missed.
+LEVELS, MISSED = 2, 1e-3
 
 #: Shingles of one block of documents that are compared exhaustively.
 BLOCK_SHINGLES = 400_000
@@ -122,6 +126,17 @@ def _child(node: Column, position: Column) -> Column:
     return F.xxhash64(node, position, F.substring("minwise", (position * 4 + 1).cast("int"), F.lit(4)))
 
 
+def missed(percent: int, trees: int) -> float:
+    """Chance that no tree compares two documents that share ``percent`` of their shingles, if all their nodes are large."""
+    share, chance = percent / 100, 0.0
+    for equal in range(MINWISE + 1):  # minwise shingles that the two have in common
+        p, met = equal / MINWISE, 1.0
+        for _ in range(LEVELS):
+            met = 1 - (1 - p * met) * (1 - (1 / share - 1) * p * met)
+        chance += comb(MINWISE, equal) * share ** equal * (1 - share) ** (MINWISE - equal) * (1 - p * met) ** trees
+    return chance
+
+
 def _branch(members: DataFrame, percent: int) -> DataFrame:
     """Children (node, id) of nodes: each picks one minwise function, and with a chance of 100 / percent - 1 another."""
     pick = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(MINWISE))
@@ -243,8 +258,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = stored(sketched.where("n_shingles > 0 and doc_id is not null").groupBy("a", "b")
                   .agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n_shingles"), F.any_value("minwise").alias("minwise")), "distinct-sets")
 
-    met = _roots(sets, range(TREES)).groupBy("node").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("node")
-    roots = stored(_roots(sets, range(TREES)).join(met, "node", "left_semi"), "root-nodes")
+    trees = next(n for n in count(FIRST_TREES + 1) if missed(percent, n) <= MISSED)
+    met = _roots(sets, range(trees)).groupBy("node").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("node")
+    roots = stored(_roots(sets, range(trees)).join(met, "node", "left_semi"), "root-nodes")
 
     first = _roots(sets, range(FIRST_TREES)).select("node").distinct()
     waiting = [roots.join(first, "node", "left_semi"), roots.join(first, "node", "left_anti")]

@@ -58,6 +58,23 @@ def test_near_duplicates_that_sketches_do_not_part(spark, monkeypatch):
     assert [r.component_id for r in sorted(near_duplicates.near_duplicates(made_up.documents(spark, texts)).collect())] == groups
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_links_in_large_nodes(spark, monkeypatch, percent):
+    """Pairs just above the threshold among many pages of one source are found, though all nodes are large."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2_000)
+    rng = random.Random(12)
+    template = made_up.text(rng, 120, 999)
+    texts = []
+    for _ in range(150):
+        page = template + " " + made_up.text(rng, 80, 999)
+        words = page.split(" ")
+        n = len(words) - 4
+        words[-int(n * (1 - percent / 100) / (1 + percent / 100)):] = made_up.text(rng, int(n * (1 - percent / 100) / (1 + percent / 100)), 999).split(" ")
+        texts += [page, " ".join(words)]
+    rows = sorted(near_duplicates.near_duplicates(made_up.documents(spark, texts), percent).collect())
+    assert [r.component_id for r in rows] == [i - i % 2 for i in range(len(texts))]
+
+
 def test_near_duplicates_of_odd_tables(spark):
     none = made_up.documents(spark, ["x"]).limit(0)
     assert near_duplicates.near_duplicates(none).collect() == []
