@@ -31,8 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
+    """One document of each group of near duplicates, which share at least 80 % of their shingles."""
+    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"), percent=80)
     return without(docs, stored(groups.where("not kept").select("doc_id"), "near-duplicates"))
 
 

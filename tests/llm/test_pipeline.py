@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 
 import corpus_pipeline
+import made_up
 
 
 def test_stages(spark):
@@ -17,3 +19,11 @@ def test_stages(spark):
         docs = kept
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, data)
     assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_near_copies_from_80_percent_go(spark):
+    rng = random.Random(13)
+    text = made_up.text(rng, 104, 999)
+    copy = " ".join(text.split(" ")[:94] + made_up.text(rng, 10, 999).split(" "))  # 90 of 110 shingles in common
+    docs = made_up.documents(spark, [text, copy, made_up.text(rng, 104, 999)])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
