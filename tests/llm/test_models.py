@@ -73,6 +73,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(docs.limit(0), toxicity.learn_toxicity(docs.limit(0), labels)).count() == 0
 
 
+@pytest.mark.parametrize("pairs", [True, False])
+def test_features_of_each_word_before(pairs):
+    """Each of the three words before a token has a weight of its own, whatever the other two are."""
+    context = np.arange(1, 4, dtype=np.uint64)
+    for own in range(3):
+        others = [context + np.uint64(10 * (i + 1)) for i in range(3)]
+        others[own] = context
+        same = [f.tolist() for f in language_model._features([context] * 3, 1 << 9, pairs)]
+        assert any(f.tolist() in same for f in language_model._features(others, 1 << 9, pairs))
+
+
 @pytest.mark.parametrize("held", [1 << 18, 50])  # with few held counts, most come from the joined table
 def test_language_scores(spark, monkeypatch, held):
     monkeypatch.setattr(language_model, "HELD_COUNTS", held)
