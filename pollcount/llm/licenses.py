@@ -1,10 +1,11 @@
 """License notices in texts: fixed phrases, and an exact set-similarity join with templates.
 
-A line of text matches a template if it holds at least a share ``threshold`` of the
-template's distinct words.  Words are ordered by how many documents have them, the rarest
-first.  A matching line must share one of a template's few rarest words (prefix filter),
+A text matches a template if one of its lines, or as many words in a row as the template
+has, holds at least a share ``threshold`` of the template's distinct words; so line breaks
+inside a notice don't matter.  Words are ordered by how many documents have them, the rarest
+first.  A matching text must share one of a template's few rarest words (prefix filter),
 have enough words of the templates at all (length filter) and enough of them from that
-word on (positional filter); only lines that pass all three are compared in full.
+word on (positional filter); only in texts that pass all three are places compared.
 """
 
 from __future__ import annotations
@@ -67,14 +68,14 @@ def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataF
 
 
 def match_templates(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) that match a template: doc_id, text_hash, label, containment.
+    """Texts of ``docs`` (doc_id, text) that match a template: doc_id, text_hash, label, containment at the best place.
 
     text_hash is xxhash64 of the text; it tells rows with the same doc_id apart.  Null and
     empty texts match nothing.
     """
     spark = docs.sparkSession
     table = (spark.createDataFrame(list(templates), "label string, text string")
-             .select("label", F.array_distinct(F.split(plain(F.col("text")), " ")).alias("words")))
+             .select("label", n_words(plain(F.col("text"))).cast("int").alias("length"), F.array_distinct(F.split(plain(F.col("text")), " ")).alias("words")))
     known = table.select(F.explode("words").alias("word")).distinct()
     vocabulary = known.agg(F.array_sort(F.collect_set("word"))).scalar()
     frequency = (docs.select(F.explode(F.array_intersect(vocabulary, F.split(plain(F.col("text")), " "))).alias("word"))
@@ -89,17 +90,24 @@ def match_templates(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMP
     least = table.agg(F.min("needed")).first()[0]
     prefixes = table.agg(F.array_distinct(F.flatten(F.collect_list("prefix")))).first()[0]
 
-    common = F.col("common")
-    lines = (docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line"))
-             .select("doc_id", "text_hash", F.array_intersect(order, F.split(plain(F.col("line")), " ")).alias("common"))
+    common, words = F.col("common"), F.split(plain(F.col("text")), " ")
+    held = lambda place: F.size(F.array_intersect("words", place))
+    in_lines = F.transform(F.split("text", "\n"), lambda line: held(F.split(plain(line), " ")))
+    starts = F.filter(F.transform("_words", lambda w, i: F.when(F.array_contains("words", w), i + 1)), lambda i: i.isNotNull())
+    in_a_row = F.transform(starts, lambda i: held(F.slice("_words", i, F.col("length"))))
+
+    texts = (docs.where("text is not null").select("doc_id", "text", F.array_intersect(order, words).alias("common"))
              .where(F.size(common) >= least))
-    return (lines.select("*", F.posexplode(common).alias("at", "word")).where(F.col("word").isin(prefixes))
-            .join(table.select("*", F.explode("prefix").alias("word")), "word")
+    places = F.filter(F.transform(common, lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda p: p["word"].isin(prefixes))
+    return (texts.select("*", F.inline(places))
+            .join(F.broadcast(table.select("*", F.explode("prefix").alias("word"))), "word")  # a few rows; whole texts stay where they are
             .where((F.size(common) - F.col("at") >= F.col("needed"))
-                   & (F.col("word") == F.try_element_at(F.array_intersect("prefix", common), F.lit(1))))  # each pair once
-            .withColumn("shared", F.size(F.array_intersect("words", common)))
+                   & (F.col("word") == F.try_element_at(F.array_intersect("prefix", common), F.lit(1)))  # each pair once
+                   & (held(common) >= F.col("needed")))
+            .withColumn("_words", words)
+            .withColumn("shared", F.array_max(F.concat(in_lines, in_a_row)))
             .where(F.col("shared") >= F.col("needed"))
-            .select("doc_id", "text_hash", "label", (F.col("shared") / F.size("words")).alias("containment")))
+            .select("doc_id", F.xxhash64("text").alias("text_hash"), "label", (F.col("shared") / F.size("words")).alias("containment")))
 
 
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
