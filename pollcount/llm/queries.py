@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollcount.llm import contamination, language_model, licenses, lines, near_duplicates, packing, pages, quality, secrets, toxicity
+from pollcount.llm import collocations, contamination, exact_dedup, language_model, licenses, lines, near_duplicates, packing, pages, quality, resampling, secrets, toxicity
 from pollcount.llm.storage import stored
+from pollcount.sources.sinks import fresh_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +99,23 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document, learned without the held-out seventh."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_texts(table(spark, data_dir, "documents").select("doc_id", "text"), held_out)
+
+
+def resampling_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document towards the benchmark's words, and the rank of the tenth that is drawn."""
+    drawn = resampling.draw_like(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group of equal texts, by way of a new index."""
+    place = fresh_dir(spark, "text-index")
+    database = "texts_" + place.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{place}'")
+    found = exact_dedup.match_index(table(spark, data_dir, "documents"), f"{database}.digests")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tightest phrases of two and three words in every language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))

@@ -24,3 +24,15 @@ def without(df: DataFrame, keys: DataFrame) -> DataFrame:
     column = keys.columns[0]
     maybe = may_be_in(column, keys)
     return df.where(~maybe).unionByName(df.where(maybe).join(keys, column, "left_anti"))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``, which has one row per ``key`` and in ``size`` how many rows hold it.
+
+    Fewer than a thousand keys can hold more than a thousandth of all rows.  These groups
+    go to every task, so their rows stay where they are; all others are joined by a shuffle.
+    """
+    limit = (groups.agg(F.sum(size)).first()[0] or 0) // 1000
+    hot = groups.where(F.col(size) > limit)
+    rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(groups.where(F.col(size) <= limit), key)
+    return rows.join(F.broadcast(hot), key).unionByName(rest)
