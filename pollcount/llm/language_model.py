@@ -2,10 +2,11 @@
 
 The chance of a word is that of its class given the words before it, times that of the
 word within its class.  Both are softmaxes over sums of weights; the features are the
-previous words, pairs of them and pairs with a gap, hashed into tables of fixed size.  A
+previous words, pairs of them and pairs with a gap, hashed into the rows of tables.  A
 word's class comes from how it ends, so words never seen before have one too.  The most
 frequent words have weights of their own; all others share one outcome per class, within
-which their counts in the corpus decide.
+which their counts in the corpus decide.  Classes, words with own weights and rows grow
+with the vocabulary.
 
 Training follows the gradient in every partition on its own texts and averages the
 weights, in two rounds that together read every training text once.  Counts cover the
@@ -24,15 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollcount.llm.storage import stored
-from pollcount.llm.words import Block, blocks, mix, words
+from pollcount.llm.words import LOWER, Block, blocks, mix, words
 
-CLASSES = 32
+#: Classes of a vocabulary of up to 1.3 million words; 16 times the words have twice the classes.
+LEAST_CLASSES = 32
 
-#: Words with weights of their own, and words whose counts every task holds.
-OWN_WEIGHTS, HELD_COUNTS = 1023, 1 << 18
+#: Words whose counts every task holds.
+HELD_COUNTS = 1 << 18
 
-#: Rows of the hashed weight tables for classes and for words within a class.
-CLASS_ROWS, WORD_ROWS = 1 << 13, 1 << 9
+#: How a word ends: its last two bytes.
+ENDINGS = 1 << 16
 
 #: Tokens that one update looks at, and the size of the first updates.
 BATCH, RATE = 1 << 14, 0.2
@@ -46,7 +48,7 @@ class Tokens:
     """Words of a block's texts, each text followed by END; text i has bounds[i]:bounds[i + 1]."""
 
     hashes: np.ndarray
-    classes: np.ndarray
+    endings: np.ndarray
     bounds: np.ndarray
 
     def before(self) -> list[np.ndarray]:
@@ -63,11 +65,11 @@ class Tokens:
 
 def tokens_of(block: Block) -> Tokens:
     w = words(block)
-    last = block.data[w.ends - 1].astype(np.uint64)
-    before = np.where(w.ends - w.starts > 1, block.data[w.ends - 2], 0).astype(np.uint64)
-    classes = (mix((before | np.uint64(32)) << np.uint64(8) | last) % np.uint64(CLASSES)).astype(np.int64)
+    data = LOWER[block.data]
+    before = np.where(w.ends - w.starts > 1, data[w.ends - 2], 0)
+    endings = (before.astype(np.int64) | 32) << 8 | data[w.ends - 1]
     ends = w.bounds[1:]
-    return Tokens(np.insert(w.hashes, ends, END), np.insert(classes, ends, 0), w.bounds + np.arange(len(w.bounds)))
+    return Tokens(np.insert(w.hashes, ends, END), np.insert(endings, ends, 0), w.bounds + np.arange(len(w.bounds)))
 
 
 def _features(before: list[np.ndarray], rows: int, pairs: bool) -> list[np.ndarray]:
@@ -130,15 +132,21 @@ class Softmax:
 class Vocabulary:
     """Counts of the frequent words, and what is left for the others of each class."""
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, classes: np.ndarray, totals: np.ndarray, kinds: np.ndarray):
-        """Words in falling order of count; tokens and distinct words of each class in all."""
-        own = min(OWN_WEIGHTS, len(hashes))
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, endings: np.ndarray, totals: np.ndarray, kinds: np.ndarray):
+        """Words in falling order of count; tokens and distinct words of each ending in all."""
+        self.classes = max(LEAST_CLASSES, 1 << int(np.log2(max(1, kinds.sum())) / 4 + 0.9))
+        self.own_weights, self.class_rows, self.word_rows = self.classes ** 2 - 1, 8 * self.classes ** 2, 16 * self.classes
+        self.class_of = (mix(np.arange(ENDINGS, dtype=np.uint64)) % np.uint64(self.classes)).astype(np.int64)
+        self.class_of[0] = 0  # the end of a text
+        classes = self.class_of[endings]
+        totals, kinds = (np.bincount(self.class_of, x, self.classes) for x in (totals, kinds))
+        own = min(self.own_weights, len(hashes))
         slot = np.full(len(hashes), -1)
-        sizes = np.bincount(classes[:own], minlength=CLASSES) + 1  # the last outcome of a class stands for all its other words
+        sizes = np.bincount(classes[:own], minlength=self.classes) + 1  # the last outcome of a class stands for all its other words
         self.first = np.concatenate(([0], np.cumsum(sizes)))
         by_class = np.argsort(classes[:own], kind="stable")
         slot[by_class] = np.arange(own) - np.searchsorted(classes[:own][by_class], classes[:own][by_class])
-        rest = totals - np.bincount(classes[:own], counts[:own], CLASSES)
+        rest = totals - np.bincount(classes[:own], counts[:own], self.classes)
         self.rest = np.log10(rest + (kinds - sizes + 1) + 1)
         self.class_offset = np.log(totals + 1).astype(np.float32)
         self.word_offset = np.zeros(self.first[-1], np.float32)
@@ -163,32 +171,33 @@ class Model:
 
     def __init__(self, vocabulary: Vocabulary, weights: list[np.ndarray] | None = None):
         self.vocabulary = vocabulary
-        weights = weights or [np.zeros((CLASS_ROWS, CLASSES), np.float32), np.zeros((WORD_ROWS, vocabulary.first[-1]), np.float32)]
+        weights = weights or [np.zeros((vocabulary.class_rows, vocabulary.classes), np.float32), np.zeros((vocabulary.word_rows, vocabulary.first[-1]), np.float32)]
         self.classes, self.words = Softmax(weights[0], vocabulary.class_offset), Softmax(weights[1], vocabulary.word_offset)
 
     def _by_class(self, classes: np.ndarray):
         order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        bounds = np.searchsorted(classes[order], np.arange(self.vocabulary.classes + 1))
         for c in np.flatnonzero(np.diff(bounds)):
             yield order[bounds[c]:bounds[c + 1]], slice(self.vocabulary.first[c], self.vocabulary.first[c + 1])
 
     def learn(self, tokens: Tokens) -> None:
         before = tokens.before()
-        outcomes = self.vocabulary.look_up(tokens.hashes, tokens.classes)[1]
+        every = self.vocabulary.class_of[tokens.endings]
+        outcomes = self.vocabulary.look_up(tokens.hashes, every)[1]
         for i in range(0, len(tokens.hashes), BATCH):
-            context, classes, outcome = [b[i:i + BATCH] for b in before], tokens.classes[i:i + BATCH], outcomes[i:i + BATCH]
-            self.classes.learn(_features(context, CLASS_ROWS, True), classes)
-            features = _features(context, WORD_ROWS, False)
+            context, classes, outcome = [b[i:i + BATCH] for b in before], every[i:i + BATCH], outcomes[i:i + BATCH]
+            self.classes.learn(_features(context, self.vocabulary.class_rows, True), classes)
+            features = _features(context, self.vocabulary.word_rows, False)
             for own, part in self._by_class(classes):
                 self.words.learn([f[own] for f in features], outcome[own], part)
 
-    def log10_chances(self, tokens: Tokens, outcomes: np.ndarray) -> np.ndarray:
+    def log10_chances(self, tokens: Tokens, every: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """Of each token's class and its outcome within the class."""
         before, out = tokens.before(), np.zeros(len(tokens.hashes))
         for i in range(0, len(out), BATCH):
-            context, classes, outcome = [b[i:i + BATCH] for b in before], tokens.classes[i:i + BATCH], outcomes[i:i + BATCH]
-            chance = self.classes.log_chances(_features(context, CLASS_ROWS, True), classes)
-            features = _features(context, WORD_ROWS, False)
+            context, classes, outcome = [b[i:i + BATCH] for b in before], every[i:i + BATCH], outcomes[i:i + BATCH]
+            chance = self.classes.log_chances(_features(context, self.vocabulary.class_rows, True), classes)
+            features = _features(context, self.vocabulary.word_rows, False)
             for own, part in self._by_class(classes):
                 if part.stop - part.start > 1:
                     chance[own] += self.words.log_chances([f[own] for f in features], outcome[own], part)
@@ -197,15 +206,15 @@ class Model:
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """word (hash), class, n for every distinct token of the texts, END included."""
+    """word (hash), ending, n for every distinct token of the texts, END included."""
     def run(batches):
         for batch in batches:
             for group in _joined(blocks(batch.column("text"))):
                 hashes, one, n = np.unique(np.concatenate([t.hashes for t in group]), return_index=True, return_counts=True)
-                classes = np.concatenate([t.classes for t in group])[one]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(classes.astype(np.int32)), pa.array(n)], ["word", "class", "n"])
+                endings = np.concatenate([t.endings for t in group])[one]
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(endings.astype(np.int32)), pa.array(n)], ["word", "ending", "n"])
 
-    return docs.select("text").mapInArrow(run, "word long, class int, n long").groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "word long, ending int, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
 def _joined(found, size: int = 16):
@@ -222,12 +231,11 @@ def _joined(found, size: int = 16):
 
 def vocabulary_of(counts: DataFrame) -> Vocabulary:
     top = counts.orderBy(F.desc("n"), "word").limit(HELD_COUNTS).toArrow()
-    by_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()
-    totals, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in by_class:  # at most CLASSES rows
-        totals[row["class"]], kinds[row["class"]] = row.n, row.kinds
-    word, n, classes = (top[c].combine_chunks().to_numpy(zero_copy_only=False) for c in ("word", "n", "class"))
-    return Vocabulary(word.view(np.uint64), n, classes.astype(np.int64), totals, kinds)
+    by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toArrow()  # at most ENDINGS rows
+    totals, kinds = np.zeros(ENDINGS), np.zeros(ENDINGS)
+    totals[by_ending["ending"].to_numpy()], kinds[by_ending["ending"].to_numpy()] = by_ending["n"].to_numpy(), by_ending["kinds"].to_numpy()
+    word, n, endings = (top[c].combine_chunks().to_numpy(zero_copy_only=False) for c in ("word", "n", "ending"))
+    return Vocabulary(word.view(np.uint64), n, endings.astype(np.int64), totals, kinds)
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> list[np.ndarray]:
@@ -288,10 +296,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             for block in blocks(batch.column("text")):
                 tokens = tokens_of(block)
-                held, outcomes = vocabulary.look_up(tokens.hashes, tokens.classes)
-                other = outcomes == vocabulary.first[tokens.classes + 1] - vocabulary.first[tokens.classes] - 1
-                chance = model.log10_chances(tokens, outcomes)
-                chance += np.where(other, np.log10(held + 1) - vocabulary.rest[tokens.classes], 0)
+                classes = vocabulary.class_of[tokens.endings]
+                held, outcomes = vocabulary.look_up(tokens.hashes, classes)
+                other = outcomes == vocabulary.first[classes + 1] - vocabulary.first[classes] - 1
+                chance = model.log10_chances(tokens, classes, outcomes)
+                chance += np.where(other, np.log10(held + 1) - vocabulary.rest[classes], 0)
                 total = lambda x: pa.array(np.diff(np.concatenate(([0], np.cumsum(x)))[tokens.bounds]))
                 rare = held == 0
                 yield pa.RecordBatch.from_arrays([

@@ -55,9 +55,9 @@ def find_phrases(docs: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataF
     words = F.col("_plain")
 
     def places_of(phrase: str, label: str) -> Column:
-        before = lambda span: F.trim(F.substring(words, F.lit(1), span["start"].cast("int")))
-        return F.transform(match_spans(words, f"(?<![^ ]){phrase}(?![^ ])"),
-                           lambda span: F.struct(n_words(before(span)).alias("word"), F.lit(label).alias("label")))
+        spaces = lambda part: F.length(part) - F.length(F.translate(part, " ", ""))  # as many as words begin after them
+        return F.transform(match_spans(words, f"(?<![^ ]){phrase}(?![^ ])", size=spaces),
+                           lambda span: F.struct(span["start"].alias("word"), F.lit(label).alias("label")))
 
     places = [places_of(phrase, label) for phrase, label in phrases.items()]
     any_phrase = words.rlike("|".join(phrases))

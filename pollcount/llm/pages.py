@@ -25,6 +25,22 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is never shown as text.
 UNSEEN = frozenset("head script style template noscript title textarea select option svg math object iframe canvas".split())
 
+#: What may stand in a head.  Anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("html head base link meta title noscript noframes style script template".split())
+
+#: Other end tags that may be left out: each element here ends the open ones in the second column, but none around those in the third.
+_ENDS = (
+    ("li", "li", "ul ol menu"),
+    ("dt dd", "dt dd", "dl"),
+    ("td th", "td th", "tr table"),
+    ("tr", "tr td th", "table"),
+    ("thead tbody tfoot", "thead tbody tfoot tr td th caption colgroup", "table"),
+    ("option optgroup", "option", "select datalist"),
+    ("""address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header
+        hgroup hr main menu nav ol p pre search section table ul""", "p", "td th caption button object"),
+)
+ENDS = {tag: (frozenset(ended.split()), frozenset(around.split())) for tags, ended, around in _ENDS for tag in tags.split()}
+
 #: What names of elements, classes, ids and roles say about the content.
 ROLES = {
     "main": "article main content post entry story body text articlebody",
@@ -54,17 +70,29 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self.linked, tuple(x for x in self.path if x[0] not in INLINE)))
         self.pieces, self.linked = [], 0
 
+    def _close(self, ended, around=frozenset()):
+        """End the outermost open element among ``ended`` inside the nearest one of ``around``."""
+        last = None
+        for i in range(len(self.path) - 1, -1, -1):
+            if self.path[i][0] in around:
+                break
+            if self.path[i][0] in ended:
+                last = i
+        if last is not None:
+            self.unseen -= sum(x[0] in UNSEEN for x in self.path[last:])
+            del self.path[last:]
+
     def handle_starttag(self, tag, attributes):
+        if self.unseen and tag not in IN_HEAD:
+            self._close(("head",))
         if tag in ("br", "hr"):
             self.pieces.append("\n")
+        if tag not in INLINE and (tag not in VOID or tag == "hr"):
+            self._border()
+        if tag in ENDS:
+            self._close(*ENDS[tag])
         if tag in VOID:
             return
-        if tag not in INLINE:
-            self._border()
-            if tag in ("p", "li", "tr", "td", "th", "dt", "dd") and self.path:  # an open one ends here
-                inner = next((i for i in range(len(self.path) - 1, -1, -1) if self.path[i][0] not in INLINE), None)
-                if inner is not None and self.path[inner][0] == tag:
-                    del self.path[inner:]
         names = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role", "itemprop"))
         self.path.append((tag, tuple(re.findall(r"[a-z]+", names.lower()))))
         self.unseen += tag in UNSEEN
@@ -84,6 +112,8 @@ class _Blocks(HTMLParser):
             del self.path[open_:]
 
     def handle_data(self, data):
+        if self.unseen and self.path[-1][0] == "head" and data.strip():
+            self._close(("head",))
         if not self.unseen:
             self.pieces.append(data)
             if any(x[0] == "a" for x in self.path):

@@ -113,6 +113,18 @@ def test_repeated_lines(spark):
     assert lines.dedup_lines(made_up.documents(spark, ["x"]).limit(0)).collect() == []
 
 
+def test_lines_of_the_same_few_words(spark):
+    """Orders of the same words, and a line of many words, are told apart by their places."""
+    rng = random.Random(21)
+    texts = ["a d a b c a x y z w v3", "a b c a d a x y z w v", "a b c a d a x y z w v2"]
+    for _ in range(300):
+        line = [rng.choice("abc") for _ in range(rng.randint(10, 13))]
+        texts += [" ".join(line)] * rng.randint(0, 1) + [" ".join(line[:5] + [rng.choice("abcd")] + line[5 + rng.randint(0, 1):])]
+    long = [str(i % 700) for i in range(3000)]
+    texts += [" ".join(long), " ".join(long[:1700] + ["x"] + long[1700:]), " ".join(long[:900] + long[901:2000] + long[2001:])]
+    assert [r.text for r in sorted(lines.dedup_lines(made_up.documents(spark, texts)).collect())] == lines_by_brute_force(texts)
+
+
 def test_text_counts(spark):
     rng = random.Random(3)
     texts = made_up.ODD + ["Ab# cd\nAb# cd\n\nab cd ef ab cd ef! <x>", *[made_up.text(rng, 200, 4) for _ in range(5)]]

@@ -87,7 +87,6 @@ def test_features_of_each_word_before(pairs):
 @pytest.mark.parametrize("held", [1 << 18, 50])  # with few held counts, most come from the joined table
 def test_language_scores(spark, monkeypatch, held):
     monkeypatch.setattr(language_model, "HELD_COUNTS", held)
-    monkeypatch.setattr(language_model, "OWN_WEIGHTS", min(held, 1023))
     rng = random.Random(10)
     follows = {s: rng.sample(made_up.SYLLABLES, 3) for s in made_up.SYLLABLES}  # each word has few successors
     texts = list(made_up.ODD)
@@ -113,6 +112,24 @@ def test_language_scores(spark, monkeypatch, held):
     assert language_model.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_language_scores_ignore_capitals(spark):
+    rng = random.Random(16)
+    texts = [made_up.text(rng, 120) for _ in range(60)]
+    mixed = lambda t: "".join(c.upper() if rng.random() < 0.5 else c for c in t)
+    odd = [texts[0].upper(), mixed(texts[0]), texts[0]]
+    rows = sorted(language_model.score_texts(made_up.documents(spark, texts + odd + [mixed(t) for t in texts]), F.col("doc_id").between(60, 62)).collect())
+    assert all(r.n_known == 121 and r.score == pytest.approx(rows[60].score) for r in rows[60:63])
+
+
+def test_language_model_grows_with_the_vocabulary():
+    sizes = []
+    for kinds in (0, 1000, 400_000, 10_000_000, 200_000_000):
+        v = language_model.Vocabulary(np.arange(9, dtype=np.uint64), np.arange(9)[::-1] + 1, np.arange(9), np.full(1 << 16, 99.0), np.full(1 << 16, kinds / (1 << 16)))
+        sizes.append((v.classes, v.own_weights, v.class_rows, v.word_rows))
+    assert sizes[0] == sizes[1] == sizes[2] == (32, 1023, 8192, 512)
+    assert sizes == sorted(sizes) and sizes[2] < sizes[3] < sizes[4]
+
+
 def test_queries_over_tables(spark):
     """The digests of a whole table agree with its texts."""
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
