@@ -20,7 +20,8 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollcount.plans import counting, integrity, regional, registrations, slates, tally, timeline
+from pollcount.operators.lineage import cut_lineage
+from pollcount.plans import counting, integrity, regional, registrations, release, slates, tally, timeline
 from pollcount.sources import ElectionTables, fresh_dir, save_new_table, save_version, write_new_files
 from pollcount.sources.layout import CatalogTables
 from pollcount.streaming.live import (
@@ -388,6 +389,38 @@ def recount_comparison(spark, data_dir, target: str | None = None):
     return counting.recount_comparison(compared)
 
 
+def public_results_release(spark, data_dir, k: int = release.SECRET_BELOW):
+    t = _t(spark, data_dir)
+    return release.public_results_release(t.votoapuradoporchapa, t.votoapurado, t.chapa, k)
+
+
+def results_cube(spark, data_dir):
+    t = _t(spark, data_dir)
+    return release.results_cube(t.votoapuradoporchapa, t.votoapurado, t.chapa)
+
+
+def disputed_ballot_impact(spark, data_dir):
+    t = _t(spark, data_dir)
+    return integrity.disputed_ballot_impact(t.votoapuradoporchapa, t.votoapurado, t.chapa, t.eleitor)
+
+
+def vote_table_build(spark, data_dir, target: str | None = None):
+    """Write the clean vote table and the quarantine of bad selections under ``target``; return the votes.
+
+    Selections are judged once for both tables.  A rerun replaces both by new versions.
+    """
+    t = _t(spark, data_dir)
+    target = target or fresh_dir(spark, "vote-table")
+    judged = cut_lineage(integrity.judged_selections(t.votoapuradoporchapa, t.votoapurado, t.chapa))
+    save_version(judged.where("size(reasons) > 0").select("id", "idvoto", "idchapa", "reasons"), f"{target}/quarantine")
+    return save_version(judged.where("size(reasons) = 0").drop("reasons"), f"{target}/votes")
+
+
+def staged_candidate_photos(spark, data_dir):
+    t = _t(spark, data_dir)
+    return registrations.staged_candidate_photos(t.conferir_inscrito, t.inscricao, t.inscrito)
+
+
 def staged_slate_checks(spark, data_dir):
     return slates.staged_slate_checks(_t(spark, data_dir).conferir)
 
@@ -403,11 +436,9 @@ def staged_rows_validation(spark, data_dir, target: str | None = None):
 
 
 def slate_table_load(spark, data_dir, target: str | None = None):
-    """Write the slate table merged with the staged slates to ``target`` and read it back."""
+    """Write the slate table merged with the staged slates to ``target`` and read it back; a rerun replaces it by a new version."""
     t = _t(spark, data_dir)
-    target = target or fresh_dir(spark, "slate-table")
-    write_new_files(slates.slate_table_load(t.chapa, t.conferir), target)
-    return spark.read.schema(t.chapa.schema).parquet(target)
+    return save_version(slates.slate_table_load(t.chapa, t.conferir), target or fresh_dir(spark, "slate-table"))
 
 
 # Turnout over time

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from pollcount.functions.ballots import PAYLOAD_PROBLEMS, choice_class, payload_problem
 from pollcount.functions.voters import code_of, field_count, optional_field, region_of, segment_of
+from pollcount.operators.joins import left_join
 from pollcount.operators.regions import LISTED, tag_listed
 from pollcount.operators.scalars import attach_row
+from pollcount.plans.tally import real_slates
 
 # Voter info classes, in the order they are tested.
 VOTER_INFO_PROBLEMS = ("null", "no_region", "ok", "fixable", "unlisted")
@@ -109,6 +111,72 @@ def selections_dedup(selections: DataFrame) -> DataFrame:
     return selections.select("id", "idchapa", "idvoto").distinct()
 
 
+def judged_selections(selections: DataFrame, votoapurado: DataFrame, chapa: DataFrame) -> DataFrame:
+    """Each different selection once, with its ballot and slate and the reasons that make it bad.
+
+    Reasons are 'no_id', 'id_conflict' (another row has the same id but another ballot or
+    slate), 'no_ballot' and 'no_slate'.  An id has conflicting rows if any of their columns
+    isn't constant, which partial counts tell without comparing rows.
+    """
+    varies = lambda c: (F.min(c) != F.max(c)) | (F.count(c).between(1, F.count(F.lit(1)) - 1))
+    conflicts = (selections.where(F.col("id").isNotNull()).groupBy("id")
+                 .agg(F.coalesce(varies("idchapa"), F.lit(False)).alias("_a"), F.coalesce(varies("idvoto"), F.lit(False)).alias("_b"))
+                 .where("_a or _b").select("id", F.lit(True).alias("_conflict")))
+    ballots = votoapurado.select(F.col("id").alias("idvoto"), "eleicao", region_of(F.col("infoeleitor")).alias("region"), F.lit(True).alias("_counted"))
+    slates = chapa.select(F.col("id").alias("idchapa"), "diretorio", "numero", F.lit(True).alias("_known"))
+    rows = left_join(selections_dedup(selections), conflicts, ["id"])
+    rows = left_join(left_join(rows, ballots, ["idvoto"]), slates, ["idchapa"])
+    reasons = {"no_id": F.col("id").isNull(), "id_conflict": F.col("_conflict"), "no_ballot": F.col("_counted").isNull(), "no_slate": F.col("_known").isNull()}
+    return rows.select("id", "idvoto", "idchapa", "eleicao", "region", "diretorio", "numero",
+                       F.array_compact(F.array(*[F.when(found, name) for name, found in reasons.items()])).alias("reasons"))
+
+
+def disputed_ballots(votoapurado: DataFrame, eleitor: DataFrame) -> DataFrame:
+    """``idvoto, eleicao, disputed`` for every counted ballot, by its voter.
+
+    Disputed are ballots without voter info, with a code that no voter or a barred one
+    has, and those that share a code.  Codes are counted over both tables at once, with
+    partial counts; only the suspicious ones, normally few, are joined back.
+    """
+    code = code_of(F.col("infoeleitor")).alias("code")
+    codes = (votoapurado.select(code, F.lit(1).alias("ballots"), F.lit(0).alias("voters"), F.lit(False).alias("barred"))
+             .union(eleitor.select(code, F.lit(0), F.lit(1), F.coalesce("temimpedimento", F.lit(False))))
+             .where(F.col("code").isNotNull()).groupBy("code")
+             .agg(F.sum("ballots").alias("ballots"), F.sum("voters").alias("voters"), F.max("barred").alias("barred")))
+    suspicious = codes.where("ballots > 1 or (ballots = 1 and (voters = 0 or barred))").select("code", F.lit(True).alias("_suspicious"))
+    ballots = votoapurado.select(F.col("id").alias("idvoto"), "eleicao", code)
+    return left_join(ballots, suspicious, ["code"]).select(
+        "idvoto", "eleicao", (F.col("code").isNull() | F.col("_suspicious").isNotNull()).alias("disputed"))
+
+
+def disputed_ballot_impact(selections: DataFrame, votoapurado: DataFrame, chapa: DataFrame, eleitor: DataFrame) -> DataFrame:
+    """Whether the leading slates of each constituency and contest change without disputed ballots.
+
+    A ballot that votes for several slates of one contest is disputed too.  Votes meet
+    their ballots in one join; its partitioning serves finding such ballots, after which
+    there are only counts per slate.
+    """
+    slates = real_slates(chapa).select(F.col("id").alias("idchapa"), "diretorio")
+    votes = (selections.where(F.col("id").isNotNull()).select("idvoto", "idchapa").join(slates, "idchapa")
+             .join(disputed_ballots(votoapurado, eleitor), "idvoto")
+             .groupBy("idvoto", "eleicao", "disputed", "diretorio", "idchapa").agg(F.count(F.lit(1)).alias("n")))
+    slates_chosen = F.count(F.lit(1)).over(Window.partitionBy("idvoto", "diretorio"))
+    overvoted = F.max("_chosen").over(Window.partitionBy("idvoto")) > 1
+    judged = votes.withColumn("_chosen", slates_chosen).withColumn("disputed", F.col("disputed") | overvoted)
+    per_slate = judged.groupBy("eleicao", "diretorio", "idchapa").agg(
+        F.sum("n").alias("votes"), F.sum(F.when(~F.col("disputed"), F.col("n")).otherwise(0)).alias("clean"))
+
+    def leaders(measure: str):
+        """Ids of the slates with the most votes, of which there must be one."""
+        most = F.greatest(F.array_max(F.transform("slates", lambda s: s[measure])), F.lit(1))
+        return F.array_sort(F.transform(F.filter("slates", lambda s: s[measure] == most), lambda s: s["idchapa"]))
+
+    seats = per_slate.groupBy("eleicao", "diretorio").agg(  # one element per slate of the contest
+        F.sum("votes").alias("votes"), F.sum(F.col("votes") - F.col("clean")).alias("disputed"), F.collect_list(F.struct("idchapa", "votes", "clean")).alias("slates"))
+    seats = seats.select("eleicao", "diretorio", "votes", "disputed", leaders("votes").alias("leaders"), leaders("clean").alias("leaders_undisputed"))
+    return seats.withColumn("changed", F.col("leaders") != F.col("leaders_undisputed"))
+
+
 def overvoted_ballots(selections: DataFrame, votoapurado: DataFrame, chapa: DataFrame) -> DataFrame:
     """Counted ballots selecting more than one slate in the same contest."""
     slates = chapa.select(F.col("id").alias("idchapa"), "diretorio")

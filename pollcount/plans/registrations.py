@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollcount.functions.members import CV, PHOTO, documents_array, element_field, object_field
-from pollcount.functions.text import name_key
+from pollcount.functions.text import capitals, name_key, plain_name_key
 from pollcount.operators.components import connected_components
+from pollcount.operators.joins import left_join
 
 
 def _photo(doc):
@@ -40,7 +41,7 @@ def candidate_roster(inscricao: DataFrame, inscrito: DataFrame) -> DataFrame:
                                  _photo(docs).alias("foto"), _cv(docs).alias("curriculo"))
     rows = candidates.join(registrations, "inscricaoid").distinct()
     return (rows.orderBy(F.asc("inscricaoid"), F.asc_nulls_last("cargo_ordem"))
-            .select("diretorio", F.upper("nome").alias("candidato"), "cargo_nome", "cargo_ordem",
+            .select("diretorio", capitals(F.col("nome")).alias("candidato"), "cargo_nome", "cargo_ordem",
                     "foto", "curriculo"))
 
 
@@ -121,6 +122,25 @@ def staged_registered_match(conferir: DataFrame, inscrito: DataFrame) -> DataFra
             .select("name_key", "staged", F.coalesce("registered", F.lit(0)).cast("long").alias("registered")))
 
 
+def staged_candidate_photos(staged: DataFrame, inscricao: DataFrame, inscrito: DataFrame) -> DataFrame:
+    """Every staged row with the photo and CV link of its registered candidate.
+
+    Candidates are the same if their names and those of their slates agree but for
+    accents, case and spacing; blank names match nothing.  ``registered`` counts the
+    matching registered rows; each link comes from the latest of them that has one.
+    Registered rows are combined per pair of names first, so a name entered many times
+    meets the staged rows once.
+    """
+    slates = inscricao.select(F.col("id").alias("inscricaoid"), plain_name_key(F.col("nome")).alias("_slate"))
+    docs = inscrito.select("id", "inscricaoid", plain_name_key(F.col("nome")).alias("_name"), _photo(F.col("documentos")).alias("url"), _cv(F.col("documentos")).alias("cv"))
+    latest = lambda link: F.max_by(link, F.when(F.col(link).isNotNull(), F.col("id")))
+    registered = (docs.where(F.col("_name").isNotNull()).join(slates.where(F.col("_slate").isNotNull()), "inscricaoid")
+                  .groupBy("_name", "_slate").agg(F.count(F.lit(1)).alias("registered"), latest("url").alias("foto"), latest("cv").alias("curriculo")))
+    keyed = staged.withColumns({"_name": plain_name_key(F.col("nome_do_candidato")), "_slate": plain_name_key(F.col("nome_da_chapa"))})
+    return left_join(keyed, registered, ["_name", "_slate"]).select(
+        *staged.columns, F.coalesce("registered", F.lit(0)).cast("long").alias("registered"), "foto", "curriculo")
+
+
 def candidate_identity_clusters(inscrito: DataFrame) -> DataFrame:
     """Registered candidate rows linked by normalised name or shared photo link.
 

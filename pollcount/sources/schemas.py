@@ -104,4 +104,5 @@ TABLES = {
     "apuracao": APURACAO,
     "recontagem": RECONTAGEM,
     "chapa_anterior": CHAPA,
+    "conferir_inscrito": CONFERIR,
 }
