@@ -21,14 +21,15 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from pollcount.operators.lineage import cut_lineage
-from pollcount.plans import counting, integrity, regional, registrations, release, slates, tally, timeline
-from pollcount.sources import ElectionTables, fresh_dir, save_new_table, save_version, write_new_files
+from pollcount.plans import audit, counting, integrity, regional, registrations, release, slates, tally, timeline
+from pollcount.sources import ElectionTables, fresh_dir, read_version, save_new_table, save_version, write_new_files
 from pollcount.sources.layout import CatalogTables
 from pollcount.streaming.live import (
     counted_ballot_ingest_stream,
     late_ballot_quarantine_stream,
     live_slate_tally_stream,
     live_turnout_stream,
+    overdue_ballots_stream,
     regional_results_incremental,
     selection_dedup_stream,
     windowed_turnout_stream,
@@ -36,7 +37,7 @@ from pollcount.streaming.live import (
 
 __all__ = [
     "counted_ballot_ingest_stream", "late_ballot_quarantine_stream", "live_slate_tally_stream",
-    "live_turnout_stream", "regional_results_incremental", "selection_dedup_stream",
+    "live_turnout_stream", "overdue_ballots_stream", "regional_results_incremental", "selection_dedup_stream",
     "windowed_turnout_stream",
 ]
 
@@ -44,6 +45,9 @@ __all__ = [
 DEFAULT_PHOTO = "sem-foto.png"
 
 
+# Columns of the bad selections that ``vote_table_build`` sets apart.
+QUARANTINE = "id long, idvoto long, idchapa long, reasons array<string>"
+
 # Prefix of a ``data_dir`` naming a catalog database instead of a folder.
 CATALOG_PREFIX = "catalog:"
 
@@ -421,6 +425,14 @@ def staged_candidate_photos(spark, data_dir):
     return registrations.staged_candidate_photos(t.conferir_inscrito, t.inscricao, t.inscrito)
 
 
+def risk_limiting_audit(spark, data_dir, target: str | None = None, risk_limit: float = 0.05, seed: int = 1):
+    """Write the ballots drawn for each seat, in the order of drawing, and return the outcome of the audit."""
+    t = _t(spark, data_dir)
+    rows, drawn = audit.risk_limiting_audit(t.votoapuradoporchapa, t.recontagem, t.votoapurado, t.chapa, risk_limit, seed)
+    save_version(drawn, target or fresh_dir(spark, "drawn-ballots"))
+    return rows
+
+
 def staged_slate_checks(spark, data_dir):
     return slates.staged_slate_checks(_t(spark, data_dir).conferir)
 
@@ -468,6 +480,11 @@ def approx_distinct_voters_by_region(spark, data_dir):
     return timeline.approx_distinct_voters_by_region(t.uf, t.voto)
 
 
+def polling_gaps(spark, data_dir, minutes: int = 60):
+    t = _t(spark, data_dir)
+    return timeline.polling_gaps(t.uf, t.voto, t.parametro_eleicao, minutes)
+
+
 def turnout_forecast(spark, data_dir, cutoff: dt.datetime | None = None):
     t = _t(spark, data_dir)
     return timeline.turnout_forecast(t.uf, t.eleitor, t.voto, t.parametro_eleicao, cutoff)

@@ -39,7 +39,7 @@ def counting_progress(uf: DataFrame, voto: DataFrame, apuracao: DataFrame) -> Da
 
 
 def compared_pairs(selections: DataFrame, recount: DataFrame, votoapurado: DataFrame, chapa: DataFrame) -> DataFrame:
-    """Each pair of counted ballot and known slate in either count: region, contest and which counts have it.
+    """Each pair of counted ballot and known slate in either count: region, constituency, contest and which counts have it.
 
     Both counts are dealt out by ballot once, which serves the comparison and the join.
     """
@@ -47,7 +47,7 @@ def compared_pairs(selections: DataFrame, recount: DataFrame, votoapurado: DataF
         "idvoto", "idchapa", F.lit(first).alias("first"), F.lit(second).alias("second"))
     both = (pairs(selections, 1, 0).union(pairs(recount, 0, 1)).repartition("idvoto")
             .groupBy("idvoto", "idchapa").agg(F.max("first").alias("first"), F.max("second").alias("second")))
-    ballots = votoapurado.select(F.col("id").alias("idvoto"), region_of(F.col("infoeleitor")).alias("region"))
+    ballots = votoapurado.select(F.col("id").alias("idvoto"), region_of(F.col("infoeleitor")).alias("region"), "eleicao")
     slates = chapa.select(F.col("id").alias("idchapa"), "diretorio")
     return both.join(ballots, "idvoto").join(slates, "idchapa")
 

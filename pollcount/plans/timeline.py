@@ -81,6 +81,28 @@ def approx_distinct_voters_by_region(uf: DataFrame, voto: DataFrame, rsd: float
                               F.approx_count_distinct(code_of(info), rsd).alias("voters")])
 
 
+def polling_gaps(uf: DataFrame, voto: DataFrame, parametro_eleicao: DataFrame, minutes: int = 60) -> DataFrame:
+    """Times of ``minutes`` or more in which a listed region cast no ballots although the polls were open.
+
+    Opening and closing count as if a ballot were cast, so a region without any has one gap.
+    The polling time is cut into slots as long as the shortest gap.  No gap fits between two
+    ballots of one slot, so its first and last ballot stand for all: partial counts shrink
+    any region to two times per slot before anything is sorted.
+    """
+    valid = parametro_eleicao.where(F.col("datafimeleicao") >= F.col("datainicioeleicao"))
+    polls = valid.agg(F.collect_list(F.struct(F.col("id").alias("election"), F.col("datainicioeleicao").alias("opening"), F.col("datafimeleicao").alias("closing")))).scalar()
+    ends = uf.select("uf", F.explode(polls).alias("p")).select("uf", "p", F.explode(F.array("p.opening", "p.closing")).alias("at"))
+    cast = (_timed_listed(uf, voto).select("uf", F.col("datavoto").alias("at"), polls.alias("_polls"))
+            .select("uf", "at", F.explode(F.filter("_polls", lambda p: F.col("at").between(p["opening"], p["closing"]))).alias("p")))
+    elapsed = lambda start, end: (end - start).cast("decimal(20,6)")  # seconds, whatever the clocks of the session's zone do
+    slots = (ends.unionByName(cast).groupBy("p.election", "uf", F.floor(elapsed(F.col("p.opening"), F.col("at")) / (60 * minutes)).alias("slot"))
+             .agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    before = F.lag("last").over(Window.partitionBy("election", "uf").orderBy("slot"))
+    gaps = slots.select("election", "uf", before.alias("gap_start"), F.col("first").alias("gap_end"))
+    length = elapsed(F.col("gap_start"), F.col("gap_end"))
+    return gaps.where(length >= 60 * minutes).withColumn("minutes", (length * 1000000).cast("double") / 60000000)
+
+
 def seconds(name: str) -> Column:
     """Seconds since the epoch of a wall-clock timestamp column."""
     return F.unix_timestamp(F.col(name).cast("timestamp"))
@@ -117,35 +139,31 @@ def turnout_forecast(uf: DataFrame, eleitor: DataFrame, voto: DataFrame, paramet
     bounds = (window.select("_open", "_close", cut.alias("_cutoff"))
               .withColumn("_last_day", F.date_sub(F.to_date("_cutoff"), 1)))
     timed = attach_row(_timed_listed(uf, voto), bounds)
-    seen = F.col("datavoto") <= F.col("_cutoff")
     recent_start = F.col("_cutoff") - F.make_dt_interval(hours=F.lit(recent_hours))
-    counts = timed.groupBy("uf").agg(
-        F.count_if(seen).alias("cast_at_cutoff"),
-        F.count_if(seen & (F.col("datavoto") > recent_start)).alias("_recent"),
-        F.count(F.lit(1)).alias("final_cast"))
-    day = F.to_date("datavoto")
-    profile = (timed.where(day == F.col("_last_day"))
-               .groupBy("uf", F.hour("datavoto").alias("_h")).agg(F.count(F.lit(1)).alias("_per_hour")))
-    same_part_of_day = _clock(F.col("datavoto")) <= _clock(F.col("_cutoff"))
-    days = timed.where(seen).groupBy().agg(
-        F.count_if((day == F.col("_last_day")) & same_part_of_day).alias("_yesterday"),
-        F.count_if(day == F.to_date("_cutoff")).alias("_today"))
-    decline = days.select(F.when(F.col("_yesterday") > 0, F.col("_today") / F.col("_yesterday"))
-                          .otherwise(F.lit(1.0)).alias("_g"))
+    day, at = F.to_date("_hour"), F.col("datavoto")
+    hourly = (timed.groupBy("uf", _hour(at).alias("_hour"), (at <= F.col("_cutoff")).alias("_seen"), (at > recent_start).alias("_late"),
+                            (_clock(at) <= _clock(F.col("_cutoff"))).alias("_same_part"), "_cutoff", "_last_day").agg(F.count(F.lit(1)).alias("_n")))
+    n = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+    seen = F.col("_seen")
+    counts = hourly.groupBy("uf").agg(
+        n(seen).alias("cast_at_cutoff"), n(seen & F.col("_late")).alias("_recent"), F.sum("_n").alias("final_cast"),
+        n(seen & (day == F.col("_last_day")) & F.col("_same_part")).alias("_yesterday"), n(seen & (day == F.to_date("_cutoff"))).alias("_today"),
+        F.collect_list(F.when(day == F.col("_last_day"), F.struct(F.hour("_hour").alias("h"), F.col("_n").alias("n")))).alias("_profile"))  # a few numbers per hour
+    nation = Window.partitionBy(F.lit(1))  # one row per listed region
+    yesterday, today = F.sum("_yesterday").over(nation), F.sum("_today").over(nation)
+    decline = F.when(yesterday > 0, today / yesterday).otherwise(F.lit(1.0))
     first_slot = F.date_trunc("hour", F.col("_cutoff").cast("timestamp")) + F.expr("INTERVAL 1 HOUR")
     close = F.col("_close").cast("timestamp")
-    hours_left = F.when(first_slot <= close, F.sequence(first_slot, close, F.expr("INTERVAL 1 HOUR")))
-    slots = (bounds.select(F.explode(hours_left).alias("_slot"), "_last_day")
-             .select(F.hour("_slot").alias("_h"),
-                     F.datediff(F.to_date("_slot"), F.col("_last_day")).alias("_ahead")))
-    expected = (attach_row(profile.join(slots, "_h"), decline)
-                .groupBy("uf").agg(F.sum(F.col("_per_hour") * F.pow(F.col("_g"), F.col("_ahead"))).alias("_rest")))
-    has_profile = profile.select("uf").distinct().withColumn("_profiled", F.lit(True))
+    hours_left = F.when(first_slot <= close, F.sequence(first_slot, close, F.expr("INTERVAL 1 HOUR"))).otherwise(F.array().cast("array<timestamp>"))
+    slots = bounds.select(F.transform(hours_left, lambda t: F.struct(F.hour(t).alias("h"), F.datediff(F.to_date(t), F.col("_last_day")).alias("ahead")))).scalar()
+    add = lambda total, x: total + x
+    per_hour = lambda h: F.aggregate(F.filter("_profile", lambda p: p["h"] == h), F.lit(0).cast("long"), lambda total, p: total + p["n"])
+    expected = F.aggregate(F.transform("_slots", lambda s: per_hour(s["h"]) * F.pow(F.col("_decline"), s["ahead"])), F.lit(0.0), add)
+    counts = counts.withColumn("_slots", slots).withColumn("_decline", decline).withColumn("_rest", expected).withColumn("_profiled", F.size("_profile") > 0)
     remaining_hours = F.greatest(F.lit(0.0), (seconds("_close") - seconds("_cutoff")) / 3600.0)
     aptos = counts_per_listed_region(uf, [("aptos", eleitor.where(~F.col("temimpedimento")).select("infoeleitor"),
                                            region_of(F.col("infoeleitor")))])
-    out = attach_row(aptos.join(counts, "uf", "left").join(expected, "uf", "left")
-                     .join(has_profile, "uf", "left"), bounds.select("_cutoff", "_close"))
+    out = attach_row(aptos.join(counts, "uf", "left"), bounds.select("_cutoff", "_close"))
     pace = F.coalesce(F.col("_recent"), F.lit(0)) / F.lit(float(recent_hours)) * remaining_hours
     rest = F.when(F.col("_profiled"), F.coalesce(F.col("_rest"), F.lit(0.0))).otherwise(pace)
     seen_n = F.coalesce(F.col("cast_at_cutoff"), F.lit(0)).cast("long")

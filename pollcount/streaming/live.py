@@ -27,6 +27,7 @@ from pollcount.functions.voters import region_of
 from pollcount.operators.regions import LISTED, tag_listed
 from pollcount.operators.scalars import attach_row
 from pollcount.sources import fresh_dir, read_stream, read_table
+from pollcount.sources.schemas import TABLES
 from pollcount.streaming.sinks import BatchFolders, run_until_caught_up
 
 _RUNNING_TURNOUT = T.StructType([
@@ -111,16 +112,20 @@ def windowed_turnout_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     closed, and its state forgotten, once the latest casting time seen minus
     ``lateness`` passes its end; ballots arriving later than that are dropped.
     Times more than ``stray_days`` outside the polling window are clock faults:
-    they are left out, so that none of them closes windows for the others.
+    they go to the table ``strays`` in ``out_dir``, with ballots that have no
+    time, so that none of them closes windows for the others.
     Columns: ``uf, window_start, window_end, cast``.
     """
     out_dir = out_dir or fresh_dir(spark, "windowed-turnout")
     uf = read_table(spark, data_dir, "uf")
     polls = read_table(spark, data_dir, "parametro_eleicao").agg(F.min("datainicioeleicao").alias("a"), F.max("datafimeleicao").alias("b")).first()
     margin = dt.timedelta(days=stray_days)
-    ballots = read_stream(spark, data_dir, "voto", max_files_per_trigger).where(F.col("datavoto").isNotNull())
+    usable = F.col("datavoto").isNotNull()
     if polls.a is not None and polls.b is not None:
-        ballots = ballots.where(F.col("datavoto").between(wall_clock(polls.a - margin), wall_clock(polls.b + margin)))
+        usable = usable & F.col("datavoto").between(wall_clock(polls.a - margin), wall_clock(polls.b + margin))
+    strays = BatchFolders(f"{out_dir}/strays", TABLES["voto"])
+    run_until_caught_up(_start(read_stream(spark, data_dir, "voto", max_files_per_trigger).where(~usable), out_dir, "stray-ballots", strays.write))
+    ballots = read_stream(spark, data_dir, "voto", max_files_per_trigger).where(usable)
     ballots = ballots.withColumn("event_time", F.col("datavoto").cast("timestamp")).withWatermark("event_time", lateness)
     tagged = tag_listed(ballots, uf, region_of(F.col("infoeleitor")))
     counts = (tagged.groupBy(F.col(LISTED).alias("uf"), F.window("event_time", window).alias("w"))
@@ -275,6 +280,50 @@ def selection_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     return table.rows(spark)
 
 
+_OPEN_BALLOTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("infoeleitor", T.StringType()),
+    T.StructField("datavoto", T.TimestampNTZType()),
+    T.StructField("counted_at", T.TimestampNTZType()),
+])
+
+
+def still_open(events: DataFrame, limit: dt.timedelta) -> DataFrame:
+    """Ballots not known to have been counted in time, each with its earliest counting time so far.
+
+    ``events`` has the same columns: what was open before, and new rows of either table.
+    Log rows whose ballot hasn't arrived wait here too.
+    """
+    merged = events.groupBy("id").agg(F.max("infoeleitor").alias("infoeleitor"), F.max("datavoto").alias("datavoto"), F.min("counted_at").alias("counted_at"))
+    in_time = F.col("counted_at") <= F.col("datavoto") + F.lit(limit)
+    return merged.where(~F.coalesce(in_time, F.lit(False)))
+
+
+def overdue_ballots_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           limit: dt.timedelta = dt.timedelta(hours=2), max_files_per_trigger: int | None = None) -> DataFrame:
+    """Cast ballots that were not counted within ``limit``: id, infoeleitor, datavoto, due.
+
+    Cast and counted ballots arrive as two streams, in any order.  Each batch merges its
+    rows with the ballots still open and writes those that remain, so what is kept and
+    read again grows with the backlog and not with the election.  Ballots cast last count
+    as overdue until the log says otherwise.
+    """
+    out_dir = out_dir or fresh_dir(spark, "overdue-ballots")
+    table = BatchFolders(f"{out_dir}/open-ballots", _OPEN_BALLOTS)
+    none = F.lit(None).cast("timestamp_ntz")
+    cast = (read_stream(spark, data_dir, "voto", max_files_per_trigger).where(F.col("datavoto").isNotNull())
+            .select("id", "infoeleitor", "datavoto", none.alias("counted_at")))
+    counted = (read_stream(spark, data_dir, "apuracao", max_files_per_trigger).where(F.col("idcedula").isNotNull() & F.col("dataapuracao").isNotNull())
+               .select(F.col("idcedula").alias("id"), F.lit(None).cast("string").alias("infoeleitor"), none.alias("datavoto"), F.col("dataapuracao").alias("counted_at")))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.write(still_open(table.version(spark, before=batch_id).unionByName(batch), limit), batch_id)
+
+    run_until_caught_up(_start(cast.unionByName(counted), out_dir, "overdue-ballots", merge))
+    return (table.version(spark).where(F.col("datavoto").isNotNull())
+            .select("id", "infoeleitor", "datavoto", (F.col("datavoto") + F.lit(limit)).alias("due")))
+
+
 _REGION_COUNTS = T.StructType([
     T.StructField("uf", T.StringType()),
     T.StructField("cast", T.LongType()),
@@ -321,14 +370,8 @@ def regional_results_incremental(spark: SparkSession, data_dir: str, out_dir: st
                .select("infoeleitor", F.lit(0).alias("cast"), choice_class(F.col("voto")).alias("choice")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = versions.read(spark, before=batch_id)
-        latest = previous.groupBy().agg(F.max("batch_id").alias("_v"))
-        stored = previous.join(latest, F.col("batch_id") == F.col("_v")).drop("batch_id", "_v")
-        versions.write(apply_ballot_batch(stored, batch, uf), batch_id)
+        versions.write(apply_ballot_batch(versions.version(spark, before=batch_id), batch, uf), batch_id)
 
     run_until_caught_up(_start(cast.unionByName(counted), out_dir, "regional-counts", apply))
-    all_versions = versions.read(spark)
-    newest = all_versions.groupBy().agg(F.max("batch_id").alias("_v"))
-    current = all_versions.join(newest, F.col("batch_id") == F.col("_v")).select("uf", *_COUNTS)
-    return (uf.select("uf").join(current, "uf", "left")
+    return (uf.select("uf").join(versions.version(spark), "uf", "left")
             .select("uf", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in _COUNTS]))

@@ -62,6 +62,19 @@ class BatchFolders:
             df = df.where(F.col(BATCH) < before)
         return df
 
+    def version(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Rows of the latest committed batch alone, for tables that each batch writes anew."""
+        try:
+            log = self._committed(spark)
+            last = (log if before is None else log.where(F.col(BATCH) < before)).orderBy(F.desc(BATCH)).first()
+        except AnalysisException as missing:
+            if before or missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            last = None
+        if last is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH}={last[BATCH]}/{ATTEMPT}={last[ATTEMPT]}")
+
     def rows(self, spark: SparkSession) -> DataFrame:
         """The stored rows without the batch column."""
         return self.read(spark).drop(BATCH)
