@@ -36,6 +36,9 @@ NUMBERED_BITS = 20
 #: Words or phrases on each side of a tile, as a power of two, and what share of its cells makes counting them all worth while.
 TILE_BITS, FULL = 10, 1 / 16
 
+#: Each language's best phrases are picked from the best of so many parts, so that no task sorts all.
+PARTS_OF_LANGUAGE = 256
+
 #: Pairs that a task gathers before it counts them.
 GATHERED = 1 << 22
 
@@ -228,8 +231,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, most: int =
     inner = (inner.select(_key_of(F.slice("words", F.col("_from"), F.col("_size"))).alias("key"), "n")
              .groupBy("key").agg(F.max("n").alias("_longer")))
 
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    best = lambda *by: F.row_number().over(Window.partitionBy("lang", *by).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
     kept = (several.join(inner, "key", "left").where(F.coalesce(100 * F.col("_longer") < inside_percent * F.col("n"), F.lit(True)))
             .select("key", "lang", "phrase", F.col("n").alias("a")).join(scored, "key")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most))
+            .withColumn("_part", F.pmod("key", F.lit(PARTS_OF_LANGUAGE))).where(best("_part") <= most)
+            .withColumn("rank", best()).where(F.col("rank") <= most))
     return kept.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pollcount.llm.storage import stored
 from pollcount.llm.tokens import TokenIds, token_ids
 
-#: Sources with a queue of their own, the largest first; all smaller ones share one more queue.
+#: Sources without a target that have a queue of their own, the largest first; smaller ones share one more queue.
 OWN_QUEUES = 1023
 
 
@@ -87,15 +87,15 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, window: int = 64 *
     tokens are its ids by the byte-level BPE ``tokenizer`` file and a final id 0;
     a null or empty text is that 0 alone.  Rows with a null or repeated doc_id are
     packed like any others, and null is a source like any other.  ``targets`` gives
-    sources a share of each window; sources without one, and all by default, get
-    their share of the corpus.
+    sources a share of each window, however small they are; sources without one, and
+    all by default, get their share of the corpus.
 
     One row per piece: doc_id, start (tokens of the document before it), length,
     ids (little-endian unsigned 32-bit), doc_tokens, sequence_id, offset.
     """
     spark = docs.sparkSession
     large = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(OWN_QUEUES).collect()
-    names = {row.source: i for i, row in enumerate(large)}
+    names = {source: i for i, source in enumerate(dict.fromkeys([*(targets or {}), *(row.source for row in large)]))}
     rest = len(names)
 
     def tokenise(batches):
@@ -124,12 +124,11 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, window: int = 64 *
         tokenised.groupBy("part", "queue").agg(F.sum("doc_tokens").alias("n"))
         .withColumn("before", F.sum("n").over(Window.partitionBy("queue").orderBy("part")) - F.col("n")), "queue-parts")
     totals = np.zeros(rest + 1, np.int64)
-    for row in parts.groupBy("queue").agg(F.sum("n").alias("n")).collect():  # at most OWN_QUEUES + 1 rows
+    for row in parts.groupBy("queue").agg(F.sum("n").alias("n")).collect():  # a row for each queue
         totals[row.queue] = row.n
     weights = totals / max(1, totals.sum())
     for source, share in (targets or {}).items():
-        if source in names:
-            weights[names[source]] = share
+        weights[names[source]] = share
     used = np.flatnonzero(totals)
     renumbered = {int(q): i for i, q in enumerate(used)}
     width = TokenIds.width(tokenizer)

@@ -1,13 +1,15 @@
 """Quality rules whose cutoffs keep a guarantee on good documents.
 
 Each signal of a text (share of symbols, of repeated words, of capitals ...) can
-reject it beyond a cutoff.  Labelled documents of a stratum, such as a language,
-test the cutoffs from the loosest to the tightest: a cutoff stands if an exact
-binomial test shows that it rejects at most its part of the allowed share of good
-documents, and the first failure ends the sequence, so any cutoff before it may be
-chosen.  Signals and strata share the error probability (Bonferroni).  Among the
-standing cutoffs the one that best parts bad from good documents is taken; a stratum
-with too few labels to prove anything gets no cutoff and loses nothing.
+reject it beyond a cutoff.  A quarter of the labelled documents shows how far good
+ones go on each signal.  A rule then lets texts go up to some multiple of that, the
+same for all signals.  The other labelled documents of a stratum, such as a language,
+test the rules from the loosest to the tightest: a rule stands if an exact binomial
+test shows that it rejects at most the allowed share of good documents, and the first
+failure ends the sequence, so any rule before it may be chosen.  Strata share the
+error probability (Bonferroni).  Among the standing rules the one that best parts bad
+from good documents is taken; a stratum with too few labels to prove anything (some 220
+good ones for four strata) gets no rule and loses nothing.
 """
 
 from __future__ import annotations
@@ -38,6 +40,9 @@ SIGNALS = {
 
 STEPS = 200
 
+#: Rules per multiple of what good documents reach.
+FINE = 20
+
 
 def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each key equals any other, and whether it equals an earlier one."""
@@ -115,7 +120,7 @@ def at_most(k: int, n: int, risk: float) -> float:
 
 
 def _choose(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, risk: float, error: float, cost: float) -> int | None:
-    """The best cutoff that stands: reject texts whose step is above it."""
+    """The best rule that stands: reject texts whose step is above it."""
     over_good, over_bad = (np.bincount(steps, n, STEPS + 1)[::-1].cumsum()[::-1].astype(int) for n in (good, bad))
     n_good, n_bad, best, choice = int(good.sum()), int(bad.sum()), 0.0, None
     if not n_good or not n_bad:
@@ -138,20 +143,23 @@ def learn_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str = "lang",
     to the cutoffs.  ``cost`` is what losing a share of good documents weighs against
     catching the same share of bad ones.  A null stratum is a stratum of its own.
     """
-    seen = (counted.where(~base_failed()).join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-            .select(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), "quality",
-                    F.explode(F.array(*[F.struct(F.lit(k).alias("signal"), _step(v).alias("step")) for k, v in SIGNALS.items()])).alias("s"))
-            .groupBy("stratum", "s.signal", "s.step").agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")))
-    tests = len(SIGNALS)
+    labelled = (counted.where(~base_failed()).join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+                .select(F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), "quality",
+                        (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("shows"), *[_step(v).alias(k) for k, v in SIGNALS.items()]))
+    good = labelled.where("shows and quality = 1").agg(*[F.max(k).alias(k) for k in SIGNALS]).first()
+    reach = {k: STEPS if good[k] is None else good[k] + 1 for k in SIGNALS}
+    severity = F.greatest(*[F.least(F.lit(STEPS), F.ceil(F.col(k) * FINE / n)) for k, n in reach.items()]).cast("int")
+    seen = (labelled.where("not shows").groupBy("stratum", severity.alias("step"))
+            .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")))
     strata = counted.agg(F.count_distinct(F.coalesce(F.col(stratum).cast("string"), F.lit(""))).alias("n")).scalar()
 
     def choose(rows: pa.Table) -> pa.Table:
         steps, good, bad, n = (rows[c].to_numpy() for c in ("step", "good", "bad", "strata"))
-        cutoff = _choose(steps, good, bad, false_rejections / tests, error / tests / int(n[0]), cost)
-        first = rows.select(["stratum", "signal"]).slice(0, int(cutoff is not None))
-        return first.append_column("cutoff", pa.array([cutoff][:len(first)], pa.int32()))
+        rule = _choose(steps, good, bad, false_rejections, error / int(n[0]), cost)
+        found = [] if rule is None else [(rows["stratum"][0].as_py(), k, rule * n // FINE) for k, n in reach.items()]
+        return pa.table({c: pa.array([f[i] for f in found], t) for i, (c, t) in enumerate((("stratum", pa.string()), ("signal", pa.string()), ("cutoff", pa.int32())))})
 
-    return seen.withColumn("strata", strata).groupBy("stratum", "signal").applyInArrow(choose, "stratum string, signal string, cutoff int")
+    return seen.withColumn("strata", strata).groupBy("stratum").applyInArrow(choose, "stratum string, signal string, cutoff int")
 
 
 def judge(counted: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:

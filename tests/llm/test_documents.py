@@ -146,11 +146,11 @@ def test_cutoffs_keep_their_guarantee(spark):
     for i in range(6000):
         good = i % 4 > 0
         symbols = rng.randint(0, 30) if good else rng.randint(20, 200)
-        rows.append((i, "many" if i % 10 else "few", 100, 400, symbols, 0, 0, 0, 0, int(good)))
+        rows.append((i, "many" if i % 30 else "few", 100, 400, symbols, 0, 0, 0, 0, int(good)))
     both = spark.createDataFrame(rows, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_capitals long, n_marks long, quality int")
     counted, labels = both.drop("quality"), both.select("doc_id", "quality")
     cutoffs = quality.learn_cutoffs(counted, labels)
-    assert {(r.stratum, r.signal) for r in cutoffs.collect()} == {("many", "symbols")}
+    assert {r.stratum for r in cutoffs.collect()} == {"many"}
     kept = {r.doc_id: r.kept for r in quality.judge(counted, cutoffs).collect()}
     good = [kept[r[0]] for r in rows if r[9] and r[1] == "many"]
     bad = [kept[r[0]] for r in rows if not r[9] and r[1] == "many"]
@@ -159,6 +159,23 @@ def test_cutoffs_keep_their_guarantee(spark):
     assert quality.learn_cutoffs(counted, labels.limit(0)).count() == 0
 
 
+def test_every_stratum_with_enough_labels_gets_a_rule(spark):
+    """Four strata of 330 labelled good texts, and bad ones that each stand out by one signal."""
+    rng = random.Random(18)
+    rows = []
+    for i in range(4 * 360):
+        good = i % 360 < 330
+        counts = [rng.randint(0, 8), rng.randint(0, 2), rng.randint(0, 5), rng.randint(5, 20), rng.randint(0, 4)]
+        if not good:
+            counts[i % 5] += 70
+        rows.append((i, f"s{i // 360}", 100, 400, counts[0], counts[1] % 60, min(counts[2], 50), counts[3], counts[4], int(good)))
+    both = spark.createDataFrame(rows, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_capitals long, n_marks long, quality int")
+    cutoffs = quality.learn_cutoffs(both.drop("quality"), both.select("doc_id", "quality"))
+    assert {r.stratum for r in cutoffs.collect()} == {"s0", "s1", "s2", "s3"}
+    kept = Counter((rows[r.doc_id][9], r.kept) for r in quality.judge(both.drop("quality"), cutoffs).collect())
+    assert kept[1, False] <= 0.02 * 4 * 330 and kept[0, True] <= 0.1 * 4 * 30
+
+
 def test_binomial_bound():
     assert quality.at_most(0, 10, 0.1) == pytest.approx(0.9 ** 10)
     assert quality.at_most(10, 10, 0.1) == pytest.approx(1)

@@ -51,6 +51,16 @@ def test_packing_round_trip(spark, targets):
     assert packing.pack(docs.limit(0), queries.bpe_file()).count() == 0
 
 
+def test_a_target_holds_for_the_smallest_source(spark, monkeypatch):
+    monkeypatch.setattr(packing, "OWN_QUEUES", 1)
+    rng = random.Random(19)
+    docs = made_up.documents(spark, [made_up.text(rng, 300) for _ in range(90)]).withColumn("source", F.when(F.col("doc_id") >= 70, "small").otherwise(F.col("source")))
+    pieces = packing.pack(docs, queries.bpe_file(), length=256, window=2048, targets={"small": 0.5, "absent": 0.5}).collect()
+    first = sum(p.length for p in pieces if p.sequence_id < 8 and p.doc_id >= 70)
+    weights = 0.5 + sum(p.length for p in pieces if p.doc_id < 70) / sum(p.length for p in pieces)
+    assert abs(first - 2048 * 0.5 / weights) <= 2
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Toxic texts have made-up insults with a common stem; some endings are new in the held-out texts."""
     rng = random.Random(9)
