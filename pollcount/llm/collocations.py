@@ -234,6 +234,6 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, most: int =
     best = lambda *by: F.row_number().over(Window.partitionBy("lang", *by).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
     kept = (several.join(inner, "key", "left").where(F.coalesce(100 * F.col("_longer") < inside_percent * F.col("n"), F.lit(True)))
             .select("key", "lang", "phrase", F.col("n").alias("a")).join(scored, "key")
-            .withColumn("_part", F.pmod("key", F.lit(PARTS_OF_LANGUAGE))).where(best("_part") <= most)
+            .withColumn("_part", F.pmod("key", F.lit(PARTS_OF_LANGUAGE))).withColumn("rank", best("_part")).where(F.col("rank") <= most)
             .withColumn("rank", best()).where(F.col("rank") <= most))
     return kept.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
