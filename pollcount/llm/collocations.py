@@ -40,7 +40,7 @@ TILE_BITS, FULL = 10, 1 / 16
 PARTS_OF_LANGUAGE = 256
 
 #: Pairs that a task gathers before it counts them.
-GATHERED = 1 << 22
+GATHERED = 1 << 21
 
 
 def _turn(key: np.ndarray) -> np.ndarray:
