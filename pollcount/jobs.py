@@ -403,6 +403,17 @@ def results_cube(spark, data_dir):
     return release.results_cube(t.votoapuradoporchapa, t.votoapurado, t.chapa)
 
 
+def anonymous_ballot_records(spark, data_dir, target: str | None = None):
+    """Write the records in an order that tells nothing about voters, and read them back."""
+    t = _t(spark, data_dir)
+    return save_version(release.anonymous_ballot_records(t.votoapuradoporchapa, t.votoapurado, t.uf), target or fresh_dir(spark, "ballot-records"))
+
+
+def slate_combinations(spark, data_dir):
+    t = _t(spark, data_dir)
+    return release.slate_combinations(t.votoapuradoporchapa, t.votoapurado, t.chapa)
+
+
 def disputed_ballot_impact(spark, data_dir):
     t = _t(spark, data_dir)
     return integrity.disputed_ballot_impact(t.votoapuradoporchapa, t.votoapurado, t.chapa, t.eleitor)

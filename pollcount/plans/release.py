@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pollcount.functions.ballots import choice_class
 from pollcount.functions.voters import region_of
-from pollcount.plans.tally import PLACEHOLDER_NUMBERS
+from pollcount.operators.lineage import cut_lineage
+from pollcount.operators.regions import LISTED, tag_listed
+from pollcount.plans.tally import PLACEHOLDER_NUMBERS, real_slates
 
 #: Fewer ballots than this could tell how single voters voted.
 SECRET_BELOW = 10
@@ -80,3 +83,57 @@ def results_cube(selections: DataFrame, votoapurado: DataFrame, chapa: DataFrame
         total("region").alias("all_regions"), total("eleicao").alias("all_constituencies"), level.alias("level"),
         F.sum("votes").alias("votes"), F.sum("valid").alias("valid"), ballots.alias("ballots"))
     return cube.select("all_regions", "all_constituencies", "level", *columns, "votes", "valid", "ballots").where("votes is not null")
+
+
+def anonymous_ballot_records(selections: DataFrame, votoapurado: DataFrame, uf: DataFrame) -> DataFrame:
+    """Every counted ballot without anything that leads back to its voter: eleicao, region, choice, slates.
+
+    Regions that aren't listed are hidden, as a misspelt one could single a voter out.
+    Records are in the order of their own contents, and equal ones in a random order, so
+    their places tell nothing about ids or times.
+    """
+    chosen = (selections.where("id is not null and idchapa is not null and idvoto is not null")
+              .groupBy("idvoto").agg(F.array_sort(F.collect_list("idchapa")).alias("slates")))
+    ballots = votoapurado.select(F.col("id").alias("idvoto"), "eleicao", region_of(F.col("infoeleitor")).alias("region"), choice_class(F.col("voto")).alias("choice"))
+    records = tag_listed(ballots, uf, F.col("region"), how="left").join(chosen, "idvoto", "left").select(
+        "eleicao", F.col(LISTED).alias("region"), "choice", F.coalesce("slates", F.array().cast("array<bigint>")).alias("slates"))
+    return records.orderBy(*records.columns, F.rand())
+
+
+def slate_combinations(selections: DataFrame, votoapurado: DataFrame, chapa: DataFrame) -> DataFrame:
+    """How often real slates of two contests are chosen on one ballot, against what chance would give (``lift`` 1).
+
+    Counts are over the ballots of a constituency that vote in both contests.  There are
+    few different ways to fill in a ballot, so equal ballots are counted before any slates
+    are paired.
+    """
+    slates = real_slates(chapa).where(F.col("diretorio").isNotNull()).select(F.col("id").alias("idchapa"), "diretorio")
+    filled = (selections.where(F.col("id").isNotNull()).select("idvoto", "idchapa").join(slates, "idchapa")
+              .join(votoapurado.select(F.col("id").alias("idvoto"), "eleicao"), "idvoto")
+              .groupBy("idvoto", "eleicao").agg(F.array_sort(F.collect_set(F.struct("diretorio", "idchapa"))).alias("votes"))
+              .groupBy("eleicao", "votes").agg(F.count(F.lit(1)).alias("n")))
+    contests = F.array_distinct(F.transform("votes", lambda v: v["diretorio"]))
+    of = lambda contest: F.transform(F.filter("votes", lambda v: v["diretorio"] == F.col(contest)), lambda v: v["idchapa"])
+    both = (filled.withColumn("contest_a", F.explode(contests)).withColumn("contest_b", F.explode(contests)).where("contest_a < contest_b")
+            .select("eleicao", "contest_a", "contest_b", "n", of("contest_a").alias("a"), of("contest_b").alias("b")))
+    # A NULL slate stands for any: ballots of the pair of contests, votes of one slate, and votes of two together.
+    none = F.array(F.lit(None).cast("long"))
+    pair = ["eleicao", "contest_a", "contest_b"]
+    cells = cut_lineage(both.withColumn("slate_a", F.explode(F.concat("a", none))).withColumn("slate_b", F.explode(F.concat("b", none)))
+                        .groupBy(*pair, "slate_a", "slate_b").agg(F.sum("n").alias("n")))
+
+    def joined(left: DataFrame, right: DataFrame, how: str, *more: str) -> DataFrame:
+        other = right.select([F.col(c).alias(f"_{c}") if c in (*pair, *more) else F.col(c) for c in right.columns])
+        same = F.col("eleicao").eqNullSafe(F.col("_eleicao"))
+        for c in (*pair[1:], *more):
+            same = same & (F.col(c) == F.col(f"_{c}"))
+        return left.join(other, same, how).select(*left.columns, *[c for c in right.columns if c not in (*pair, *more)])
+
+    ballots = cells.where("slate_a is null and slate_b is null").select(*pair, F.col("n").alias("ballots"))
+    one = cells.where("slate_a is not null and slate_b is null").select(*pair, "slate_a", F.col("n").alias("votes_a"))
+    other = cells.where("slate_a is null and slate_b is not null").select(*pair, "slate_b", F.col("n").alias("votes_b"))
+    together = cells.where("slate_a is not null and slate_b is not null").select(*pair, "slate_a", "slate_b", F.col("n").alias("together"))
+    rows = joined(joined(joined(ballots, one, "inner"), other, "inner"), together, "left", "slate_a", "slate_b")
+    found = F.coalesce("together", F.lit(0))
+    return rows.select("eleicao", "slate_a", "slate_b", "ballots", "votes_a", "votes_b", found.alias("together"),
+                       (found.cast("double") * F.col("ballots") / (F.col("votes_a").cast("double") * F.col("votes_b"))).alias("lift"))

@@ -72,6 +72,17 @@ def test_staged_candidates_take_the_latest_links(spark, tmp_path):
     assert rows == {(3, "p2", "c1"): 2, (0, None, None): 2}
 
 
+def test_records_follow_their_contents(spark, tmp_path):
+    """Renumbered ballots in another order give the same records in the same order."""
+    ballots = [(1, ("000001", "000002", None, "x")[i % 4], f"{i},{('QA', 'zz')[i % 2]}") for i in range(40)]
+    files = []
+    for turn, number in enumerate((lambda i: i, lambda i: 1000 - 7 * i)):
+        rows = [(number(i), *b) for i, b in enumerate(ballots)]
+        folder = write_tables(spark, tmp_path / str(turn), uf=[("QA", "Q")], votoapurado=sorted(rows), votoapuradoporchapa=[(i, i % 3, number(i)) for i in range(30)])
+        files.append([tuple(r) for r in jobs.anonymous_ballot_records(spark, folder).collect()])
+    assert files[0] == files[1] and len(files[0]) == 40
+
+
 def draw(rng, differences, ballots):
     """One audit: (draws needed, ruled out before a full count) for a slate with the given differences among all ballots."""
     order = rng.sample(range(ballots), len(differences))
