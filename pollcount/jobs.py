@@ -389,8 +389,9 @@ def recount_comparison(spark, data_dir, target: str | None = None):
     """Write every differing pair of ballot and slate to ``target`` (a new folder) and return the counts."""
     t = _t(spark, data_dir)
     compared = counting.compared_pairs(t.votoapuradoporchapa, t.recontagem, t.votoapurado, t.chapa)
-    write_new_files(counting.differing_pairs(compared), target or fresh_dir(spark, "recount-differences"))
-    return counting.recount_comparison(compared)
+    counts = cut_lineage(counting.pair_counts(compared))
+    write_new_files(counting.differing_pairs(counts), target or fresh_dir(spark, "recount-differences"))
+    return counting.recount_comparison(counts)
 
 
 def public_results_release(spark, data_dir, k: int = release.SECRET_BELOW):
@@ -451,10 +452,10 @@ def staged_slate_checks(spark, data_dir):
 def staged_rows_validation(spark, data_dir, target: str | None = None):
     """Write flagged staged rows to a quarantine folder and the rest to an
     accepted folder under ``target``; return the quarantine."""
-    conferir = _t(spark, data_dir).conferir
+    judged = cut_lineage(slates.judged_rows(_t(spark, data_dir).conferir))
     target = target or fresh_dir(spark, "staged-rows")
-    write_new_files(slates.staged_rows_validation(conferir), f"{target}/quarantine")
-    write_new_files(slates.staged_rows_accepted(conferir), f"{target}/accepted")
+    write_new_files(slates.staged_rows_validation(judged), f"{target}/quarantine")
+    write_new_files(slates.staged_rows_accepted(judged), f"{target}/accepted")
     return spark.read.parquet(f"{target}/quarantine")
 
 

@@ -52,15 +52,24 @@ def compared_pairs(selections: DataFrame, recount: DataFrame, votoapurado: DataF
     return both.join(ballots, "idvoto").join(slates, "idchapa")
 
 
-def differing_pairs(compared: DataFrame) -> DataFrame:
+def pair_counts(compared: DataFrame) -> DataFrame:
+    """Pairs ``n`` per region and slate on which both counts agree, and a row for every other pair with its ballot.
+
+    Small enough to store, as most pairs agree: both reports below derive from it.
+    """
+    differing = F.when(F.col("first") != F.col("second"), F.col("idvoto")).alias("idvoto")
+    return compared.groupBy("region", "idchapa", "diretorio", differing, "first", "second").agg(F.count(F.lit(1)).alias("n"))
+
+
+def differing_pairs(counts: DataFrame) -> DataFrame:
     """Pairs that only one count has: 'lost' in the recount, or 'gained' by it."""
-    return compared.where("first != second").select(
+    return counts.where("first != second").select(
         "region", "idvoto", "idchapa", F.when(F.col("first") == 1, "lost").otherwise("gained").alias("change"))
 
 
-def recount_comparison(compared: DataFrame) -> DataFrame:
+def recount_comparison(counts: DataFrame) -> DataFrame:
     """First count, recount, and pairs lost and gained, per region and slate."""
-    return (compared.groupBy("region", "idchapa", "diretorio")
-            .agg(F.sum("first").alias("first_count"), F.sum("second").alias("recount"),
-                 F.count_if(F.col("first") > F.col("second")).alias("lost"),
-                 F.count_if(F.col("second") > F.col("first")).alias("gained")))
+    pairs = lambda having: F.sum(F.when(having, F.col("n")).otherwise(0))
+    return (counts.groupBy("region", "idchapa", "diretorio")
+            .agg(pairs(F.col("first") == 1).alias("first_count"), pairs(F.col("second") == 1).alias("recount"),
+                 pairs(F.col("first") > F.col("second")).alias("lost"), pairs(F.col("second") > F.col("first")).alias("gained")))

@@ -157,7 +157,7 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.regexp_replace(c, r"\s", "") == "")
 
 
-def _judged(conferir: DataFrame) -> DataFrame:
+def judged_rows(conferir: DataFrame) -> DataFrame:
     """Each distinct staged row with its number of copies and its problems.
 
     ``repeated``: another row has the same five values; ``position_clash``:
@@ -186,14 +186,14 @@ def _each_copy(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies", "_copy")
 
 
-def staged_rows_validation(conferir: DataFrame) -> DataFrame:
+def staged_rows_validation(judged: DataFrame) -> DataFrame:
     """Staged rows with at least one problem, each with its sorted problem names."""
-    return _each_copy(_judged(conferir).where(F.size("problems") > 0))
+    return _each_copy(judged.where(F.size("problems") > 0))
 
 
-def staged_rows_accepted(conferir: DataFrame) -> DataFrame:
+def staged_rows_accepted(judged: DataFrame) -> DataFrame:
     """Staged rows without any problem, unchanged."""
-    return _each_copy(_judged(conferir).where(F.size("problems") == 0)).select(*STAGED)
+    return _each_copy(judged.where(F.size("problems") == 0)).select(*STAGED)
 
 
 def slate_table_load(chapa: DataFrame, conferir: DataFrame) -> DataFrame:
