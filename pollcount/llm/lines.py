@@ -23,15 +23,18 @@ from pollcount.llm.storage import stored
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
+    for space in "\t\n\v\f\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")  # a single character is split at without a regular expression
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     """A row per line of min_words or more: doc_id, text_hash, line_no, words, line (its hash)."""
+    each = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), _words(line).alias("words")))
+    long_enough = F.filter(each, lambda line: F.size(line["words"]) >= min_words)  # a filter on rows would split each line twice
     return (docs.where("text is not null")
-            .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
-            .select("doc_id", "text_hash", "line_no", _words(F.col("_line")).alias("words"))
-            .where(F.size("words") >= min_words)
+            .select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(long_enough).alias("_line"))
+            .select("doc_id", "text_hash", "_line.line_no", "_line.words")
             .withColumn("line", F.xxhash64("words")))
 
 
