@@ -12,6 +12,12 @@ node at all.  So nodes branch ``LEVELS`` times at most; one that is still large
 all its members compared, two blocks to a task.  That bounds the chance that a tree misses
 a link, whatever the size of the node, and there are as many trees as ``MISSED`` asks for.
 
+Comparing all members takes time that grows with the square of their number, too long for a
+source with millions of pages of one template.  Members of such crowded nodes are parted once
+more, by many fresh minwise functions at once: they meet where all functions of a band name the
+same shingles.  The more members, the longer the bands, and there are enough of them for a
+link to be missed ten times less often than ``MISSED`` allows.
+
 Groups of copies never part, so work is spared where it can find nothing new: equal
 sets are one node member, and a node whose members all belong to one group already is
 done.  A large node is also dealt into blocks that share some of its members, which
@@ -23,7 +29,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import count
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +64,12 @@ PAIRED = 4
 #: Standard deviations by which a similar pair's share of equal minwise shingles may fall short.
 MARGIN = 4.5
 
+#: Blocks of members outside a node's main group from which on the node is crowded.
+CROWDED = 32
+
+#: Similarity of pages of one template, which bands are long enough to part.
+TEMPLATE = 0.6
+
 #: Members of a large node that take part in all its blocks, on average.
 SHARED = 6
 
@@ -149,6 +161,31 @@ def _roots(sets: DataFrame, trees: range) -> DataFrame:
     return sets.select(F.explode(F.array(*[_child(F.lit(-1 - t), F.lit(t % MINWISE)) for t in trees])).alias("node"), "id", "n_shingles", F.lit(0).alias("level"))
 
 
+def bands(percent: int, crowd: int) -> tuple[int, int]:
+    """How many bands, and of how many minwise functions each, part a node of ``crowd`` blocks."""
+    length = ceil(log(crowd) / -log(TEMPLATE))
+    return ceil(log(MISSED / 10) / log(1 - (percent / 100) ** length)), length
+
+
+def _banded(sets: DataFrame, number: int, length: int) -> DataFrame:
+    """Nodes (node, id, n_shingles, level) of full sets (id, shingles), one for each band; they don't branch."""
+    factors = (mix(np.arange(MINWISE, MINWISE + number * length, dtype=np.uint64)) | np.uint64(1)).reshape(number, length)
+
+    def run(batches):
+        for batch in batches:
+            for block in blocks(batch.column("shingles")):
+                hashes, bounds = block.data.view(np.uint64), block.offsets // 8
+                nodes = np.repeat(np.arange(1, number + 1, dtype=np.uint64)[:, None], len(block), axis=1)
+                for band, chosen in enumerate(factors):
+                    for factor in chosen:
+                        nodes[band] = mix(nodes[band] ^ np.minimum.reduceat((hashes * factor) >> np.uint64(32), bounds[:-1]))
+                ids = batch.column("id").slice(block.first, len(block)).to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64).ravel()), pa.array(np.tile(ids, number)),
+                                                  pa.array(np.tile(np.diff(bounds), number))], ["node", "id", "n_shingles"])
+
+    return sets.where("length(shingles) > 0").mapInArrow(run, "node long, id long, n_shingles long").withColumn("level", F.lit(LEVELS + 1))
+
+
 def _mixed(known: DataFrame) -> DataFrame:
     """Nodes with members of several components: n, blocks, the heaviest component (main), and blocks of it and of the others for pairs."""
     weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES)))
@@ -268,20 +305,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     full: DataFrame | None = None
     component = None
     large = None
+    parted = None
     depth = 0
-    while waiting or large is not None:
+    while waiting or large is not None or parted is not None:
         starts = ([waiting.pop(0)] if waiting else []) + ([_branch(large.join(sets.select("id", "minwise"), "id"), percent)] if large is not None else [])
+        starts += [parted] if parted is not None else []
         nodes = reduce(DataFrame.union, [s.select("node", "id", "n_shingles", "level") for s in starts])
         known = nodes.join(component, "id", "left") if component is not None else nodes.withColumn("component", F.lit(None).cast("long"))
         known = stored(known.withColumn("component", F.coalesce("component", "id")), "nodes")
         members = stored(known.join(_mixed(known), "node"), "mixed-nodes")
         branches = (F.col("blocks") > 1) & (F.col("level") < LEVELS)
-        sizes = members.agg(F.count("*").alias("n"), F.count_if(branches).alias("branching")).first()
+        crowded = (F.col("other_blocks") > CROWDED) & (F.col("level") == LEVELS)
+        sizes = members.agg(F.count("*").alias("n"), F.count_if(branches).alias("branching"), F.max(F.when(crowded, F.col("other_blocks"))).alias("crowd")).first()
         if sizes.n:
             own = F.pmod(F.xxhash64("id", F.lit(depth)), F.col("blocks"))
             in_all = F.pmod(F.xxhash64("id", "node"), F.col("n")) < SHARED
             some = F.when(in_all, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
-            dealt = members.withColumn("part", F.explode(F.when(branches | (F.col("blocks") == 1), some).otherwise(_in_pairs())))
+            dealt = members.withColumn("part", F.explode(F.when(branches | crowded | (F.col("blocks") == 1), some).otherwise(_in_pairs())))
             dealt = dealt.select(F.xxhash64("node", "part").alias("block"), "id", "component").join(sets.select("id", "minwise"), "id")
             hopeful = stored(_promising(dealt, percent), "promising-members")
             new = hopeful.select("id").distinct()
@@ -290,6 +330,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             found.append(stored(_compare(hopeful.join(full, "id"), percent), "links"))
             component = stored(components_of_pairs(reduce(DataFrame.union, found)).withColumnRenamed("node", "id"), "components")
         large = members.where(branches).select("node", "id", "n_shingles", "level") if sizes.branching else None
+        parted = _banded(_sets(docs, members.where(crowded).select("id").distinct()), *bands(percent, sizes.crowd)) if sizes.crowd else None
         depth += 1
 
     by_set = sets.select("a", "b", "id")

@@ -75,6 +75,35 @@ def test_links_in_large_nodes(spark, monkeypatch, percent):
     assert [r.component_id for r in rows] == [i - i % 2 for i in range(len(texts))]
 
 
+def test_links_in_crowded_nodes(spark, monkeypatch):
+    """Copies among many pages of one template are found by bands."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2_000)
+    monkeypatch.setattr(near_duplicates, "CROWDED", 2)
+    parted = []
+    banded = near_duplicates._banded
+    monkeypatch.setattr(near_duplicates, "_banded", lambda *a: parted.append(a[1:]) or banded(*a))
+    rng = random.Random(13)
+    template = made_up.text(rng, 150, 999)
+    texts = []
+    for _ in range(400):
+        page = template + " " + made_up.text(rng, 50, 999)
+        texts += [page, made_up.edited(rng, page, 2)]
+    texts += [None, "", "one"]
+    rows = sorted(near_duplicates.near_duplicates(made_up.documents(spark, texts)).collect())
+    _, groups = groups_by_brute_force(texts)
+    assert parted
+    assert [r.component_id for r in rows] == groups
+
+
+def test_bands_grow_slower_than_crowds():
+    """Every band count keeps the chance of a missed link, and ten times the crowd takes less than four times the bands."""
+    for percent in (80, 85):
+        for crowd in (33, 330, 3_300, 33_000):
+            number, length = near_duplicates.bands(percent, crowd)
+            assert (1 - (percent / 100) ** length) ** number <= near_duplicates.MISSED / 10
+            assert near_duplicates.bands(percent, 10 * crowd)[0] < 4 * number
+
+
 def test_near_duplicates_of_odd_tables(spark):
     none = made_up.documents(spark, ["x"]).limit(0)
     assert near_duplicates.near_duplicates(none).collect() == []
