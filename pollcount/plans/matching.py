@@ -11,6 +11,10 @@ Each distinct name gives a number for its words and one for every way to delete
 letter; names pair only if they share such a number, so an equi-join finds every
 pair.  The numbers are sums of word hashes, so a long name costs as many numbers as
 it has letters and no copies of its text.  The words of each pair are compared last.
+
+Joins are merge joins by hint.  The planner judges by the size of the files, which says
+little about names and nothing about their numbers, and would send gigabytes of them
+through the driver to every executor.
 """
 
 from __future__ import annotations
@@ -69,7 +73,7 @@ def fuzzy_candidate_match(conferir: DataFrame, inscrito: DataFrame) -> DataFrame
     reg_keys = registered.groupBy("registered_key").agg(
         F.min("registered_name").alias("registered_name"), F.count(F.lit(1)).alias("registered_rows"))
     numbers = lambda keys, key: keys.select(key, F.explode(deletion_numbers(F.split(key, " "))).alias("v"))
-    pairs = numbers(staged.select("staged_key").distinct(), "staged_key").join(numbers(reg_keys, "registered_key"), "v")
+    pairs = numbers(staged.select("staged_key").distinct(), "staged_key").join(numbers(reg_keys, "registered_key").hint("merge"), "v")
     mine, theirs = F.split("staged_key", " "), F.split("registered_key", " ")
     pairs = (pairs.select("staged_key", "registered_key").distinct()
              .withColumn("_mine", _unmatched(mine, theirs)).withColumn("_theirs", _unmatched(theirs, mine))
@@ -79,5 +83,5 @@ def fuzzy_candidate_match(conferir: DataFrame, inscrito: DataFrame) -> DataFrame
     best = (pairs.groupBy("staged_key")
             .agg(F.min_by("registered_key", F.struct("distance", "registered_key")).alias("registered_key"),
                  F.min("distance").alias("distance")))
-    return (staged.join(best, "staged_key").join(reg_keys, "registered_key")
+    return (staged.join(best.hint("merge"), "staged_key").join(reg_keys.hint("merge"), "registered_key")
             .select("staged_name", "registered_name", F.col("distance").cast("int"), "registered_rows"))

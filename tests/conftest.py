@@ -75,3 +75,8 @@ def write_tables(spark, folder, **rows) -> str:
         spark.createDataFrame(data, schema).coalesce(1).write.mode("overwrite").parquet(
             os.path.join(folder, f"{name}.parquet"))
     return str(folder)
+
+
+def plan(df) -> str:
+    """The plan of ``df`` as Spark would run it."""
+    return df._jdf.queryExecution().executedPlan().toString()

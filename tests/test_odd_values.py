@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import write_tables
+from conftest import plan, write_tables
 from pollcount import jobs
 from pollcount.functions.text import clock_hour, wall_clock
 from pollcount.operators.components import components_of_pairs
@@ -99,3 +99,9 @@ def test_a_rerun_replaces_the_earlier_version(spark, tmp_path):
     assert {tuple(r) for r in jobs.voter_roll_partitioned_export(spark, two, target=exported).collect()} == {("QB", 1), (None, 1)}
     with pytest.raises(FileExistsError):  # a folder with other files stays as it is
         jobs.selections_dedup(spark, two, target=one)
+
+
+def test_names_are_not_sent_to_every_executor(spark, tmp_path):
+    """Their numbers take far more room than the files that the planner goes by; names made up for the test."""
+    folder = write_tables(spark, tmp_path, conferir=[(1, "S", 1, "Bruna Costa", None)], inscrito=[(1, 1, "Bruna Costa", "x", 1, None)])
+    assert "Broadcast" not in plan(jobs.fuzzy_candidate_match(spark, folder))
