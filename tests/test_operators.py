@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalise
+from conftest import data_dir, normalise, plan
+from pollcount import jobs
 from pollcount.operators.components import connected_components
 from pollcount.operators.ranking import top_one, top_per_group
 from pollcount.operators.regions import counts_per_listed_region, per_listed_region
@@ -77,3 +78,8 @@ def test_counts_per_listed_region_counts_each_source_separately(spark):
     out = counts_per_listed_region(uf, [("a", left, F.col("r")), ("b", right, F.col("r"))])
     assert out.columns == ["uf", "a", "b"]
     assert normalise(out.collect()) == [("AA", 300, 0), ("BB", 1, 2), ("CC", 0, 0)]
+
+
+def test_participation_is_dealt_out_by_ballot(spark):
+    """Over all partitions, which adaptive execution would merge into tasks of gigabytes."""
+    assert "REPARTITION_BY_NUM" in plan(jobs.contest_participation(spark, data_dir("sf0.001")))
