@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pollcount.functions.ballots import choice_class
 from pollcount.functions.voters import region_of
+from pollcount.operators.joins import deal_out
 from pollcount.operators.lineage import cut_lineage
 from pollcount.operators.regions import LISTED, tag_listed
 from pollcount.plans.tally import PLACEHOLDER_NUMBERS, real_slates
@@ -66,7 +67,8 @@ def results_cube(selections: DataFrame, votoapurado: DataFrame, chapa: DataFrame
     one row per region, constituency and slate.
     """
     slates = chapa.select(F.col("id").alias("idchapa"), "diretorio", (~F.col("numero").isin(*PLACEHOLDER_NUMBERS)).alias("_real"))
-    per_ballot = (selections.where(F.col("id").isNotNull()).select("idvoto", "idchapa").join(slates, "idchapa").join(_ballots(votoapurado), "idvoto")
+    votes = selections.where("id is not null and idvoto is not null").select("idvoto", "idchapa").join(slates, "idchapa")
+    per_ballot = (deal_out(votes, "idvoto").join(_ballots(votoapurado), "idvoto")
                   .groupBy("idvoto", "region", "eleicao", "diretorio", "idchapa", "_real").agg(F.count(F.lit(1)).alias("n")))
     first = lambda *by: (F.col("idchapa") == F.min("idchapa").over(Window.partitionBy("idvoto", *by))).cast("long")
     base = (per_ballot.withColumns({"_contest": first("diretorio"), "_ballot": first()})

@@ -83,3 +83,8 @@ def test_counts_per_listed_region_counts_each_source_separately(spark):
 def test_participation_is_dealt_out_by_ballot(spark):
     """Over all partitions, which adaptive execution would merge into tasks of gigabytes."""
     assert "REPARTITION_BY_NUM" in plan(jobs.contest_participation(spark, data_dir("sf0.001")))
+
+
+def test_cube_is_dealt_out_by_ballot(spark):
+    """Over all partitions, which adaptive execution would merge into tasks of gigabytes."""
+    assert "REPARTITION_BY_NUM" in plan(jobs.results_cube(spark, data_dir("sf0.001")))
