@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pollcount.functions.ballots import PAYLOAD_PROBLEMS, choice_class, payload_problem
 from pollcount.functions.voters import code_of, field_count, optional_field, region_of, segment_of
-from pollcount.operators.joins import left_join
+from pollcount.operators.joins import deal_out, left_join
 from pollcount.operators.regions import LISTED, tag_listed
 from pollcount.operators.scalars import attach_row
 from pollcount.plans.tally import real_slates
@@ -157,8 +157,8 @@ def disputed_ballot_impact(selections: DataFrame, votoapurado: DataFrame, chapa:
     there are only counts per slate.
     """
     slates = real_slates(chapa).select(F.col("id").alias("idchapa"), "diretorio")
-    votes = (selections.where(F.col("id").isNotNull()).select("idvoto", "idchapa").join(slates, "idchapa")
-             .join(disputed_ballots(votoapurado, eleitor), "idvoto")
+    votes = selections.where("id is not null and idvoto is not null").select("idvoto", "idchapa").join(slates, "idchapa")
+    votes = (deal_out(votes, "idvoto").join(disputed_ballots(votoapurado, eleitor), "idvoto")
              .groupBy("idvoto", "eleicao", "disputed", "diretorio", "idchapa").agg(F.count(F.lit(1)).alias("n")))
     slates_chosen = F.count(F.lit(1)).over(Window.partitionBy("idvoto", "diretorio"))
     overvoted = F.max("_chosen").over(Window.partitionBy("idvoto")) > 1

@@ -88,3 +88,8 @@ def test_participation_is_dealt_out_by_ballot(spark):
 def test_cube_is_dealt_out_by_ballot(spark):
     """Over all partitions, which adaptive execution would merge into tasks of gigabytes."""
     assert "REPARTITION_BY_NUM" in plan(jobs.results_cube(spark, data_dir("sf0.001")))
+
+
+def test_impact_of_disputed_ballots_is_dealt_out_by_ballot(spark):
+    """Over all partitions, which adaptive execution would merge into tasks of gigabytes."""
+    assert "REPARTITION_BY_NUM" in plan(jobs.disputed_ballot_impact(spark, data_dir("sf0.001")))
