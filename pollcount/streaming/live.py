@@ -256,7 +256,9 @@ def selection_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     each batch is checked against the ids written by earlier batches, so
     restarts and replays keep one row per id.  The check reads only stored
     ids within the batch's id range; with ids that grow over time, Parquet
-    statistics let the scan skip the files of earlier ranges.
+    statistics let the scan skip the files of earlier ranges.  A batch is read
+    from its files again for each step: kept in memory with the place of every
+    row, it would be many times their size.
     """
     out_dir = out_dir or fresh_dir(spark, "selection-dedup")
     table = BatchFolders(f"{out_dir}/selections", _SELECTION)
@@ -266,7 +268,6 @@ def selection_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | No
                                                    F.col("_metadata.row_index")))
 
     def dedup(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         low, high = batch.agg(F.min("id"), F.max("id")).first()
         seen = table.read(spark, before=batch_id).where(F.col("id").isNotNull()).select("id")
         if low is not None:
@@ -274,7 +275,6 @@ def selection_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | No
             # the Parquet scan, so files of earlier id ranges are skipped.
             seen = seen.where(F.col("id").between(low, high))
         table.write(first_new_selections(batch, seen), batch_id)
-        batch.unpersist()
 
     run_until_caught_up(_start(ordered, out_dir, "selection-dedup", dedup))
     return table.rows(spark)

@@ -171,3 +171,14 @@ def test_batch_folders_keep_one_committed_attempt_per_batch(spark, tmp_path):
     sink.write(spark.createDataFrame([("a", 5)], schema), 1)
     assert normalise(sink.read(spark).collect()) == [("a", 1, 0), ("a", 5, 1), ("b", 2, 0)]
     assert normalise(sink.latest(spark, ["k"]).collect()) == [("a", 5), ("b", 2)]
+
+
+def test_selection_dedup_stream_keeps_no_batch_in_memory(spark, tmp_path, monkeypatch):
+    """A batch with the place of every row is many times the size of its files."""
+    kept = []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    folder = write_tables(spark, tmp_path, votoapuradoporchapa=[(1, 1, 7), (1, 2, 7), (None, 1, 7), (None, 1, 7)])
+    assert normalise(jobs.selection_dedup_stream(spark, folder).collect()) == normalise([(1, 1, 7), (None, 1, 7), (None, 1, 7)])
+    assert not kept
