@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pollcount.functions.text import clock_hour
 from pollcount.functions.voters import region_of
+from pollcount.operators.joins import deal_out
 from pollcount.operators.regions import LISTED, tag_listed
 
 
@@ -45,7 +46,7 @@ def compared_pairs(selections: DataFrame, recount: DataFrame, votoapurado: DataF
     """
     pairs = lambda df, first, second: df.where("id is not null and idvoto is not null and idchapa is not null").select(
         "idvoto", "idchapa", F.lit(first).alias("first"), F.lit(second).alias("second"))
-    both = (pairs(selections, 1, 0).union(pairs(recount, 0, 1)).repartition("idvoto")
+    both = (deal_out(pairs(selections, 1, 0).union(pairs(recount, 0, 1)), "idvoto")
             .groupBy("idvoto", "idchapa").agg(F.max("first").alias("first"), F.max("second").alias("second")))
     ballots = votoapurado.select(F.col("id").alias("idvoto"), region_of(F.col("infoeleitor")).alias("region"), "eleicao")
     slates = chapa.select(F.col("id").alias("idchapa"), "diretorio")

@@ -11,6 +11,8 @@ from pollcount.operators.components import connected_components
 from pollcount.operators.ranking import top_one, top_per_group
 from pollcount.operators.regions import counts_per_listed_region, per_listed_region
 from pollcount.operators.scalars import attach_row
+from pollcount.plans.counting import compared_pairs
+from pollcount.sources import ElectionTables
 from pollcount.sources.sinks import write_new_files
 
 
@@ -93,3 +95,9 @@ def test_cube_is_dealt_out_by_ballot(spark):
 def test_impact_of_disputed_ballots_is_dealt_out_by_ballot(spark):
     """Over all partitions, which adaptive execution would merge into tasks of gigabytes."""
     assert "REPARTITION_BY_NUM" in plan(jobs.disputed_ballot_impact(spark, data_dir("sf0.001")))
+
+
+def test_comparison_of_two_counts_is_dealt_out_by_ballot(spark):
+    """Over all partitions, which adaptive execution would merge into tasks of gigabytes."""
+    t = ElectionTables(spark, data_dir("sf0.001"))
+    assert "REPARTITION_BY_NUM" in plan(compared_pairs(t.votoapuradoporchapa, t.recontagem, t.votoapurado, t.chapa))
