@@ -1,22 +1,24 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
 The chance of a word is that of its class given the words before it, times that of the
-word within its class.  Both are softmaxes over sums of weights; the features are the
-previous words, pairs of them and pairs with a gap, hashed into the rows of tables.  A
-word's class comes from how it ends, so words never seen before have one too.  The most
-frequent words have weights of their own; all others share one outcome per class, within
-which their counts in the corpus decide.  Classes, words with own weights and rows grow
-with the vocabulary.
-
-Training follows the gradient in every partition on its own texts and averages the
-weights, in two rounds that together read every training text once.  Counts cover the
-whole corpus: those of frequent words travel as arrays of fixed size, those of the rest
-are joined.
+word within its class.  Both are products of softmaxes over sums of weights, one for each
+node on the way down a tree of classes or words; the features are the previous words,
+pairs of them and pairs with a gap, hashed into the rows of tables.  A word's class comes
+from how it ends, so words never seen before have one too.  The most frequent words have
+weights of their own; all others share one outcome per class, within which their counts
+in the corpus decide.  Classes, words with own weights and rows grow with the vocabulary.
+
+Training follows the gradient in every task on its own texts and averages the weights,
+in two rounds that together read every training text once.  Counts cover the whole
+corpus: those of frequent words travel as arrays of fixed size, those of the rest are
+joined.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +38,16 @@ HELD_COUNTS = 1 << 18
 #: How a word ends: its last two bytes.
 ENDINGS = 1 << 16
 
+#: Branches of a node of the trees that outcomes are arranged in.
+BRANCHES = 8
+ALL = np.ones(BRANCHES, np.float32)
+
 #: Tokens that one update looks at, and the size of the first updates.
 BATCH, RATE = 1 << 14, 0.2
 
+#: Weights that are averaged together.
+PIECE = 1 << 16
+
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0x5EED0FE9D)
 
@@ -80,53 +89,93 @@ def _features(before: list[np.ndarray], rows: int, pairs: bool) -> list[np.ndarr
     return out + [fold(one * np.uint64(3) + two, 4), fold(one * np.uint64(5) + three, 5)] if pairs else out
 
 
-def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct small integers in order, and the place of each value among them."""
-    used = np.zeros(int(values.max()) + 1, bool)
-    used[values] = True
-    return np.flatnonzero(used), (np.cumsum(used) - 1)[values]
+def _summed(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of the rows of ``values`` with each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    sizes = np.diff(starts, append=len(keys))
+    sums, several = values.take(order[starts], axis=0), sizes > 1
+    if several.any():  # most keys occur once
+        members, sizes = order[np.repeat(several, sizes)], sizes[several]
+        sums[several] = np.add.reduceat(values.take(members, axis=0), np.cumsum(sizes) - sizes, axis=0)
+    return keys[starts], sums
+
+
+def _put(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, with each row copied as one item, which is several times faster."""
+    row = np.dtype((np.void, table.itemsize * table.shape[1]))
+    table.view(row)[rows, 0] = values.view(row)[:, 0]
 
 
-@dataclass
 class Softmax:
-    """Weights (feature row, outcome) with a fixed offset per outcome, and how far they have moved."""
-
-    weights: np.ndarray
-    offset: np.ndarray
-    moved: np.ndarray = field(default=None)
-
-    def _scores(self, features: list[np.ndarray], part: slice) -> np.ndarray:
-        scores = self.weights[features[0], part]
-        for f in features[1:]:
-            scores += self.weights[f, part]
-        scores += self.offset[part]
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores
-
-    def log_chances(self, features: list[np.ndarray], outcome: np.ndarray, part: slice = slice(None)) -> np.ndarray:
-        """Of each row's outcome."""
-        scores = self._scores(features, part)
-        own = scores[np.arange(len(outcome)), outcome]
-        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
-
-    def learn(self, features: list[np.ndarray], outcome: np.ndarray, part: slice = slice(None)) -> None:
+    """Chances of outcomes in groups, each the leaves of a tree: a softmax over BRANCHES at every node on the way.
+
+    Outcomes with much ``mass`` lie near the top, so a token takes few steps even in a large
+    group.  Every feature row has weights for all branches; a branch starts with its mass.
+    """
+
+    def __init__(self, mass: np.ndarray, bounds: np.ndarray):
+        """Group i has the outcomes bounds[i]:bounds[i + 1]; a single outcome is certain."""
+        above, branch, below = [-1] * len(mass), [0] * len(mass), []
+        for first, end in zip(bounds[:-1], bounds[1:]):
+            heap = [(m, i) for i, m in enumerate(mass[first:end].tolist(), first)]
+            heapify(heap)
+            joined = (len(heap) - 2) % (BRANCHES - 1) + 2  # so that all later nodes are full
+            while len(heap) > 1:  # the lightest become branches of a new node
+                lightest, joined = [heappop(heap) for _ in range(joined)], BRANCHES
+                for place, (_, i) in enumerate(lightest):
+                    above[i], branch[i] = len(below), place
+                below.append([m for m, _ in lightest] + [0.0] * (BRANCHES - len(lightest)))
+                heappush(heap, (sum(below[-1]), len(above)))
+                above.append(-1)
+                branch.append(0)
+        with np.errstate(divide="ignore"):  # branches without outcomes have no chance
+            self.offset = np.log(np.array(below).reshape(-1, BRANCHES)).astype(np.float32)
+        above, branch, item, paths = np.array(above), np.array(branch), np.arange(len(mass)), []
+        while (above[item] >= 0).any():
+            paths.append((above[item], branch[item]))
+            item = np.where(above[item] >= 0, len(mass) + above[item], item)
+        self.paths, self.branches = np.array(paths, np.int64).reshape(-1, 2, len(mass)).transpose(1, 0, 2)
+        self.weights = self.moved = None
+
+    def _scores(self, features: list[np.ndarray], outcome: np.ndarray):
+        """For every node on the way to each outcome: its token, branch, rows of weights and the branches' scores."""
+        nodes = self.paths.take(outcome, axis=1).ravel()
+        used = np.flatnonzero(nodes >= 0)
+        nodes, token = nodes[used], used % max(1, len(outcome))
+        rows = [f.take(token) * np.int64(len(self.offset)) + nodes for f in features]
+        scores = self.offset.take(nodes, axis=0)
+        for r in rows:
+            scores += self.weights.take(r, axis=0)
+        scores -= reduce(np.maximum, scores.T)[:, None]
+        return token, self.branches.take(outcome, axis=1).ravel()[used], rows, scores
+
+    def log_chances(self, features: list[np.ndarray], outcome: np.ndarray) -> np.ndarray:
+        """Of each token's outcome within its group."""
+        token, branch, _, scores = self._scores(features, outcome)
+        own = scores[np.arange(len(token)), branch]
+        return np.bincount(token, own - np.log(np.exp(scores, out=scores) @ ALL), len(outcome))
+
+    def learn(self, features: list[np.ndarray], outcome: np.ndarray) -> None:
         """One step along the gradient, smaller where weights have moved far already."""
-        error = self._scores(features, part)
+        token, branch, every, error = self._scores(features, outcome)
+        if not len(token):
+            return
         np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(outcome)), outcome] -= 1
+        error /= (error @ ALL)[:, None]
+        error[np.arange(len(token)), branch] -= 1
         if self.moved is None:
             self.moved = np.full(self.weights.shape, 1.0, np.float32)
-        width = error.shape[1]
-        places = np.arange(width)
-        for f in features:
-            rows, of = _numbered(f)
-            # One sum per feature row and outcome, over all tokens with the feature.
-            gradient = np.bincount((of[:, None] * width + places).ravel(), error.ravel(), len(rows) * width).reshape(-1, width).astype(np.float32)
-            moved = self.moved[rows, part] + gradient ** 2
-            self.moved[rows, part] = moved
+        for rows in every:
+            rows, gradient = _summed(error, rows)  # over all tokens with the feature
+            moved = self.moved.take(rows, axis=0)
+            moved += gradient ** 2
+            _put(self.moved, rows, moved)
             gradient /= np.sqrt(moved, out=moved)
-            self.weights[rows, part] -= np.float32(RATE) * gradient
+            gradient *= np.float32(-RATE)
+            gradient += self.weights.take(rows, axis=0)
+            _put(self.weights, rows, gradient)
 
 
 class Vocabulary:
@@ -148,10 +197,9 @@ class Vocabulary:
         slot[by_class] = np.arange(own) - np.searchsorted(classes[:own][by_class], classes[:own][by_class])
         rest = totals - np.bincount(classes[:own], counts[:own], self.classes)
         self.rest = np.log10(rest + (kinds - sizes + 1) + 1)
-        self.class_offset = np.log(totals + 1).astype(np.float32)
-        self.word_offset = np.zeros(self.first[-1], np.float32)
-        self.word_offset[self.first[classes[:own]] + slot[:own]] = np.log(counts[:own])
-        self.word_offset[self.first[1:] - 1] = np.log(rest + 1)
+        self.tokens, self.class_mass, self.word_mass = totals.sum(), totals + 1, np.zeros(self.first[-1])
+        self.word_mass[self.first[classes[:own]] + slot[:own]] = counts[:own]
+        self.word_mass[self.first[1:] - 1] = rest + 1
         order = np.argsort(hashes)
         self.hashes, self.counts, self.slots = hashes[order], counts[order], slot[order]
 
@@ -167,41 +215,34 @@ class Vocabulary:
 
 
 class Model:
-    """The class softmax and, side by side, the softmaxes within the classes."""
+    """The softmax over classes and those within the classes; their weights lie in one array."""
 
-    def __init__(self, vocabulary: Vocabulary, weights: list[np.ndarray] | None = None):
+    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
         self.vocabulary = vocabulary
-        weights = weights or [np.zeros((vocabulary.class_rows, vocabulary.classes), np.float32), np.zeros((vocabulary.word_rows, vocabulary.first[-1]), np.float32)]
-        self.classes, self.words = Softmax(weights[0], vocabulary.class_offset), Softmax(weights[1], vocabulary.word_offset)
-
-    def _by_class(self, classes: np.ndarray):
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(self.vocabulary.classes + 1))
-        for c in np.flatnonzero(np.diff(bounds)):
-            yield order[bounds[c]:bounds[c + 1]], slice(self.vocabulary.first[c], self.vocabulary.first[c + 1])
+        self.classes, self.words = Softmax(vocabulary.class_mass, np.array([0, vocabulary.classes])), Softmax(vocabulary.word_mass, vocabulary.first)
+        sizes = [rows * softmax.offset.size for rows, softmax in ((vocabulary.class_rows, self.classes), (vocabulary.word_rows, self.words))]
+        self.weights = np.zeros(sum(sizes), np.float32) if weights is None else weights
+        self.classes.weights, self.words.weights = (w.reshape(-1, BRANCHES) for w in np.split(self.weights, sizes[:1]))
+
+    def _batches(self, tokens: Tokens, every: np.ndarray, outcomes: np.ndarray):
+        """Each softmax with its features and outcomes, for BATCH tokens at a time."""
+        before, words = tokens.before(), self.vocabulary.first[every] + outcomes
+        for i in range(0, len(words), BATCH):
+            part = slice(i, i + BATCH)
+            context = [b[part] for b in before]
+            yield part, self.classes, _features(context, self.vocabulary.class_rows, True), every[part]
+            yield part, self.words, _features(context, self.vocabulary.word_rows, False), words[part]
 
     def learn(self, tokens: Tokens) -> None:
-        before = tokens.before()
         every = self.vocabulary.class_of[tokens.endings]
-        outcomes = self.vocabulary.look_up(tokens.hashes, every)[1]
-        for i in range(0, len(tokens.hashes), BATCH):
-            context, classes, outcome = [b[i:i + BATCH] for b in before], every[i:i + BATCH], outcomes[i:i + BATCH]
-            self.classes.learn(_features(context, self.vocabulary.class_rows, True), classes)
-            features = _features(context, self.vocabulary.word_rows, False)
-            for own, part in self._by_class(classes):
-                self.words.learn([f[own] for f in features], outcome[own], part)
+        for _, softmax, features, outcome in self._batches(tokens, every, self.vocabulary.look_up(tokens.hashes, every)[1]):
+            softmax.learn(features, outcome)
 
     def log10_chances(self, tokens: Tokens, every: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """Of each token's class and its outcome within the class."""
-        before, out = tokens.before(), np.zeros(len(tokens.hashes))
-        for i in range(0, len(out), BATCH):
-            context, classes, outcome = [b[i:i + BATCH] for b in before], every[i:i + BATCH], outcomes[i:i + BATCH]
-            chance = self.classes.log_chances(_features(context, self.vocabulary.class_rows, True), classes)
-            features = _features(context, self.vocabulary.word_rows, False)
-            for own, part in self._by_class(classes):
-                if part.stop - part.start > 1:
-                    chance[own] += self.words.log_chances([f[own] for f in features], outcome[own], part)
-            out[i:i + BATCH] = chance / np.log(10)
+        out = np.zeros(len(tokens.hashes))
+        for part, softmax, features, outcome in self._batches(tokens, every, outcomes):
+            out[part] += softmax.log_chances(features, outcome) / np.log(10)
         return out
 
 
@@ -238,26 +279,33 @@ def vocabulary_of(counts: DataFrame) -> Vocabulary:
     return Vocabulary(word.view(np.uint64), n, endings.astype(np.int64), totals, kinds)
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> list[np.ndarray]:
-    """Weights after each partition has learned from its own texts and all are averaged, ``rounds`` times on separate texts."""
-    weights = [w.weights for w in (lambda m: (m.classes, m.words))(Model(vocabulary))]
-    rows = 64  # pieces of the weights, averaged apart
+def learning_tasks(tokens: float, weights: int, rounds: int) -> int:
+    """Tasks that learn side by side: each reads at least as many tokens as it has weights to send."""
+    return max(1, int(tokens / rounds / max(1, weights)))
+
+
+def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> np.ndarray:
+    """Weights after each task has learned from its own texts and all are averaged, ``rounds`` times on separate texts.
+
+    The weights sent take no more room than a fixed multiple of the text, however many partitions it has.
+    """
+    weights = Model(vocabulary).weights
+    tasks = learning_tasks(vocabulary.tokens, len(weights), rounds)
     turn = F.pmod(F.xxhash64("text"), F.lit(rounds))
     for i in range(rounds):
         start = weights
 
         def run(batches):
-            model, seen = Model(vocabulary, [w.copy() for w in start]), 0
+            model, seen = Model(vocabulary, start.copy()), 0
             for batch in batches:
                 for block in blocks(batch.column("text")):
                     tokens = tokens_of(block)
                     model.learn(tokens)
                     seen += len(tokens.hashes)
             if seen:
-                flat = np.concatenate([model.classes.weights.ravel(), model.words.weights.ravel()])
                 part = TaskContext.get().partitionId()
-                for k, piece in enumerate(np.array_split(flat, rows)):
-                    yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([part]), pa.array([float(seen)]), pa.array([piece.tobytes()])], ["piece", "part", "tokens", "weights"])
+                for k in range(0, len(start), PIECE):
+                    yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([part]), pa.array([float(seen)]), pa.array([model.weights[k:k + PIECE].tobytes()])], ["piece", "part", "tokens", "weights"])
 
         def average(table: pa.Table) -> pa.Table:
             n = table["tokens"].to_numpy()
@@ -265,13 +313,12 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> list[np.n
             return pa.table({"piece": table["piece"][:1], "part": pa.array([table["part"][0].as_py() // 256]), "tokens": [float(n.sum())], "weights": [mean.tobytes()]})
 
         schema = "piece long, part long, tokens double, weights binary"
-        found = docs.where("text is not null").where(turn == i).select("text").mapInArrow(run, schema)
-        found = found.groupBy("piece", F.floor(F.col("part") / 256)).applyInArrow(lambda t: average(t), schema)  # a few hundred at a time
+        found = docs.where("text is not null").where(turn == i).select("text").coalesce(tasks).mapInArrow(run, schema)
+        if tasks > 256:  # a few hundred at a time
+            found = found.groupBy("piece", F.floor(F.col("part") / 256)).applyInArrow(lambda t: average(t), schema)
         pieces = found.groupBy("piece").applyInArrow(lambda t: average(t), schema).collect()
         if pieces:
-            flat = np.concatenate([np.frombuffer(p.weights, np.float32) for p in sorted(pieces, key=lambda p: p.piece)])
-            cut = weights[0].size
-            weights = [flat[:cut].reshape(weights[0].shape), flat[cut:].reshape(weights[1].shape)]
+            weights = np.concatenate([np.frombuffer(p.weights, np.float32) for p in sorted(pieces, key=lambda p: p.piece)])
     return weights
 
 

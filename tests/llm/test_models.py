@@ -140,6 +140,37 @@ def test_language_model_grows_with_the_vocabulary():
     assert sizes == sorted(sizes) and sizes[2] < sizes[3] < sizes[4]
 
 
+def test_language_model_chances_sum_to_one_and_cost_little_in_large_groups():
+    rng = np.random.default_rng(3)
+    sizes = [1, 5, 300, 9]
+    bounds = np.cumsum([0] + sizes)
+    softmax = language_model.Softmax(rng.random(bounds[-1]) + 0.1, bounds)
+    softmax.weights = np.zeros((7 * len(softmax.offset), language_model.BRANCHES), np.float32)
+    features = [np.full(bounds[-1], f) for f in (2, 6)]
+    before = softmax.log_chances(features, np.arange(bounds[-1]))
+    for _ in range(20):
+        softmax.learn([np.full(50, f) for f in (2, 6)], np.full(50, 17))
+    after = softmax.log_chances(features, np.arange(bounds[-1]))
+    for chances in (before, after):
+        assert np.add.reduceat(np.exp(chances), bounds[:-1]) == pytest.approx(np.ones(len(sizes)), abs=1e-4)
+    assert after[17] > before[17] and after[0] == 0
+    # Any of 300 outcomes takes at most four softmaxes over eight branches, not one over 300.
+    assert softmax._scores(features, np.arange(bounds[-1]))[3].size <= 4 * 8 * bounds[-1]
+
+
+def test_language_model_sends_no_more_weights_than_text(spark):
+    """However many partitions the texts have."""
+    rng = random.Random(17)
+    docs = made_up.documents(spark, [made_up.text(rng, 100) for _ in range(64)]).repartition(32)
+    vocabulary = language_model.vocabulary_of(language_model.count_tokens(docs))
+    weights = len(language_model.Model(vocabulary).weights)
+    assert language_model.learning_tasks(vocabulary.tokens, weights, 2) == 1
+    for tokens in (10 ** 7, 10 ** 9, 10 ** 11):
+        tasks = language_model.learning_tasks(tokens, weights, 2)
+        assert 0.4 * tokens < tasks * weights <= tokens / 2
+    assert len(language_model.train(docs, vocabulary)) == weights
+
+
 def test_queries_over_tables(spark):
     """The digests of a whole table agree with its texts."""
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
