@@ -97,12 +97,14 @@ def orphan_selections(selections: DataFrame, votoapurado: DataFrame, chapa: Data
 def repeated_selection_rows(selections: DataFrame) -> DataFrame:
     """Selection ids on two or more rows, with copies and distinct contents.
 
-    Rows are first counted per exact content, so a hot id is combined on
-    the map side before its variants are counted.
+    Rows are dealt out by id and a share of its contents, counted there, and only these
+    counts are brought together by id: no task holds all contents of a hot id.
     """
-    contents = (selections.where(F.col("id").isNotNull())
-                .groupBy("id", "idchapa", "idvoto").agg(F.count(F.lit(1)).alias("n")))
-    per_id = contents.groupBy("id").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
+    share = F.pmod(F.xxhash64("idchapa", "idvoto"), F.lit(16)).alias("_share")
+    rows = deal_out(selections.where(F.col("id").isNotNull()).select("id", "idchapa", "idvoto", share), "id", "_share")
+    contents = rows.groupBy("id", "_share", "idchapa", "idvoto").agg(F.count(F.lit(1)).alias("n"))
+    shares = contents.groupBy("id", "_share").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("contents"))
+    per_id = deal_out(shares, "id").groupBy("id").agg(F.sum("n").alias("copies"), F.sum("contents").alias("variants"))
     return per_id.where(F.col("copies") >= 2)
 
 

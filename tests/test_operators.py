@@ -11,6 +11,7 @@ from pollcount.operators.components import connected_components
 from pollcount.operators.ranking import top_one, top_per_group
 from pollcount.operators.regions import counts_per_listed_region, per_listed_region
 from pollcount.operators.scalars import attach_row
+from pollcount.plans.integrity import repeated_selection_rows
 from pollcount.plans.counting import compared_pairs
 from pollcount.sources import ElectionTables
 from pollcount.sources.sinks import write_new_files
@@ -101,3 +102,11 @@ def test_comparison_of_two_counts_is_dealt_out_by_ballot(spark):
     """Over all partitions, which adaptive execution would merge into tasks of gigabytes."""
     t = ElectionTables(spark, data_dir("sf0.001"))
     assert "REPARTITION_BY_NUM" in plan(compared_pairs(t.votoapuradoporchapa, t.recontagem, t.votoapurado, t.chapa))
+
+
+def test_repeated_selections_are_dealt_out_by_id_and_contents(spark):
+    """Over all partitions, which adaptive execution would merge into tasks of gigabytes; counts of a hot id come together again."""
+    rows = spark.createDataFrame([(1, i % 40, i % 5) for i in range(400)] + [(2, None, 3)] * 3 + [(3, 1, 1), (None, 1, 1), (None, 1, 1)], "id long, idchapa long, idvoto long")
+    found = repeated_selection_rows(rows)
+    assert plan(found).count("REPARTITION_BY_NUM") == 2
+    assert normalise(found.collect()) == [(1, 400, 40), (2, 3, 1)]
