@@ -104,13 +104,14 @@ def risk_limiting_audit(selections: DataFrame, recount: DataFrame, votoapurado:
     others = (seats.join(slates.select(F.col("id").alias("idchapa"), "diretorio"), "diretorio").where("idchapa != winner.idchapa")
               .join(votes, ["eleicao", "diretorio", "idchapa"], "left").select("eleicao", "diretorio", "idchapa", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("reported", "hand")]))
 
+    # Seats and slates are few and constituencies are large, so ballots stay where they are in joins with them.
     # Each ballot's difference for the winner's lead over every other slate of the contest.
     ends = F.lit(round_ends((sizes.agg(F.max("ballots")).first()[0] or 0)))
     changed = (counts.where(F.col("idvoto").isNotNull()).groupBy("eleicao", "diretorio", "idvoto")
                .agg(F.map_from_entries(F.collect_list(F.struct("idchapa", (F.col("first") - F.col("second")).alias("d")))).alias("d")).join(draws, ["eleicao", "idvoto"]))
     of = lambda slate: F.coalesce(F.try_element_at("d", slate), F.lit(0))
-    differences = (changed.join(seats.select("eleicao", "diretorio", F.col("winner.idchapa").alias("_winner")), ["eleicao", "diretorio"])
-                   .join(others.select("eleicao", "diretorio", "idchapa"), ["eleicao", "diretorio"])
+    differences = (changed.join(F.broadcast(seats.select("eleicao", "diretorio", F.col("winner.idchapa").alias("_winner"))), ["eleicao", "diretorio"])
+                   .join(F.broadcast(others.select("eleicao", "diretorio", "idchapa")), ["eleicao", "diretorio"])
                    .groupBy("eleicao", "diretorio", "idchapa", F.size(F.filter(ends, lambda e: e < F.col("draw"))).alias("round"), (of(F.col("_winner")) - of(F.col("idchapa"))).alias("d"))
                    .agg(F.count(F.lit(1)).alias("n")).where("d != 0")
                    .groupBy("eleicao", "diretorio", "idchapa").agg(F.collect_list(F.struct("round", "d", "n")).alias("found")))
@@ -121,6 +122,6 @@ def risk_limiting_audit(selections: DataFrame, recount: DataFrame, votoapurado:
     rows = cut_lineage(seats.join(tested, ["eleicao", "diretorio"], "left").withColumn("_audit", decide("ballots", "winner", "others")).select(
         "eleicao", "diretorio", "ballots", F.col("winner.idchapa").alias("winner"), (F.col("winner.reported") - F.coalesce("next", F.lit(0))).alias("margin"),
         "_audit.checked", "_audit.confirmed"))
-    drawn = (draws.join(rows.select("eleicao", "diretorio", "checked"), "eleicao").where(F.col("draw") <= F.col("checked"))
+    drawn = (draws.join(F.broadcast(rows.select("eleicao", "diretorio", "checked")), "eleicao").where(F.col("draw") <= F.col("checked"))
              .select("eleicao", "diretorio", "draw", "idvoto").orderBy("eleicao", "diretorio", "draw"))
     return rows, drawn

@@ -11,10 +11,11 @@ from math import log
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, write_tables
+from conftest import data_dir, plan, write_tables
 from pollcount import jobs
 from pollcount.functions.text import capitals, plain_name_key
 from pollcount.plans import audit
+from pollcount.sources import ElectionTables
 
 
 def test_no_published_group_is_small(spark, tmp_path):
@@ -128,6 +129,13 @@ def test_audit_of_small_tables(spark, tmp_path):
     assert sorted(r.idvoto for r in drawn if r.diretorio == 1) == list(range(400))
 
 
+def test_audit_leaves_drawn_ballots_in_place(spark):
+    """Brought together by constituency, they would all go to a few tasks."""
+    t = ElectionTables(spark, data_dir("sf0.001"))
+    _, drawn = audit.risk_limiting_audit(t.votoapuradoporchapa, t.recontagem, t.votoapurado, t.chapa)
+    assert "BroadcastHashJoin" in plan(drawn) and "SortMergeJoin" not in plan(drawn)
+
+
 def test_gaps_across_midnight(spark, tmp_path):
     at = lambda day, hour, minute=0: dt.datetime(2026, 10, day, hour, minute)
     polls = [(1, "x", at(5, 8), at(6, 12)), (2, "no time", None, at(6, 12)), (3, "reversed", at(6, 12), at(5, 8)), (4, "hour", at(5, 22), at(5, 23))]
