@@ -108,25 +108,41 @@ def repeated_selection_rows(selections: DataFrame) -> DataFrame:
     return per_id.where(F.col("copies") >= 2)
 
 
-def selections_dedup(selections: DataFrame) -> DataFrame:
-    """The selection table with exact repeated rows collapsed to one."""
-    return selections.select("id", "idchapa", "idvoto").distinct()
+def selections_dedup(selections: DataFrame, *derived: str) -> DataFrame:
+    """The selection table with exact repeated rows collapsed to one.
+
+    ``derived`` names columns to keep that follow from the others.
+    """
+    return selections.select("id", "idchapa", "idvoto", *derived).distinct()
+
+
+def conflicting_selections(selections: DataFrame) -> DataFrame:
+    """Each different selection that has an id, with ``_conflict`` true if its id has other contents too.
+
+    Rows are dealt out by id and a share of its contents and stay there.  Only what each
+    share found is brought together by id, at most 16 rows for any id: contents differ
+    within a share if a column isn't constant, and always between shares.
+    """
+    share = F.xxhash64("idchapa", "idvoto").bitwiseAND(15).alias("_share")
+    rows = deal_out(selections.where(F.col("id").isNotNull()).select("id", "idchapa", "idvoto", share), "id", "_share")
+    varies = lambda c: F.coalesce((F.min(c) != F.max(c)) | (F.count(c).between(1, F.count(F.lit(1)) - 1)), F.lit(False))
+    shares = deal_out(rows.groupBy("id", "_share").agg((varies("idchapa") | varies("idvoto")).alias("_varies")), "id")
+    of_id = Window.partitionBy("id")
+    conflicts = (shares.withColumn("_conflict", F.max("_varies").over(of_id) | (F.count(F.lit(1)).over(of_id) > 1))
+                 .where("_conflict"))
+    return selections_dedup(rows, "_share").join(conflicts.drop("_varies"), ["id", "_share"], "left").drop("_share")
 
 
 def judged_selections(selections: DataFrame, votoapurado: DataFrame, chapa: DataFrame) -> DataFrame:
     """Each different selection once, with its ballot and slate and the reasons that make it bad.
 
     Reasons are 'no_id', 'id_conflict' (another row has the same id but another ballot or
-    slate), 'no_ballot' and 'no_slate'.  An id has conflicting rows if any of their columns
-    isn't constant, which partial counts tell without comparing rows.
+    slate), 'no_ballot' and 'no_slate'.
     """
-    varies = lambda c: (F.min(c) != F.max(c)) | (F.count(c).between(1, F.count(F.lit(1)) - 1))
-    conflicts = (selections.where(F.col("id").isNotNull()).groupBy("id")
-                 .agg(F.coalesce(varies("idchapa"), F.lit(False)).alias("_a"), F.coalesce(varies("idvoto"), F.lit(False)).alias("_b"))
-                 .where("_a or _b").select("id", F.lit(True).alias("_conflict")))
     ballots = votoapurado.select(F.col("id").alias("idvoto"), "eleicao", region_of(F.col("infoeleitor")).alias("region"), F.lit(True).alias("_counted"))
     slates = chapa.select(F.col("id").alias("idchapa"), "diretorio", "numero", F.lit(True).alias("_known"))
-    rows = left_join(selections_dedup(selections), conflicts, ["id"])
+    without_id = selections_dedup(selections.where(F.col("id").isNull())).withColumn("_conflict", F.lit(None).cast("boolean"))
+    rows = conflicting_selections(selections).unionByName(without_id)
     rows = left_join(left_join(rows, ballots, ["idvoto"]), slates, ["idchapa"])
     reasons = {"no_id": F.col("id").isNull(), "id_conflict": F.col("_conflict"), "no_ballot": F.col("_counted").isNull(), "no_slate": F.col("_known").isNull()}
     return rows.select("id", "idvoto", "idchapa", "eleicao", "region", "diretorio", "numero",

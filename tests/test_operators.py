@@ -12,7 +12,7 @@ from pollcount.operators.ranking import top_one, top_per_group
 from pollcount.operators.regions import counts_per_listed_region, per_listed_region
 from pollcount.operators.scalars import attach_row
 from pollcount.plans.counting import compared_pairs
-from pollcount.plans.integrity import repeated_selection_rows
+from pollcount.plans.integrity import conflicting_selections, repeated_selection_rows
 from pollcount.sources import ElectionTables
 from pollcount.sources.sinks import write_new_files
 
@@ -110,3 +110,13 @@ def test_repeated_selections_are_dealt_out_by_id_and_contents(spark):
     found = repeated_selection_rows(rows)
     assert plan(found).count("REPARTITION_BY_NUM") == 2
     assert normalise(found.collect()) == [(1, 400, 40), (2, 3, 1)]
+
+
+def test_conflicting_ids_are_found_on_selections_dealt_out_by_id_and_contents(spark):
+    """Grouped where they are read, nearly unique ids would fill the memory of a task; contents of a hot id stay apart."""
+    same, hot = [(2, 1, 3)] * 3 + [(3, None, None)] * 2, [(1, i, None if i % 3 else i) for i in range(60)]
+    rows = spark.createDataFrame(same + hot + [(4, None, 1), (4, 1, 1), (None, 1, 1), (None, 2, 1)], "id long, idchapa long, idvoto long")
+    found = conflicting_selections(rows)
+    assert plan(found).count("REPARTITION_BY_NUM") >= 2
+    marks = [((r.id, r.idchapa, r.idvoto), r["_conflict"]) for r in found.collect()]
+    assert len(marks) == 64 and dict(marks) == dict.fromkeys(same, None) | dict.fromkeys([*hot, (4, None, 1), (4, 1, 1)], True)
