selection_dedup_stream: deal large batches out by id before grouping them

Symptom: Large batches of selections spilled to disk, because rows were sorted and grouped by nearly unique ids where they were read, and again in a few large tasks after the shuffle.
Evidence: With a batch of 58 million selections and a 6 GB heap, tasks spilled 11,845 MB of memory (1,828 MB on disk) and held up to 772 MB each.
Fix: Batches of over a million rows are dealt out by id over all shuffle partitions and grouped there. The pass that finds the range of ids also finds common ones, at most 100; their rows are still grouped where they are read, so that no task gets all rows of a hot id. Small batches run as before.
Effect: at 1 GB of input CPU 660 -> 605 s, shuffle 1.20 -> 1.13 GB, spill 1.10 -> 0.00 GB, read 1.35 -> 1.40 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 772 -> 84 MB; at 6 GB of input CPU 2176 -> 2079 s, shuffle 7.18 -> 6.79 GB, spill 5.13 -> 0.00 GB, read 8.41 -> 8.41 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 1208 -> 336 MB; with hot keys, at 1 GB of input CPU 646 -> 601 s, shuffle 1.19 -> 1.12 GB, spill 1.10 -> 0.00 GB, read 1.33 -> 1.37 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 805 -> 84 MB.

@@ -16,6 +16,7 @@ with the RocksDB state store provider.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from pollcount.functions.ballots import choice_class
 from pollcount.functions.text import wall_clock
 from pollcount.functions.voters import region_of
+from pollcount.operators.joins import deal_out
 from pollcount.operators.regions import LISTED, tag_listed
 from pollcount.operators.scalars import attach_row
 from pollcount.sources import fresh_dir, read_stream, read_table
@@ -233,17 +235,32 @@ _SELECTION = T.StructType([
 ])
 
 
-def first_new_selections(batch: DataFrame, seen_ids: DataFrame) -> DataFrame:
+# Batches of up to so many selections are grouped where they are read: any task can hold them.
+SMALL_BATCH = 1_000_000
+
+
+def first_new_selections(batch: DataFrame, seen_ids: DataFrame, common_ids: Sequence[int] | None = None) -> DataFrame:
     """Rows of a batch to keep: for each id not seen before, its first row in
     arrival order; rows with a NULL id pass through.
 
     ``batch`` carries the arrival order in ``_order`` (a struct that sorts
-    by file time, file name and row position).
+    by file time, file name and row position).  ``common_ids`` are given for
+    a large batch.  Its other ids are nearly unique, so their rows are dealt
+    out before they are grouped; those of common ids would all go to one task.
     """
-    first = (batch.where(F.col("id").isNotNull())
-             .groupBy("id").agg(F.min_by(F.struct("idchapa", "idvoto"), F.col("_order")).alias("_row"))
-             .select("id", "_row.idchapa", "_row.idvoto"))
-    fresh = first.join(seen_ids, "id", "left_anti")
+    def first(rows: DataFrame) -> DataFrame:
+        found = (rows.groupBy("id").agg(F.min_by(F.struct("idchapa", "idvoto"), F.col("_order")).alias("_row"))
+                 .select("id", "_row.idchapa", "_row.idvoto"))
+        return found.join(seen_ids, "id", "left_anti")
+
+    keyed = batch.where(F.col("id").isNotNull())
+    if common_ids is None:
+        fresh = first(keyed)
+    else:
+        is_common = F.col("id").isin(*common_ids)
+        fresh = first(deal_out(keyed.where(~is_common), "id"))
+        if common_ids:
+            fresh = fresh.unionByName(first(keyed.where(is_common)))
     return fresh.unionByName(batch.where(F.col("id").isNull()).select("id", "idchapa", "idvoto"))
 
 
@@ -268,13 +285,15 @@ def selection_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | No
                                                    F.col("_metadata.row_index")))
 
     def dedup(batch: DataFrame, batch_id: int) -> None:
-        low, high = batch.agg(F.min("id"), F.max("id")).first()
+        # Common are ids on more than about one row in a thousand, at most 100 of them.
+        low, high, rows, common = batch.agg(F.min("id"), F.max("id"), F.count("id"), F.expr("approx_top_k(id, 100, 1000).item")).first()
         seen = table.read(spark, before=batch_id).where(F.col("id").isNotNull()).select("id")
         if low is not None:
             # Only ids in the batch's range can match; the range is pushed into
             # the Parquet scan, so files of earlier id ranges are skipped.
             seen = seen.where(F.col("id").between(low, high))
-        table.write(first_new_selections(batch, seen), batch_id)
+        common_ids = [i for i in common if i is not None] if rows > SMALL_BATCH else None
+        table.write(first_new_selections(batch, seen, common_ids), batch_id)
 
     run_until_caught_up(_start(ordered, out_dir, "selection-dedup", dedup))
     return table.rows(spark)

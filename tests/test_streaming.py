@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, normalise, write_tables
 from pollcount import jobs
+from pollcount.operators.joins import deal_out
+from pollcount.streaming import live
 
 PARTS = 4
 STATIC = ["uf", "chapa", "parametro_eleicao", "eleitor"]
@@ -182,3 +184,19 @@ def test_selection_dedup_stream_keeps_no_batch_in_memory(spark, tmp_path, monkey
     folder = write_tables(spark, tmp_path, votoapuradoporchapa=[(1, 1, 7), (1, 2, 7), (None, 1, 7), (None, 1, 7)])
     assert normalise(jobs.selection_dedup_stream(spark, folder).collect()) == normalise([(1, 1, 7), (None, 1, 7), (None, 1, 7)])
     assert not kept
+
+
+def test_selection_dedup_stream_deals_out_large_batches(spark, tmp_path, monkeypatch):
+    """Grouped where they are read, their ids would fill the memory of a task; rows of a hot id don't move."""
+    monkeypatch.setattr(live, "SMALL_BATCH", 0)
+    dealt = []
+    monkeypatch.setattr(live, "deal_out", lambda rows, *keys: dealt.append(rows.where("id = 7").count()) or deal_out(rows, *keys))
+    first = [(7, i, None) for i in range(3000)] + [(i, None, i) for i in range(100, 400)] + [(None, 1, 1)] * 2
+    folder = write_tables(spark, tmp_path / "in", votoapuradoporchapa=first)
+    run = lambda: jobs.selection_dedup_stream(spark, folder, str(tmp_path / "out")).collect()
+    expected = [(7, 0, None), (None, 1, 1), (None, 1, 1)] + [(i, None, i) for i in range(100, 400)]
+    assert normalise(run()) == normalise(expected)
+    later = spark.createDataFrame([(7, 9, 9), (399, 9, 9), (400, 1, None), (400, 2, 2)], spark.read.parquet(f"{folder}/votoapuradoporchapa.parquet").schema)
+    later.coalesce(1).write.mode("append").parquet(f"{folder}/votoapuradoporchapa.parquet")
+    assert normalise(run()) == normalise([*expected, (400, 1, None)])
+    assert dealt == [0, 0]
