voted_flag_reconciliation: shuffle flagged voters and ballots once, by code

Symptom: Comparing voted flags with cast ballots shuffled nearly every voter and ballot twice, first to count them by code and region and then again to look for each code on the other side.
Evidence: With 30 million voters, 21 million ballots and a 6 GB heap, the report shuffled 1,001 MB, took 417 s of CPU time, held up to 839 MB in a task and spilled 4,631 MB of memory.
Fix: Rows are dealt out by code once, and both steps run there. Codes on more than about one row in a thousand, at most 100 of them, are found first and counted where they are read, so that no task gets all rows of a hot code. For this the info texts are scanned three times instead of once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 601 -> 435 s, shuffle 1.03 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.86 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 470 -> 145 MB; at 6 GB of input CPU 2124 -> 1341 s, shuffle 6.27 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 5.18 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 772 -> 319 MB; with hot keys, at 1 GB of input CPU 579 -> 410 s, shuffle 1.03 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.86 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 470 -> 145 MB.

@@ -249,28 +249,30 @@ def late_ballots(voto: DataFrame, parametro_eleicao: DataFrame) -> DataFrame:
 def voted_flag_reconciliation(uf: DataFrame, eleitor: DataFrame, voto: DataFrame) -> DataFrame:
     """Per listed region: voters flagged as voted against voters who cast a ballot.
 
-    Each table is scanned once.  Flagged voters and cast ballots meet in
-    one union and are reduced to counts per (code, region, side) in one
-    aggregation; a window over each code tells whether the code also
-    appears on the other side.  Pre-aggregation keeps a code held by many
-    rows to a few rows.
+    Flagged voters and cast ballots meet in one union.  Codes are nearly
+    unique, so their rows are dealt out by code once; counts per region and
+    whether the code also appears on the other side are found there.  Codes on
+    more than about one row in a thousand, at most 100 of them, are counted
+    where they are read, so that no task gets all rows of a hot code.
     """
     info = F.col("infoeleitor")
     keyed = [code_of(info).alias("code"), region_of(info).alias("region")]
-    flagged = eleitor.where(F.col("votou") & info.isNotNull()).select(*keyed, F.lit("roll").alias("side"))
-    cast = voto.where(info.isNotNull()).select(*keyed, F.lit("ballot").alias("side"))
-    # Flagged voters count per row; ballots once per (code, region).
-    per_key = (flagged.unionByName(cast).groupBy("code", "region", "side")
-               .agg(F.count(F.lit(1)).alias("_rows"))
-               .withColumn("n", F.when(F.col("side") == "roll", F.col("_rows")).otherwise(F.lit(1).cast("long"))))
-    per_code = Window.partitionBy("code")
-    both = (per_key
-            .withColumn("_on_roll", F.max((F.col("side") == "roll").cast("int")).over(per_code) == 1)
-            .withColumn("_on_ballot", F.max((F.col("side") == "ballot").cast("int")).over(per_code) == 1))
-    roll, ballot = F.col("side") == "roll", F.col("side") == "ballot"
+    flagged = eleitor.where(F.col("votou") & info.isNotNull()).select(*keyed, F.lit(True).alias("on_roll"))
+    cast = voto.where(info.isNotNull()).select(*keyed, F.lit(False).alias("on_roll"))
+    rows = flagged.unionByName(cast)
+    is_common = F.array_contains(rows.agg(F.expr("approx_top_k(code, 100, 1000).item")).scalar(), F.col("code"))
+
+    def per_code(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("code", "region").agg(F.count_if("on_roll").alias("flagged"), F.count_if(~F.col("on_roll")).alias("ballots"))
+        of_code = Window.partitionBy("code")
+        return counts.select("region", "flagged", "ballots", (F.max("flagged").over(of_code) > 0).alias("_on_roll"),
+                             (F.max("ballots").over(of_code) > 0).alias("_on_ballot"))
+
+    both = per_code(deal_out(rows.where(~is_common), "code")).unionByName(per_code(rows.where(is_common)))
+    ballot = F.col("ballots") > 0
     counts = (tag_listed(both, uf, F.col("region")).groupBy(F.col(LISTED).alias("uf"))
-              .agg(F.sum(F.when(roll, F.col("n"))).alias("flagged"),
-                   F.sum(F.when(roll & ~F.col("_on_ballot"), F.col("n"))).alias("flagged_no_ballot"),
+              .agg(F.sum("flagged").alias("flagged"),
+                   F.sum(F.when(~F.col("_on_ballot"), F.col("flagged"))).alias("flagged_no_ballot"),
                    F.count_if(ballot).alias("cast_codes"),
                    F.count_if(ballot & ~F.col("_on_roll")).alias("cast_not_flagged")))
     names = ["flagged", "flagged_no_ballot", "cast_codes", "cast_not_flagged"]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from conftest import data_dir, normalise, plan
 from pollcount import jobs
 from pollcount.operators.components import connected_components
+from pollcount.operators.joins import deal_out
 from pollcount.operators.ranking import top_one, top_per_group
 from pollcount.operators.regions import counts_per_listed_region, per_listed_region
 from pollcount.operators.scalars import attach_row
+from pollcount.plans import integrity
 from pollcount.plans.counting import compared_pairs
 from pollcount.plans.integrity import conflicting_selections, repeated_selection_rows
 from pollcount.sources import ElectionTables
@@ -120,3 +122,22 @@ def test_conflicting_ids_are_found_on_selections_dealt_out_by_id_and_contents(sp
     assert plan(found).count("REPARTITION_BY_NUM") >= 2
     marks = [((r.id, r.idchapa, r.idvoto), r["_conflict"]) for r in found.collect()]
     assert len(marks) == 64 and dict(marks) == dict.fromkeys(same, None) | dict.fromkeys([*hot, (4, None, 1), (4, 1, 1)], True)
+
+
+def test_flags_and_ballots_are_dealt_out_by_code_once(spark, monkeypatch):
+    """Rows of hot codes, which may lie in several regions, are counted where they are read."""
+    roll = [(f"{i},QA", i % 2 == 0) for i in range(4000)] + [("hot,QB", True)] * 300 + [("many,QA", True)] * 2 + [("idle,QB", True)] * 200 + [(None, True), ("7,QB", None), (",QA", True)]
+    cast = [f"{i},{'QB' if i % 5 == 0 else 'QA'}" for i in range(0, 4000, 3)] + ["hot,QA"] * 200 + ["many,QB"] * 300 + ["lost,QB"] * 200 + ["lost,QA", "lost", None]
+    eleitor = spark.createDataFrame([(info, voted) for info, voted in roll], "infoeleitor string, votou boolean")
+    voto = spark.createDataFrame([(info,) for info in cast], "infoeleitor string")
+    dealt = []
+    monkeypatch.setattr(integrity, "deal_out", lambda rows, *keys: dealt.append(rows) or deal_out(rows, *keys))
+    found = integrity.voted_flag_reconciliation(spark.createDataFrame([("QA",), ("QB",), ("QC",)], "uf string"), eleitor, voto)
+    fields = lambda texts: [tuple([*info.split(","), ""][:2]) for info in texts if info is not None]
+    flagged, ballots = fields(info for info, voted in roll if voted), fields(cast)
+    flagged_codes, ballot_codes = {code for code, _ in flagged}, {code for code, _ in ballots}
+    assert normalise(found.collect()) == [
+        (uf, sum(r == uf for _, r in flagged), sum(r == uf and c not in ballot_codes for c, r in flagged),
+         len({c for c, r in ballots if r == uf}), len({c for c, r in ballots if r == uf} - flagged_codes)) for uf in ("QA", "QB", "QC")]
+    assert [rows.where("code in ('hot', 'many', 'idle', 'lost')").count() for rows in dealt] == [0]
+    assert dealt[0].count() == 4000 // 2 + len(range(0, 4000, 3)) + 1
